@@ -58,11 +58,11 @@ def column_lineage(matches: DataFrame, tables: DataFrame, mapped: DataFrame) ->
     wh = (mapped.where(F.col("side") == "warehouse")
           .groupBy("object_qn", "file_column")
           .agg(F.max_by(F.struct(F.col("db_column").alias("Q"), F.col("column_qn").alias("dst_column_qn")),
-                        "db_ordinal").alias("w")))
+                        "db_ordinal").alias("wm")))
     j = m.join(src, "object_qn").join(wh, ["object_qn", "file_column"])
-    P, Q, S, W = F.col("P"), F.col("w.Q"), F.col("S"), F.col("W")
+    P, Q, S, W = F.col("P"), F.col("wm.Q"), F.col("S"), F.col("W")
     return j.select(
-        F.col("object_qn").alias("via_qn"), "src_column_qn", F.col("w.dst_column_qn").alias("dst_column_qn"),
+        F.col("object_qn").alias("via_qn"), "src_column_qn", F.col("wm.dst_column_qn").alias("dst_column_qn"),
         F.concat(P, F.lit(ARROW), Q).alias("name"),
         F.concat(F.lit("Direct column lineage: "), S, F.lit("."), P, F.lit(ARROW), W, F.lit("."), Q,
                  F.lit(" (via S3 "), F.col("key"), F.lit(")")).alias("description"),

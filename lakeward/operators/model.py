@@ -48,7 +48,7 @@ def classify_from_responses(latest: DataFrame) -> DataFrame:
          .where((F.col("status") == "error") | (F.col("span") != ""))
          .withColumn("v", F.expr("try_parse_json(span)"))
          .withColumn("tables", F.expr("try_variant_get(v, '$.classifications', 'array<variant>')"))
-         .withColumn("cols", F.expr("try_variant_get(tables[0], '$.columns', 'array<variant>')"))
+         .withColumn("cols", F.expr("try_variant_get(get(tables, 0), '$.columns', 'array<variant>')"))
          .withColumn("counted", F.expr(
              "filter(transform(coalesce(cols, array()), c -> named_struct("
              f"'truthy', {_truthy_sql('try_variant_get(c, ' + chr(39) + '$.has_pii' + chr(39) + ')')}, "

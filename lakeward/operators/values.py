@@ -156,15 +156,33 @@ def profile_columns(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFra
     return out
 
 
-def approx_column_distinct(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values of every scalar column (HyperLogLog++, ``rsd`` error)."""
+def _sketch_input(field):
+    """A column in a type the sketch accepts, equal exactly when Spark deems the values equal."""
+    t = field.dataType.typeName()
+    c = F.col(field.name)
+    if t in ("integer", "long", "string", "binary"):
+        return c
+    if t in ("double", "float"):
+        # -0.0 and 0.0 are one value to Spark's comparisons.
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    return c.cast("string")
+
+
+def approx_column_distinct(tables: dict[str, DataFrame], lg_k: int = 16) -> DataFrame:
+    """Estimated distinct non-null values of every scalar column.
+
+    One HyperLogLog sketch per column (``2**lg_k`` buckets, about
+    ``1.04 / sqrt(2**lg_k)`` relative error; exact for small counts), merged
+    across partitions, so the pass is a single map-side aggregate.
+    """
     parts = []
     for t, df in tables.items():
         scalar = [f for f in df.schema.fields if not _is_nested(f.dataType)]
         if not scalar:
             continue
         row = df.agg(F.count(F.lit(1)).alias("rows"),
-                     *[F.approx_count_distinct(F.col(f.name), rsd).alias(f"d{i}") for i, f in enumerate(scalar)])
+                     *[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f), lg_k)).alias(f"d{i}")
+                       for i, f in enumerate(scalar)])
         parts.append(row.select(F.lit(t).alias("table_name"), "rows", F.inline(F.array(*[F.struct(
             F.lit(f.name).alias("column_name"), F.col(f"d{i}").cast("double").alias("distinct_estimate"))
             for i, f in enumerate(scalar)]))))

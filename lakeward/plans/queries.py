@@ -18,7 +18,7 @@ from lakeward.sources.tables import SHARED_TABLES, Tables
 
 
 def _objects(t: Tables) -> DataFrame:
-    return listing.discover_objects(t.lake_objects)
+    return t.derived("objects", lambda: listing.discover_objects(t.lake_objects))
 
 
 def _metadata(t: Tables) -> DataFrame:
@@ -26,7 +26,7 @@ def _metadata(t: Tables) -> DataFrame:
 
 
 def _sniffed(t: Tables) -> DataFrame:
-    return listing.sniff_csv_schemas(_objects(t), t.object_heads)
+    return t.derived("sniffed", lambda: listing.sniff_csv_schemas(_objects(t), t.object_heads))
 
 
 def _rule_inputs(t: Tables):
@@ -39,8 +39,10 @@ def _rule_inputs(t: Tables):
 
 
 def _classified(t: Tables) -> DataFrame:
-    assets, cols = _rule_inputs(t)
-    return classify.classify_assets(assets, classify.classify_columns(cols))
+    def build():
+        assets, cols = _rule_inputs(t)
+        return classify.classify_assets(assets, classify.classify_columns(cols))
+    return t.derived("classified", build)
 
 
 # ---------------------------------------------------------------- listing and files
@@ -217,11 +219,11 @@ def undocumented_columns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _matches(t: Tables) -> DataFrame:
-    return matching.match_tables(_metadata(t), classify.db_tables(t.catalog_assets))
+    return t.derived("matches", lambda: matching.match_tables(_metadata(t), classify.db_tables(t.catalog_assets)))
 
 
 def _mapped(t: Tables) -> DataFrame:
-    return matching.map_columns(_matches(t), _sniffed(t), t.db_columns)
+    return t.derived("mapped", lambda: matching.map_columns(_matches(t), _sniffed(t), t.db_columns))
 
 
 def match_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -377,7 +379,7 @@ def _wh_tables(t: Tables) -> DataFrame:
 
 
 def _latest(t: Tables) -> DataFrame:
-    return model.latest_model_answers(t.model_responses)
+    return t.derived("latest", lambda: model.latest_model_answers(t.model_responses))
 
 
 def _generated_columns(t: Tables) -> DataFrame:
@@ -465,3 +467,23 @@ def profile_columns(spark: SparkSession, base: str) -> DataFrame:
 def approx_column_distinct(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct counts of every scalar column of the shared tables."""
     return values.approx_column_distinct(_shared(Tables(spark, base)))
+
+
+def learn_pii_column_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted PII type of every database column, learned from model-labelled columns."""
+    from lakeward.operators import learn
+    t = Tables(spark, base)
+    return learn.learn_pii_column_classifier(_latest(t), t.db_columns)
+
+
+def classify_shared_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Which shared business tables hold personal data: profile → name rules → rating → tags, one row per table."""
+    t = Tables(spark, base)
+    prof = values.profile_columns(_shared(t))
+    cols = prof.select(F.col("table_name").alias("asset_qn"), "column_name", "ordinal")
+    assets = prof.select(F.col("table_name").alias("asset_qn")).distinct()
+    cls = classify.classify_assets(assets, classify.classify_columns(cols))
+    tags = classify.with_compliance_ids(cls)
+    return tags.select(F.col("asset_qn").alias("table_name"), "has_pii", "pii_types", "sensitive_columns",
+                       "sensitivity_level", "confidentiality", "integrity", "availability", "confidence",
+                       F.col("tag_ids").alias("tags"))

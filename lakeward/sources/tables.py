@@ -70,6 +70,21 @@ class Tables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._derived: dict = {}
+
+    def derived(self, key: str, build) -> DataFrame:
+        """A derived frame computed once per accessor and saved with a reliable checkpoint.
+
+        Frames that many downstream operators share (sniffed schemas, table
+        matches, classifications) are written once to the shared checkpoint
+        folder, so their plan is not repeated in every branch of a query and
+        a lost executor does not force recomputing them from the raw tables.
+        """
+        if key not in self._derived:
+            from lakeward.session import checkpoint_root
+            checkpoint_root(self.spark)
+            self._derived[key] = build().checkpoint(eager=True)
+        return self._derived[key]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
