@@ -132,7 +132,7 @@ def classify_by_asset_name(metadata: DataFrame) -> DataFrame:
 
 
 def _split_list(c):
-    parts = F.transform(F.split(F.coalesce(c, F.lit("")), ","), lambda x: F.trim(x))
+    parts = F.transform(F.split(F.coalesce(c, F.lit("")), ","), lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
     return F.filter(parts, lambda x: x != "")
 
 
