@@ -107,9 +107,15 @@ def parse_heads(df: DataFrame, max_rows: int | None) -> DataFrame:
 
 
 def column_values_sql() -> str:
-    """SQL: array<struct<ordinal, name, vals>> pivoting ``cells`` into columns of ``names``."""
-    return ("transform(sequence(0, size(names) - 1), j -> named_struct("
-            "'ordinal', j + 1, 'name', names[j], 'vals', transform(cells, r -> get(r, j))))")
+    """SQL: array<struct<ordinal, name, vals>> pivoting ``cells`` into columns of ``names``.
+
+    ``names`` and ``cells`` are also referenced outside the lambdas (the
+    null guard), which keeps the optimizer from inlining their parse into
+    the per-column lambda, where it would be evaluated once per column.
+    """
+    return ("CASE WHEN names IS NULL OR cells IS NULL THEN NULL ELSE "
+            "transform(sequence(0, size(names) - 1), j -> named_struct("
+            "'ordinal', j + 1, 'name', names[j], 'vals', transform(cells, r -> get(r, j)))) END")
 
 
 def column_type_sql(vals: str) -> str:

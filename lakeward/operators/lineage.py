@@ -185,7 +185,8 @@ def reachable(seeds: DataFrame, pairs: DataFrame, max_depth: int | None = None)
             break
         level = nxt.select(F.col("node").alias("asset_qn"), F.lit(depth).alias("hops"))
         reached = level if reached is None else reached.unionByName(level)
-        visited = _checkpointed(visited.unionByName(nxt))
+        # A union of checkpointed levels: its plan stays flat without another write.
+        visited = visited.unionByName(nxt)
         frontier = nxt
     if reached is None:
         return seeds.sparkSession.createDataFrame([], "asset_qn string, hops int")
@@ -222,7 +223,7 @@ def transitive_pii_propagation(classified: DataFrame, lineage_edges: DataFrame)
         if nxt.isEmpty():
             break
         levels.append(nxt.withColumn("hops", F.lit(depth)))
-        visited = _checkpointed(visited.unionByName(nxt))
+        visited = visited.unionByName(nxt)
         frontier = nxt
     spark = classified.sparkSession
     if not levels:
@@ -295,17 +296,19 @@ def lineage_cycles(lineage_edges: DataFrame) -> DataFrame:
     self_loops = pairs.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
     edges = pairs.where(F.col("src") != F.col("dst"))
     # Trim nodes that cannot lie on a cycle of length two or more.
+    edges = _checkpointed(edges)
+    n_edges = edges.count()
     while True:
         has_in = edges.select(F.col("dst").alias("node")).distinct()
         has_out = edges.select(F.col("src").alias("node")).distinct()
         core = has_in.join(has_out, "node")
-        trimmed = (edges.join(core.withColumnRenamed("node", "src"), "src", "left_semi")
-                   .join(core.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-        trimmed = _checkpointed(trimmed)
-        if trimmed.count() == edges.count():
-            edges = trimmed
-            break
+        trimmed = _checkpointed(edges.join(core.withColumnRenamed("node", "src"), "src", "left_semi")
+                                .join(core.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+        n_trimmed = trimmed.count()
         edges = trimmed
+        if n_trimmed == n_edges:
+            break
+        n_edges = n_trimmed
     spark = lineage_edges.sparkSession
     found = []
     nodes = _checkpointed(edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct())
@@ -336,8 +339,9 @@ def lineage_cycles(lineage_edges: DataFrame) -> DataFrame:
             nxt = _checkpointed(nxt)
             if nxt.isEmpty():
                 break
-            member = _checkpointed(member.unionByName(nxt))
+            member = member.unionByName(nxt)
             frontier = nxt
+        member = _checkpointed(member)
         found.append(member)
         nodes = _checkpointed(nodes.join(member, "node", "left_anti"))
         edges = _checkpointed(edges.join(member.withColumnRenamed("node", "src"), "src", "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions import csvhead
+from lakeward.session import shuffle_partitions
 
 LAKE_CONNECTION = "default/s3/s3-lk"
 LAKE_SUFFIX = "lk"
@@ -70,8 +71,12 @@ def latest_heads(object_heads: DataFrame) -> DataFrame:
 
 def parsed_objects(objects: DataFrame, object_heads: DataFrame, max_rows: int | None) -> DataFrame:
     """Discovered objects joined to their latest head and parsed (see ``csvhead.parse_heads``)."""
-    heads = latest_heads(object_heads).withColumn("has_head", F.lit(True))
-    joined = (objects.select("bucket", "key")
+    # Both sides are hash-partitioned on the join key with an explicit count:
+    # the join needs that exchange anyway, and an explicit count keeps the
+    # CPU-bound parse below from being coalesced into a few tasks.
+    n = shuffle_partitions(objects.sparkSession)
+    heads = latest_heads(object_heads.repartition(n, "bucket", "key")).withColumn("has_head", F.lit(True))
+    joined = (objects.select("bucket", "key").repartition(n, "bucket", "key")
               .join(heads, ["bucket", "key"], "left")
               .withColumn("has_head", F.coalesce("has_head", F.lit(False)))
               .withColumn("qualified_name", object_qn(F.col("bucket"), F.col("key"))))
@@ -89,22 +94,19 @@ def sniff_csv_schemas(objects: DataFrame, object_heads: DataFrame,
     cols = (f"transform({csvhead.column_values_sql()}, c -> named_struct("
             f"'ordinal', c.ordinal, 'name', c.name, 'type', {csvhead.column_type_sql('c.vals')}, "
             f"'vals', c.vals))")
-    with_cols = p.withColumn("cols", F.expr(f"CASE WHEN parse_error IS NULL THEN {cols} END"))
     samples = f"slice({csvhead.typed_text_sql('c.vals', 'c.type')}, 1, 3)"
-    ok = (with_cols.where(F.col("parse_error").isNull())
-          .select("qualified_name", "n_rows", F.size("names").alias("column_count"),
-                  F.inline(F.expr(f"transform(cols, c -> named_struct('ordinal', c.ordinal, "
-                                  f"'name', c.name, 'type', c.type, 'samples', {samples}))")))
-          .select("qualified_name", F.col("ordinal").cast("int"), "name", "type", "samples",
-                  F.col("n_rows").cast("int").alias("row_count_sample"),
-                  F.col("column_count").cast("int"), F.lit(None).cast("string").alias("error")))
-    bad = (with_cols.where(F.col("parse_error").isNotNull())
-           .select("qualified_name", F.lit(0).alias("ordinal"),
-                   F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("type"),
-                   F.lit(None).cast("array<string>").alias("samples"),
-                   F.lit(0).alias("row_count_sample"), F.lit(0).alias("column_count"),
-                   F.col("parse_error").alias("error")))
-    return ok.unionByName(bad)
+    # One output array per object, either its columns or a single error row,
+    # so the parse is evaluated once and no union re-reads the heads.
+    out_rows = (
+        f"CASE WHEN parse_error IS NULL THEN transform({cols}, c -> named_struct("
+        f"'ordinal', c.ordinal, 'name', c.name, 'type', c.type, 'samples', {samples}, "
+        f"'row_count_sample', n_rows, 'column_count', size(names), 'error', CAST(NULL AS STRING))) "
+        f"ELSE array(named_struct('ordinal', 0, 'name', CAST(NULL AS STRING), 'type', CAST(NULL AS STRING), "
+        f"'samples', CAST(NULL AS ARRAY<STRING>), 'row_count_sample', 0, 'column_count', 0, "
+        f"'error', parse_error)) END")
+    return (p.select("qualified_name", F.inline(F.expr(out_rows)))
+            .select("qualified_name", F.col("ordinal").cast("int"), "name", "type", "samples",
+                    F.col("row_count_sample").cast("int"), F.col("column_count").cast("int"), "error"))
 
 
 def infer_column_types(objects: DataFrame, object_heads: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.session import spread
+
 # Patterns for personal data anywhere in a text value (Java and RE2 compatible).
 TEXT_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
@@ -44,7 +46,7 @@ def scan_values_for_pii(tables: dict[str, DataFrame], columns: dict | None = Non
     patterns = patterns or TEXT_PATTERNS
     parts = []
     for t, cols in columns.items():
-        df = tables[t]
+        df = spread(tables[t].select(*cols))
         exprs, keys = [], []
         for c in cols:
             exprs.append(F.count(F.col(c)).alias(f"n__{c}"))
@@ -80,7 +82,7 @@ def approx_value_pii_share(tables: dict[str, DataFrame], columns: dict | None =
     patterns = patterns or TEXT_PATTERNS
     parts = []
     for t, cols in columns.items():
-        df = tables[t].withColumn("__draw", F.rand(seed) < fraction)
+        df = spread(tables[t].select(*cols)).withColumn("__draw", F.rand(seed) < fraction)
         exprs, keys = [], []
         for c in cols:
             exprs.append(F.count(F.col(c)).alias(f"n__{c}"))
@@ -134,7 +136,7 @@ def profile_columns(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFra
             for i, f in enumerate(fields)])))
         scalar = [(i, f) for i, f in enumerate(fields) if not _is_nested(f.dataType)]
         if scalar:
-            long = df.select(F.col(first).alias("__k"), F.inline(F.array(*[F.struct(
+            long = spread(df).select(F.col(first).alias("__k"), F.inline(F.array(*[F.struct(
                 F.lit(i + 1).alias("ordinal"), F.col(f.name).cast("string").alias("v")) for i, f in scalar])))
             long = long.where(F.col("v").isNotNull())
             w = Window.partitionBy("ordinal").orderBy(F.col("__k").asc_nulls_last(), F.col("v"))
