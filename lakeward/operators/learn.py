@@ -1,16 +1,17 @@
 """A column-name PII classifier learned from model-labelled columns.
 
-Model answers label the columns they saw; a multinomial naive Bayes model
-over character trigrams of the lower-cased column name generalises those
-labels to every database column, so the whole catalog gets a prediction
-without a model call per column. Training and scoring are Spark ML stages.
+Model answers label the columns they saw; a multinomial logistic regression
+over hashed character trigrams and word tokens of the column name
+generalises those labels to every database column, so the whole catalog
+gets a prediction without a model call per column. Training and scoring are
+Spark ML stages.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +41,19 @@ def labelled_columns(latest: DataFrame) -> DataFrame:
 
 def _features(df: DataFrame) -> DataFrame:
     chars = F.split(F.concat(F.lit("^"), F.lower("column_name"), F.lit("$")), "")
-    return df.withColumn("chars", chars)
+    words = F.split(F.lower(F.regexp_replace("column_name", "([a-z])([A-Z])", "$1_$2")), "[^a-z0-9]+")
+    return df.withColumn("chars", chars).withColumn("words", words)
 
 
-def fit_classifier(labelled: DataFrame, num_features: int = 1 << 16, smoothing: float = 0.5):
-    """Fit the trigram naive Bayes pipeline on (column_name, label) rows."""
+def fit_classifier(labelled: DataFrame, num_features: int = 1 << 16, reg: float = 0.01):
+    """Fit the trigram-and-word logistic regression pipeline on (column_name, label) rows."""
     stages = [
         StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep"),
         NGram(n=3, inputCol="chars", outputCol="grams"),
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features),
-        NaiveBayes(featuresCol="features", labelCol="y", smoothing=smoothing, modelType="multinomial"),
+        HashingTF(inputCol="grams", outputCol="gram_features", numFeatures=num_features),
+        HashingTF(inputCol="words", outputCol="word_features", numFeatures=1 << 12),
+        VectorAssembler(inputCols=["gram_features", "word_features"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=reg),
     ]
     return Pipeline(stages=stages).fit(_features(labelled))
 
