@@ -114,18 +114,47 @@ def recover_columns(catalog_assets: DataFrame) -> DataFrame:
                     F.col("c.name").alias("name"), F.col("c.type").alias("type")))
 
 
-def _contains_pairs(keys: DataFrame, cands: DataFrame, key_col: str, cand_col: str) -> DataFrame:
-    """Pairs where the candidate text contains the key text (theta join, smaller side broadcast)."""
-    n_keys = keys.count()
-    k = F.broadcast(keys) if n_keys <= BROADCAST_ROW_LIMIT else keys
-    return k.join(cands, F.col(cand_col).contains(F.col(key_col)))
+def _grams(c, q: int):
+    """Distinct length-``q`` substrings of a text (empty when shorter than ``q``)."""
+    n = F.char_length(c)
+    return F.when(n >= q, F.array_distinct(F.transform(F.sequence(F.lit(1), n - q + 1),
+                                                       lambda i: F.substring(c, i, q)))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+def contains_pairs(keys: DataFrame, cands: DataFrame, key_col: str, cand_col: str, q: int = 4) -> DataFrame:
+    """Pairs of ``keys`` rows and ``cands`` rows whose ``cand_col`` contains ``key_col``.
+
+    Exact blocking on q-grams: a text containing the key contains each of
+    the key's q-grams, in particular its rarest one. Each key joins only the
+    candidates holding that rarest q-gram, then the containment test is
+    applied, so no key meets the whole candidate set and a common q-gram
+    never becomes a hot join key. Keys shorter than ``q`` join the
+    candidates' substrings of their own length, again an equi-join.
+    """
+    cand_grams = cands.select("*", F.explode(_grams(F.col(cand_col), q)).alias("__gram"))
+    freq = cand_grams.groupBy("__gram").agg(F.count(F.lit(1)).alias("__n"))
+    long_keys = keys.where(F.char_length(key_col) >= q)
+    key_grams = long_keys.select("*", F.explode(_grams(F.col(key_col), q)).alias("__gram"))
+    rarest = (key_grams.join(freq, "__gram", "left")
+              .withColumn("__n", F.coalesce("__n", F.lit(0)))
+              .groupBy(*long_keys.columns)
+              .agg(F.min_by("__gram", F.struct("__n", "__gram")).alias("__gram")))
+    pairs = (rarest.join(cand_grams, "__gram")
+             .where(F.col(cand_col).contains(F.col(key_col))).drop("__gram"))
+    # Keys shorter than q: equi-join on the candidates' substrings of the key's own length.
+    short = keys.where(F.char_length(key_col) < q)
+    subs = cands.select("*", F.explode(F.array_distinct(F.flatten(F.array(
+        *[_grams(F.col(cand_col), k) for k in range(1, q)])))).alias("__sub"))
+    short_pairs = short.join(subs, F.col(key_col) == F.col("__sub")).drop("__sub")
+    return pairs.unionByName(short_pairs)
 
 
 def resolve_assets(metadata: DataFrame, catalog_assets: DataFrame) -> DataFrame:
     """Catalog asset of each object key by tiered search: exact, contains, lower equal, lower contains.
 
     Exact and lower-case-equal tiers are equi-joins; only keys without an
-    exact match take the containment joins.
+    exact match take the containment joins, which are blocked on q-grams.
     """
     cands = active(catalog_assets).where(F.col("type_name") == "S3Object").select(
         F.col("guid").alias("c_guid"), F.col("qualified_name").alias("c_qn"), F.col("name").alias("c_name"))
@@ -137,9 +166,9 @@ def resolve_assets(metadata: DataFrame, catalog_assets: DataFrame) -> DataFrame:
     t1 = pick(keys.join(cands, F.col("key") == F.col("c_name")), 1)
     t3 = pick(keys.join(cands, F.lower("key") == F.lower("c_name")), 3)
     rest = keys.join(t1.select("qualified_name"), "qualified_name", "left_anti")
-    t2 = pick(_contains_pairs(rest, cands, "key", "c_name"), 2)
+    t2 = pick(contains_pairs(rest, cands, "key", "c_name"), 2)
     lc = cands.withColumn("l_name", F.lower("c_name"))
-    t4 = pick(_contains_pairs(rest.withColumn("l_key", F.lower("key")), lc, "l_key", "l_name"), 4)
+    t4 = pick(contains_pairs(rest.withColumn("l_key", F.lower("key")), lc, "l_key", "l_name"), 4)
     best = (t1.unionByName(t2).unionByName(t3).unionByName(t4)
             .groupBy("qualified_name").agg(F.min("m").alias("m")))
     out = keys.join(best, "qualified_name", "left")

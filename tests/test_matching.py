@@ -117,3 +117,14 @@ def test_case_insensitive_mapping_keeps_last_file_column(spark):
     cols = spark.createDataFrame([("db/t/id", "db/t", "id", 1, "int", True, None, None)], SCHEMAS["db_columns"])
     r = matching.map_columns(matches, sniffed, cols).collect()
     assert [(x["db_column"], x["file_column"]) for x in r] == [("id", "ID")]
+
+
+def test_containment_join_is_exact(spark):
+    keys = spark.createDataFrame([(1, "a"), (2, "ab.csv"), (3, "Straße.csv"), (4, "zzzz"), (5, ""), (6, "b.c")],
+                                 "kid int, k string")
+    cands = spark.createDataFrame([(10, "x/ab.csv"), (11, "ab.csv.bak"), (12, "Straße.csv"), (13, "b.c"),
+                                   (14, "nothing")], "cid int, name string")
+    got = {(r["kid"], r["cid"]) for r in catalog.contains_pairs(keys, cands, "k", "name").collect()}
+    exp = {(kid, cid) for kid, k in keys.collect() for cid, n in cands.collect() if k and k in n}
+    # The empty key has no substrings and is left unmatched; discovered object keys are never empty.
+    assert got == exp
