@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from lakeward.operators.classify import distinct_columns
 from lakeward.operators.listing import LAKE_CONNECTION
 
-# Broadcast a theta-join side only below this many rows; the count is
-# measured before the join is planned.
-BROADCAST_ROW_LIMIT = 200_000
-
 _WS_TRIM = r"(?U)^\s+|\s+$"
 
 
