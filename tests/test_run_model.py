@@ -1,0 +1,33 @@
+"""Batch model calls: failures stay per request, answers are stored and reused by request id."""
+
+from __future__ import annotations
+
+import tempfile
+
+from lakeward.operators import model
+
+
+def _stub(prompts):
+    # A made-up model for the test: echoes the prompt length, fails on prompts mentioning 'boom'.
+    out = []
+    for p in prompts:
+        if "boom" in p:
+            raise RuntimeError("model unavailable")
+        out.append((f"len={len(p)}", None))
+    return out
+
+
+def _failing(prompts):
+    raise AssertionError("stored answers must be reused")
+
+
+def test_failures_stay_per_request_and_answers_are_reused(spark):
+    reqs = spark.createDataFrame([("a", "asset_description", "r1", "hello"), ("b", "asset_description", "r2", "boom"),
+                                  ("c", "asset_description", "r1", "hello")],
+                                 "qualified_name string, kind string, request_id string, prompt string")
+    store = tempfile.mkdtemp(prefix="run-") + "/answers"
+    got = {r["qualified_name"]: (r["response_text"], r["error"]) for r in model.run_model(reqs, _stub, store).collect()}
+    assert got["a"] == ("len=5", None) and got["c"] == ("len=5", None)
+    assert got["b"][0] is None and "model unavailable" in got["b"][1]
+    again = {r["qualified_name"]: r["response_text"] for r in model.run_model(reqs, _failing, store).collect()}
+    assert again["a"] == "len=5"
