@@ -71,11 +71,12 @@ def latest_heads(object_heads: DataFrame) -> DataFrame:
 
 def parsed_objects(objects: DataFrame, object_heads: DataFrame, max_rows: int | None) -> DataFrame:
     """Discovered objects joined to their latest head and parsed (see ``csvhead.parse_heads``)."""
-    # Both sides are hash-partitioned on the join key with an explicit count:
-    # the join needs that exchange anyway, and an explicit count keeps the
-    # CPU-bound parse below from being coalesced into a few tasks.
+    # Heads are reduced to the latest fetch first (combined map-side, so a key
+    # fetched many times never lands whole in one task), then both sides are
+    # hash-partitioned on the join key with an explicit count, which keeps
+    # the CPU-bound parse below from being coalesced into a few tasks.
     n = shuffle_partitions(objects.sparkSession)
-    heads = latest_heads(object_heads.repartition(n, "bucket", "key")).withColumn("has_head", F.lit(True))
+    heads = latest_heads(object_heads).repartition(n, "bucket", "key").withColumn("has_head", F.lit(True))
     joined = (objects.select("bucket", "key").repartition(n, "bucket", "key")
               .join(heads, ["bucket", "key"], "left")
               .withColumn("has_head", F.coalesce("has_head", F.lit(False)))
