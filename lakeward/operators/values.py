@@ -114,31 +114,88 @@ def _is_nested(dtype) -> bool:
     return dtype.typeName() in ("array", "map", "struct")
 
 
+def _sample_bounds(df: DataFrame, key: str, cols: list[str], n: int, first_mins: dict) -> dict:
+    """Per column, a key value bounding its first ``n`` non-null rows in key order.
+
+    ``first_mins`` holds each column's smallest key among its non-null rows.
+    Each further pass is one aggregate over the table: how many non-null rows
+    hold the last key found, and the next smallest key. Once a column's
+    counted rows reach ``n``, the last key found bounds its first ``n`` rows,
+    so the sampling sort only sees rows under it. Columns without a bound
+    (too few keyed rows) keep all their rows.
+    """
+    k = F.col(key)
+    mins = {c: [first_mins[c]] for c in cols if first_mins.get(c) is not None}
+    counts: dict = {c: [] for c in mins}
+    open_cols = list(mins)
+    for _ in range(n):
+        if not open_cols:
+            break
+        aggs = []
+        for i, c in enumerate(open_cols):
+            nn = F.col(c).isNotNull() & k.isNotNull()
+            prev = F.lit(mins[c][-1])
+            aggs += [F.count_if(nn & (k == prev)).alias(f"n{i}"), F.min(F.when(nn & (k > prev), k)).alias(f"m{i}")]
+        row = df.agg(*aggs).collect()[0]
+        still = []
+        for i, c in enumerate(open_cols):
+            counts[c].append(row[f"n{i}"])
+            if sum(counts[c]) < n and row[f"m{i}"] is not None:
+                mins[c].append(row[f"m{i}"])
+                still.append(c)
+        open_cols = still
+    bounds = {}
+    for c in counts:
+        if sum(counts[c]) >= n:
+            bounds[c] = mins[c][len(counts[c]) - 1]
+    return bounds
+
+
+# Tables with more cells than this get key bounds before sampling.
+BOUND_CELLS = 1_000_000
+
+
 def profile_columns(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFrame:
     """Per column of each table: ordinal, type, row and null counts and the first non-null values.
 
     Samples are the first values in order of the table's first column (ties
-    by the value's text). The per-column top-k is a ``row_number`` filter,
-    which Spark plans as a partial group limit before the shuffle, so only
-    ``n_samples`` rows per column leave each map task.
+    by the value's text). One aggregate pass gives the row count, the null
+    counts and each column's smallest key; on large tables a few more
+    one-row passes find, per column, a key bound its first rows cannot
+    exceed (see ``_sample_bounds``). Only rows under the bound are unpivoted
+    and ranked, with a ``row_number`` filter that Spark plans as a partial
+    group limit before the shuffle.
     """
     from pyspark.sql import Window
 
+    spark = next(iter(tables.values())).sparkSession
     parts = []
     for t, df in tables.items():
         fields = df.schema.fields
         first = fields[0].name
-        counts = df.agg(F.count(F.lit(1)).alias("row_count"),
-                        *[F.count_if(F.col(f.name).isNull()).alias(f"z{i}") for i, f in enumerate(fields)])
-        meta = counts.select("row_count", F.inline(F.array(*[F.struct(
-            F.lit(i + 1).alias("ordinal"), F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"z{i}").alias("null_count"))
-            for i, f in enumerate(fields)])))
+        k = F.col(first)
         scalar = [(i, f) for i, f in enumerate(fields) if not _is_nested(f.dataType)]
+        row = df.agg(F.count(F.lit(1)).alias("row_count"),
+                     *[F.count_if(F.col(f.name).isNull()).alias(f"z{i}") for i, f in enumerate(fields)],
+                     *[F.min(F.when(F.col(f.name).isNotNull(), k)).alias(f"m{i}") for i, f in scalar]).collect()[0]
+        meta = spark.createDataFrame(
+            [(i + 1, f.name, f.dataType.simpleString(), row["row_count"], row[f"z{i}"]) for i, f in enumerate(fields)],
+            "ordinal int, column_name string, data_type string, row_count bigint, null_count bigint")
         if scalar:
-            long = spread(df).select(F.col(first).alias("__k"), F.inline(F.array(*[F.struct(
-                F.lit(i + 1).alias("ordinal"), F.col(f.name).cast("string").alias("v")) for i, f in scalar])))
-            long = long.where(F.col("v").isNotNull())
+            bounds = {}
+            if row["row_count"] * len(scalar) > BOUND_CELLS:
+                bounds = _sample_bounds(df, first, [f.name for _, f in scalar], n_samples,
+                                        {f.name: row[f"m{i}"] for i, f in scalar})
+
+            def cell(i, f):
+                keep = F.col(f.name).isNotNull()
+                if f.name in bounds:
+                    keep = keep & k.isNotNull() & (k <= F.lit(bounds[f.name]))
+                return F.when(keep, F.struct(F.lit(i + 1).alias("ordinal"), F.col(f.name).cast("string").alias("v")))
+            src = spread(df) if not bounds else df
+            long = src.select(F.col(first).alias("__k"), F.explode(F.filter(
+                F.array(*[cell(i, f) for i, f in scalar]), lambda x: x.isNotNull())).alias("c"))
+            long = long.select("__k", "c.ordinal", "c.v")
             w = Window.partitionBy("ordinal").orderBy(F.col("__k").asc_nulls_last(), F.col("v"))
             top = (long.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n_samples)
                    .groupBy("ordinal").agg(F.array_sort(F.collect_list(F.struct("rn", "v"))).alias("s"))
