@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows."""
+"""Comparing Spark results with expected rows."""
 
 from __future__ import annotations
 
