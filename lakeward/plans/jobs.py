@@ -18,7 +18,7 @@ from lakeward.functions import rules
 from lakeward.operators import (catalog, classify, curate, events, inventory, lineage, listing, matching,
                                 model, runs)
 from lakeward.plans import queries as Q
-from lakeward.session import run_folder
+from lakeward.session import checkpoint_root, run_folder
 from lakeward.sources.tables import Tables
 
 NOTE_MARK = "\n\nPII Classification:\n"
@@ -47,7 +47,8 @@ def _snapshot_time(t: Tables):
 
 
 def catalog_lake_objects_frames(t: Tables, bucket: str | None = None):
-    """(result rows, catalog snapshot, object columns) of the catalog step."""
+    """(result rows, catalog snapshot, object columns, sniffed schemas, objects) of the catalog step."""
+    checkpoint_root(t.spark)
     objs = listing.discover_objects(t.lake_objects)
     if bucket is not None:
         objs = objs.where(F.col("bucket") == bucket)
@@ -92,6 +93,7 @@ def catalog_lake_objects(spark: SparkSession, base: str, out: str | None = None)
 
 def lineage_frames(t: Tables, objs: DataFrame, sniffed: DataFrame):
     """(built edges, table edges, matches, catalog rows of the edges)."""
+    checkpoint_root(t.spark)
     tables = classify.db_tables(t.catalog_assets)
     meta = listing.object_metadata(objs)
     matches = matching.match_tables(meta, tables).checkpoint(eager=True)
