@@ -56,8 +56,15 @@ def catalog_objects(metadata: DataFrame, catalog_assets: DataFrame,
                    .select("qualified_name", F.lit("S3Bucket").alias("type_name"), "name",
                            F.lit(connection).alias("parent_qn"), F.lit(connection).alias("connection_qn")))
     created = new_objects.unionByName(new_buckets)
-    conn_row = (created.select(F.lit(connection).alias("qualified_name")).distinct()
-                .join(act.select("qualified_name"), "qualified_name", "left_anti")
+    # The connection row: needed when something is created and no ACTIVE asset
+    # holds the connection's name. One grouped flag row (combined map-side)
+    # instead of a join on a constant key.
+    flags = (created.select(F.lit(connection).alias("qualified_name"), F.lit(1).alias("needed"),
+                            F.lit(0).alias("present"))
+             .unionByName(act.where(F.col("qualified_name") == connection)
+                          .select("qualified_name", F.lit(0).alias("needed"), F.lit(1).alias("present")))
+             .groupBy("qualified_name").agg(F.max("needed").alias("needed"), F.max("present").alias("present")))
+    conn_row = (flags.where((F.col("needed") == 1) & (F.col("present") == 0))
                 .select("qualified_name", F.lit("Connection").alias("type_name"),
                         F.lit(connection.rsplit("/", 1)[-1]).alias("name"),
                         F.lit(None).cast("string").alias("parent_qn"), F.lit(connection).alias("connection_qn")))
