@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import rules
 from lakeward.operators.listing import LAKE_CONNECTION
-from lakeward.session import checkpoint_root
+from lakeward.session import materialize
 
 ARROW = " → "
 
@@ -161,8 +161,7 @@ def propagate_pii(classified: DataFrame, catalog_assets: DataFrame, lineage_edge
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def reachable(seeds: DataFrame, pairs: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -318,12 +317,11 @@ def lineage_cycles(lineage_edges: DataFrame) -> DataFrame:
         while True:
             incoming = (edges.join(color.withColumnRenamed("node", "src"), "src")
                         .groupBy(F.col("dst").alias("node")).agg(F.min("color").alias("c_in")))
-            new = (color.join(incoming, "node", "left")
-                   .select("node", F.least("color", F.coalesce("c_in", "color")).alias("color")))
-            new = _checkpointed(new)
-            changed = new.join(color.withColumnRenamed("color", "old"), "node").where(F.col("color") != F.col("old"))
-            color = new
-            if changed.isEmpty():
+            new = _checkpointed(color.join(incoming, "node", "left").select(
+                "node", F.least("color", F.coalesce("c_in", "color")).alias("color"),
+                F.coalesce(F.col("c_in") < F.col("color"), F.lit(False)).alias("changed")))
+            color = new.select("node", "color")
+            if new.where("changed").isEmpty():
                 break
         # Backward reach from each root inside its colour.
         same = (edges.join(color.withColumnRenamed("node", "src").withColumnRenamed("color", "cs"), "src")

@@ -18,7 +18,7 @@ from lakeward.functions import rules
 from lakeward.operators import (catalog, classify, curate, events, inventory, lineage, listing, matching,
                                 model, runs)
 from lakeward.plans import queries as Q
-from lakeward.session import checkpoint_root, run_folder
+from lakeward.session import checkpoint_root, materialize, run_folder
 from lakeward.sources.tables import Tables
 
 NOTE_MARK = "\n\nPII Classification:\n"
@@ -52,9 +52,9 @@ def catalog_lake_objects_frames(t: Tables, bucket: str | None = None):
     objs = listing.discover_objects(t.lake_objects)
     if bucket is not None:
         objs = objs.where(F.col("bucket") == bucket)
-    objs = objs.checkpoint(eager=True)
+    objs = materialize(objs)
     meta = listing.object_metadata(objs)
-    sniffed = listing.sniff_csv_schemas(objs, t.object_heads).checkpoint(eager=True)
+    sniffed = materialize(listing.sniff_csv_schemas(objs, t.object_heads))
     desc = listing.describe_schemas(meta, sniffed)
     counts = listing.column_counts(sniffed)
     cat = t.catalog_assets
@@ -96,8 +96,8 @@ def lineage_frames(t: Tables, objs: DataFrame, sniffed: DataFrame):
     checkpoint_root(t.spark)
     tables = classify.db_tables(t.catalog_assets)
     meta = listing.object_metadata(objs)
-    matches = matching.match_tables(meta, tables).checkpoint(eager=True)
-    mapped = matching.map_columns(matches, sniffed, t.db_columns).checkpoint(eager=True)
+    matches = materialize(matching.match_tables(meta, tables))
+    mapped = materialize(matching.map_columns(matches, sniffed, t.db_columns))
     tedges = lineage.table_lineage(matches, tables)
     cedges = lineage.column_lineage(matches, tables, mapped)
     built = lineage.new_edges(tedges, cedges)
@@ -110,8 +110,8 @@ def build_lineage(spark: SparkSession, base: str, out: str | None = None) -> Dat
     """Build table and column lineage and replace the lake connection's edges."""
     t = Tables(spark, base)
     out = _out(spark, "build_lineage", out)
-    objs = listing.discover_objects(t.lake_objects).checkpoint(eager=True)
-    sniffed = listing.sniff_csv_schemas(objs, t.object_heads).checkpoint(eager=True)
+    objs = materialize(listing.discover_objects(t.lake_objects))
+    sniffed = materialize(listing.sniff_csv_schemas(objs, t.object_heads))
     built, _, matches, rows = lineage_frames(t, objs, sniffed)
     removed, refreshed = lineage.refresh_lineage(t.lineage_edges, rows)
     _save(refreshed, f"{out}/lineage_edges")
@@ -123,8 +123,8 @@ def refresh_lineage(spark: SparkSession, base: str, out: str | None = None) -> D
     """Replace every active lake-connection edge with the built edges; return the removed ones."""
     t = Tables(spark, base)
     out = _out(spark, "refresh_lineage", out)
-    objs = listing.discover_objects(t.lake_objects).checkpoint(eager=True)
-    sniffed = listing.sniff_csv_schemas(objs, t.object_heads).checkpoint(eager=True)
+    objs = materialize(listing.discover_objects(t.lake_objects))
+    sniffed = materialize(listing.sniff_csv_schemas(objs, t.object_heads))
     _, _, _, rows = lineage_frames(t, objs, sniffed)
     removed, refreshed = lineage.refresh_lineage(t.lineage_edges, rows)
     removed = _save(removed, f"{out}/removed")
@@ -195,7 +195,7 @@ def pii_inventory_report(spark: SparkSession, base: str, out: str | None = None)
     """PII inventory from stored classifications, written as JSON and four CSV sets."""
     t = Tables(spark, base)
     out = _out(spark, "pii_inventory_report", out)
-    d = Q._decoded(t).checkpoint(eager=True)
+    d = materialize(Q._decoded(t))
     sens = _save(inventory.sensitive_assets(d), f"{out}/sensitive_assets_table")
     inventory.write_inventory(spark, out, inventory.inventory_summary(d), inventory.inventory_by_source(d),
                               inventory.inventory_by_pii_type(d), sens, dt.datetime.now(dt.timezone.utc))

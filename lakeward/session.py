@@ -77,3 +77,20 @@ def spread(df):
     """
     n = shuffle_partitions(df.sparkSession)
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
+def materialize(df):
+    """Save a frame to the shared checkpoint folder and continue from the saved copy.
+
+    A reliable checkpoint cuts the frame's lineage, so iterative plans stay
+    flat and a lost executor never forces recomputing what was saved. The
+    frame is persisted first: the checkpoint's write then reads the
+    persisted blocks instead of computing the frame a second time.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return saved

@@ -73,7 +73,7 @@ class Tables:
         self._derived: dict = {}
 
     def derived(self, key: str, build) -> DataFrame:
-        """A derived frame computed once per accessor and saved with a reliable checkpoint.
+        """A derived frame computed once per accessor and written to the shared checkpoint folder.
 
         Frames that many downstream operators share (sniffed schemas, table
         matches, classifications) are written once to the shared checkpoint
@@ -81,9 +81,8 @@ class Tables:
         a lost executor does not force recomputing them from the raw tables.
         """
         if key not in self._derived:
-            from lakeward.session import checkpoint_root
-            checkpoint_root(self.spark)
-            self._derived[key] = build().checkpoint(eager=True)
+            from lakeward.session import materialize
+            self._derived[key] = materialize(build())
         return self._derived[key]
 
     def __getattr__(self, name: str) -> DataFrame:
