@@ -82,12 +82,18 @@ def catalog_lake_objects(spark: SparkSession, base: str, out: str | None = None)
     """Catalog discovered CSV objects: write the new catalog snapshot and object columns."""
     t = Tables(spark, base)
     out = _out(spark, "catalog_lake_objects", out)
-    rows, snapshot, columns, _, _ = catalog_lake_objects_frames(t)
+    rows, snapshot, columns, sniffed, _ = catalog_lake_objects_frames(t)
     _save(snapshot, f"{out}/catalog_assets")
     _save(columns, f"{out}/object_columns")
+    _save(unreadable(sniffed), f"{out}/unreadable_objects")
     return _save(rows, f"{out}/result")
 
 
+def unreadable(sniffed: DataFrame) -> DataFrame:
+    """Objects whose head could not be read, with the reason."""
+    return sniffed.where(F.col("error").isNotNull()).select("qualified_name", "error")
+
+
 # ---------------------------------------------------------------- lineage
 
 
@@ -183,11 +189,15 @@ def propagate_pii(spark: SparkSession, base: str, out: str | None = None) -> Dat
     """One-hop PII propagation with the merged classifications written for propagated assets."""
     t = Tables(spark, base)
     out = _out(spark, "propagate_pii", out)
-    res = _save(lineage.propagate_pii(Q._classified(t), t.catalog_assets, t.lineage_edges), f"{out}/result")
+    cls = Q._classified(t)
+    res = _save(lineage.propagate_pii(cls, t.catalog_assets, t.lineage_edges), f"{out}/result")
     _save(res.where(F.col("status") == "propagated"), f"{out}/propagated_classifications")
-    _save(res.agg(F.count(F.lit(1)).alias("processed"),
-                  F.count_if(F.col("status") == "propagated").alias("propagated"),
-                  F.count_if(F.col("status") == "failed").alias("failed")), f"{out}/counts")
+    seeds = cls.agg(F.count_if("has_pii").alias("seeds_processed"))
+    outcome = res.agg(F.count_if(F.col("status") == "propagated").alias("propagated"),
+                      F.count_if(F.col("status") == "failed").alias("failed"))
+    counts = {**seeds.collect()[0].asDict(), **outcome.collect()[0].asDict()}
+    _save(spark.createDataFrame([tuple(counts.values())], ", ".join(f"{k} bigint" for k in counts)),
+          f"{out}/counts")
     return res
 
 
@@ -374,6 +384,7 @@ def govern_lake(spark: SparkSession, base: str, out: str | None = None, bucket:
         rows = _save(rows, f"{out}/catalog_result")
         snap = _save(snapshot, f"{out}/catalog_assets_catalogued")
         _save(columns, f"{out}/object_columns")
+        _save(unreadable(sniffed), f"{out}/unreadable_objects")
         return (rows, snap, sniffed, objs), rows.count()
     rows, snap, sniffed, objs = phase("catalog", do_catalog)
 
