@@ -73,11 +73,22 @@ def _lit_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def types_for_name(name: Column, keywords: dict | None = None) -> Column:
-    """array<string> of the PII types whose keyword occurs in ``lower(name)``, in rule order."""
+def types_for_name(name: Column, keywords: dict | None = None, whole_tokens: bool = False) -> Column:
+    """array<string> of the PII types whose keyword occurs in ``lower(name)``, in rule order.
+
+    By default a keyword matches anywhere in the name, so 'paid' counts as an
+    id and 'hotel' as a phone. With ``whole_tokens`` a keyword must equal a
+    whole token of the name, split at non-alphanumerics and lower-to-upper
+    case changes ('customerName' -> customer, name).
+    """
     keywords = keywords or PII_KEYWORDS
-    low = F.lower(name)
-    hits = [F.when(_any_contains(low, words), F.lit(t)) for t, words in keywords.items()]
+    if whole_tokens:
+        split = F.regexp_replace(name, "([a-z0-9])([A-Z])", "$1_$2")
+        tokens = F.filter(F.split(F.lower(split), "[^\\p{L}\\p{N}]+"), lambda x: x != "")
+        hits = [F.when(F.arrays_overlap(tokens, _lit_array(words)), F.lit(t)) for t, words in keywords.items()]
+    else:
+        low = F.lower(name)
+        hits = [F.when(_any_contains(low, words), F.lit(t)) for t, words in keywords.items()]
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
 

@@ -53,10 +53,13 @@ def asset_columns(tables: DataFrame, db_columns: DataFrame, sniffed: DataFrame)
     return table_columns(tables, db_columns).unionByName(listing.file_columns(sniffed))
 
 
-def classify_columns(columns: DataFrame, keywords: dict | None = None) -> DataFrame:
-    """One row per column and PII type whose keyword occurs in the lower-cased column name."""
-    return (columns.select("asset_qn", "column_name", "ordinal",
-                           F.explode(rules.types_for_name(F.col("column_name"), keywords)).alias("pii_type"))
+def classify_columns(columns: DataFrame, keywords: dict | None = None, whole_tokens: bool = False) -> DataFrame:
+    """One row per column and PII type whose keyword occurs in the lower-cased column name.
+
+    ``whole_tokens`` restricts matches to whole name tokens (see ``rules.types_for_name``).
+    """
+    types = rules.types_for_name(F.col("column_name"), keywords, whole_tokens)
+    return (columns.select("asset_qn", "column_name", "ordinal", F.explode(types).alias("pii_type"))
             .dropDuplicates(["asset_qn", "column_name", "pii_type"]))
 
 

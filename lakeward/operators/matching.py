@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lakeward.operators.classify import distinct_columns
 
 
-def match_tables(metadata: DataFrame, tables: DataFrame) -> DataFrame:
+def match_tables(metadata: DataFrame, tables: DataFrame, basename: bool = False) -> DataFrame:
     """Same-named source and warehouse table of each discovered object.
 
-    The lookup name is the key up to its first dot, upper-cased; among
+    The lookup name is the key up to its first dot, upper-cased, folders
+    kept; with ``basename`` the folders are dropped first. Among
     several tables of that exact name the smallest qualified name wins.
     Tables are reduced to one row per (side, name) before the join, so the
     join is many-to-one.
@@ -21,8 +22,9 @@ def match_tables(metadata: DataFrame, tables: DataFrame) -> DataFrame:
         F.col("name").alias("lookup_name"), F.col("qn").alias("source_qn"))
     wh = by_name.where(F.col("side") == "warehouse").select(
         F.col("name").alias("lookup_name"), F.col("qn").alias("warehouse_qn"))
+    name = F.substring_index("key", "/", -1) if basename else F.col("key")
     objs = metadata.select("qualified_name", "bucket", "key",
-                           F.upper(F.substring_index("key", ".", 1)).alias("lookup_name"))
+                           F.upper(F.substring_index(name, ".", 1)).alias("lookup_name"))
     j = objs.join(src, "lookup_name", "left").join(wh, "lookup_name", "left")
     return j.select("qualified_name", "bucket", "key", "lookup_name", "source_qn", "warehouse_qn",
                     (F.col("source_qn").isNotNull() & F.col("warehouse_qn").isNotNull()).alias("matched"))

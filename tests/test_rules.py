@@ -127,3 +127,23 @@ def test_decode_is_exact(spark):
     r = classify.decode_classifications(assets, conns).collect()[0]
     assert not r["has_pii"] and r["pii_types"] == ["email", "phone"] and r["sensitivity_level"] == "Low"
     assert r["confidentiality"] is None and r["tags"] == []
+
+
+def test_whole_token_option(spark):
+    cols = spark.createDataFrame([("a", "PAID", 1), ("a", "hotel_code", 2), ("a", "customerName", 3),
+                                  ("a", "EMAIL-address", 4), ("a", "user_id", 5)],
+                                 "asset_qn string, column_name string, ordinal int")
+    hits = {(r["column_name"], r["pii_type"]) for r in classify.classify_columns(cols, whole_tokens=True).collect()}
+    assert hits == {("customerName", "name"), ("EMAIL-address", "email"), ("EMAIL-address", "address"),
+                    ("user_id", "id")}
+
+
+def test_basename_option(spark):
+    from lakeward.operators import matching
+    meta = spark.createDataFrame([("q1", "b", "exports/ORDERS.v2.csv")], "qualified_name string, bucket string, key string")
+    tables = spark.createDataFrame([("src/ORDERS", "ORDERS", "c", "source")],
+                                   "qualified_name string, name string, connection_qn string, side string")
+    keep = matching.match_tables(meta, tables).collect()[0]
+    base = matching.match_tables(meta, tables, basename=True).collect()[0]
+    assert keep["lookup_name"] == "EXPORTS/ORDERS" and keep["source_qn"] is None
+    assert base["lookup_name"] == "ORDERS" and base["source_qn"] == "src/ORDERS"
