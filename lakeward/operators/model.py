@@ -113,7 +113,8 @@ def generate_column_descriptions(latest: DataFrame) -> DataFrame:
     text = ws_trim(F.replace(F.replace(F.coalesce("response_text", F.lit("")), F.lit("```json"), F.lit("")),
                              F.lit("```"), F.lit("")))
     parsed = a.select("asset_qn", "status", "error",
-                      F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"}).alias("m"))
+                      F.from_json(text, "map<string,string>",
+                                  {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}).alias("m"))
     errors = parsed.where(F.col("status") == "error").select(
         "asset_qn", F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("description"),
         F.lit("call_error").alias("status"), "error")
