@@ -54,11 +54,29 @@ def is_number_sql(v: str) -> str:
 
 
 def float_text_sql(v: str) -> str:
-    """Text of a numeric field read as a float, written the way the CSV reader prints it."""
-    plain = (f"regexp_replace(regexp_replace(cast(try_cast({v} AS DECIMAL(38, 18)) AS STRING), "
-             f"'0+$', ''), '[.]$', '.0')")
-    return (f"CASE WHEN {v} rlike '{_PLAIN_NUM_RE}' AND try_cast({v} AS DECIMAL(38, 18)) IS NOT NULL "
-            f"THEN {plain} ELSE cast(cast({v} AS DOUBLE) AS STRING) END")
+    """Text of a numeric field read as a float, written the way the CSV reader prints floats.
+
+    That is the shortest round-trip digits, plain between 1e-4 and 1e16
+    ('72.0', '1.5', '100000000.0'), otherwise in exponent form
+    ('1.2345678901234567e+19', '1e-05'), and 'inf' / '-inf'.
+    """
+    d = f"try_cast({v} AS DOUBLE)"
+    java = f"cast({d} AS STRING)"
+    mantissa = f"regexp_replace(substring_index({java}, 'E', 1), '[.]0$', '')"
+    exponent = f"cast(substring_index({java}, 'E', -1) AS INT)"
+    sci = (f"concat({mantissa}, 'e', CASE WHEN {exponent} < 0 THEN '-' ELSE '+' END, "
+           f"lpad(cast(abs({exponent}) AS STRING), 2, '0'))")
+
+    def plain(x):
+        return (f"regexp_replace(regexp_replace(cast({x} AS STRING), '0+$', ''), '[.]$', '.0')")
+    exact = f"try_cast({v} AS DECIMAL(38, 18))"
+    return (f"CASE WHEN lower({v}) IN ('inf', '+inf', 'infinity', '+infinity') THEN 'inf' "
+            f"WHEN lower({v}) IN ('-inf', '-infinity') THEN '-inf' "
+            f"WHEN {d} = 0 THEN CASE WHEN {v} LIKE '-%' THEN '-0.0' ELSE '0.0' END "
+            f"WHEN abs({d}) >= 1e16 OR abs({d}) < 1e-4 THEN {sci} "
+            f"WHEN {v} rlike '{_PLAIN_NUM_RE}' AND {exact} IS NOT NULL "
+            f"AND length(regexp_replace({v}, '[^0-9]', '')) <= 15 THEN {plain(exact)} "
+            f"ELSE {plain(f'cast({d} AS DECIMAL(38, 18))')} END")
 
 
 def parse_heads(df: DataFrame, max_rows: int | None) -> DataFrame:

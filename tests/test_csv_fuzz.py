@@ -12,7 +12,8 @@ from lakeward.sources.tables import SCHEMAS
 from tests import reference_parsing as ref
 
 POOL = ["", "NA", "null", "1", "-2", "007", "3.5", "-.5", "1e3", "True", "false", "TRUE", "a,b", 'say "hi"',
-        " spaced ", "ünïcödé", "x", "12345678901234567890", "1.0.0", "inf", "nan", "#N/A", ";", '"', ",,"]
+        " spaced ", "ünïcödé", "x", "12345678901234567890", "1.0.0", "inf", "nan", "#N/A", ";", '"', ",,",
+        "1e8", "1.5e-7", "0.00001", "-0", "0.1", "123456789.123", "4342756512627446", "2.50", "-Infinity"]
 
 
 def _random_head(rnd: random.Random) -> str:
@@ -53,3 +54,18 @@ def test_random_heads_round_trip(spark):
             vals = [r[j] for r in rows]
             exp.append((j + 1, n, ref.dtype(vals), len(rows), sum(v is None for v in vals)))
         assert sorted(got[key]) == exp, (key, head)
+
+
+def test_float_samples_print_like_python(spark):
+    values = ["1e8", "1.5e-7", "0.00001", "-0", "0.1", "123456789.123", "4342756512627446", "2.50",
+              "12345678901234567890", "1e16", "-3.25E2", "007", ".5", "5.", "inf", "-Infinity"]
+    ts = dt.datetime(2025, 1, 1)
+    head = "x\n" + "\n".join(values) + "\n\n"
+    lo = spark.createDataFrame([("b", "f.csv", 1, ts, '"e"', None, None, ts)], SCHEMAS["lake_objects"])
+    oh = spark.createDataFrame([("b", "f.csv", ts, head, None)], SCHEMAS["object_heads"])
+    from lakeward.functions import csvhead
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(F.expr(csvhead.float_text_sql("v"))).collect()]
+    assert got == [repr(float(v)) for v in values]
+    assert listing.sniff_csv_schemas(listing.discover_objects(lo), oh).collect()[0]["type"] == "float64"
