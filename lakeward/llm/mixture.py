@@ -65,9 +65,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: f
     # Random odds by inclusion odds, brought to the range from 0 to 1.
     draw = (F.shiftrightunsigned(F.xxhash64("row", F.lit(seed)), 11) + 0.5) / 2.0**53
     odds = draw / (1 - draw) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = (sized.withColumn("key", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
+    # Saved after each join with the sources, so that sums by source start from even parts of the rows.
+    ranked = saved(sized.withColumn("key", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
               .join(goals, "key").withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
-              .withColumn("step", F.least(F.floor(F.col("rank") * STEPS), F.lit(STEPS - 1))))
+              .withColumn("step", F.least(F.floor(F.col("rank") * STEPS), F.lit(STEPS - 1))), "ranked")
 
     # The step in which each source's running total passes what it needs.
     running = W.partitionBy("key").orderBy("step")
@@ -81,7 +82,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: f
             .withColumn("upto", F.col("before") + F.sum("words").over(inside))
             .where(F.col("upto") > F.col("need")).groupBy("key").agg(
                 F.min("rank").alias("cut"), F.min(F.col("upto") - F.col("words")).alias("got")))
-    cut = ranked.join(cuts, "key", "left").withColumn("drawn", (F.col("chance") > 0) & (F.col("rank") < F.coalesce("cut", F.lit(2.0))))
+    cut = saved(ranked.join(cuts, "key", "left").withColumn(
+        "drawn", (F.col("chance") > 0) & (F.col("rank") < F.coalesce("cut", F.lit(2.0)))), "cut")
     # One more document closes the gap that the cut leaves, if it brings the source nearer to its target.
     gap = F.col("need") - F.col("got")
     closing = (cut.where(~F.col("drawn") & F.col("cut").isNotNull() & (F.abs(gap - F.col("size")) < gap))
