@@ -1,7 +1,7 @@
 """Removing long passages that stood in the corpus before.
 
 Every string of 100 bytes that starts at an earlier place is a repeat. Equal
-strings are brought together by their anchor, the 32-byte part with the lowest
+strings are brought together by their anchor, the 48-byte part with the lowest
 hash, which is the same part in each of them. Neighbouring strings share
 anchors, so texts fall into short segments, and only segments whose anchor
 occurs twice need a closer look. Equal segments are compared by hash. Different
@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 from lakeward.llm.storage import read, row_key, saved
 from lakeward.llm.words import chunks, mix, text_bytes
 
-LENGTH, ANCHOR = 100, 32
+LENGTH, ANCHOR = 100, 48
 # Bits of the filter of repeated anchors that every task gets: 16 MB at any size of corpus. With
 # more anchors than bits it lets more segments through, which costs time but changes no result.
 FILTER_BITS = 1 << 27
 BITMAP_BITS = 1 << 15
 # Segments that one suffix array holds. An anchor with more different ones is settled string by string.
 TOGETHER = 4000
+# Bytes that UTF-8 never uses; four of them stand for an anchor in a suffix array.
+UNUSED = (0xC0, 0xC1, *range(0xF5, 0xFF))
+CODE = 4
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -42,7 +45,7 @@ class Segments:
     def __init__(self, column: pa.Array):
         self.data, self.offsets = text_bytes(column)
         n = len(self.data)
-        self.start = self.end = self.row = np.zeros(0, np.int64)
+        self.start = self.end = self.row = self.at = np.zeros(0, np.int64)
         self.anchor = np.zeros(0, np.uint64)
         if n < LENGTH:
             return
@@ -68,7 +71,7 @@ class Segments:
         self.start = np.flatnonzero(new & inside)
         last = np.append(new[1:] | ~inside[1:], True)
         self.end = np.flatnonzero(last & inside) + LENGTH
-        self.row, self.anchor = row[self.start], parts[place[self.start]]
+        self.row, self.anchor, self.at = row[self.start], parts[place[self.start]], place[self.start] - self.start
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         with np.errstate(over="ignore"):
@@ -101,12 +104,12 @@ def _suspects(bits):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(s.anchor[hit].view(np.int64)), pa.array(content.view(np.int64)),
                      piece.column(piece.schema.get_field_index("doc_id")).take(rows), piece.column(piece.schema.get_field_index("row")).take(rows),
-                     pa.array(start - s.offsets[row]), pa.array(lengths), strings],
-                    ["anchor", "content", "doc_id", "row", "start", "length", "bytes"])
+                     pa.array(start - s.offsets[row]), pa.array(lengths), pa.array(s.at[hit]), strings],
+                    ["anchor", "content", "doc_id", "row", "start", "length", "at", "bytes"])
     return run
 
 
-def collection_suffixes(strings: list[bytes], most: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def collection_suffixes(strings: list[bytes], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All suffixes of a collection in order: string, length, and bytes in common with the one before, up to ``most``.
 
     The strings hold no byte 255. The transform has, for each suffix, the symbol
@@ -124,6 +127,9 @@ def collection_suffixes(strings: list[bytes], most: int = LENGTH) -> tuple[np.nd
     for j in range(table.shape[1]):
         going = lengths[active] > j
         active, place = active[going], place[going]
+        # In order of place, so that the pass below goes forward only.
+        forward = np.argsort(place)
+        active, place = active[forward], place[forward]
         symbols[place] = table[active, j]
         order = np.argsort(symbols, kind="stable")
         rank = np.empty(len(order), np.int64)
@@ -155,11 +161,19 @@ def collection_suffixes(strings: list[bytes], most: int = LENGTH) -> tuple[np.nd
 
 
 def repeated_spans(segments: pa.Table) -> pa.RecordBatch:
-    """Spans of segments (doc_id, row, start, bytes) that stand earlier in another one."""
-    strings = segments.column("bytes").to_pylist()
-    owner, size, common = collection_suffixes(strings)
-    group = np.cumsum(common < LENGTH)
-    whole = np.flatnonzero(size >= LENGTH)
+    """Spans of segments (anchor, doc_id, row, start, at, bytes) that stand earlier in another one.
+
+    Each anchor, which starts ``at`` bytes into its segment, is replaced by a
+    short code, so that the suffix array has no more symbols than it needs.
+    """
+    known = np.unique(segments.column("anchor").to_numpy(), return_inverse=True)[1]
+    codes = np.array(UNUSED, np.uint8)[known[:, None] // len(UNUSED) ** np.arange(CODE) % len(UNUSED)]
+    strings = [b[:at] + code.tobytes() + b[at + ANCHOR:] for b, at, code in zip(
+        segments.column("bytes").to_pylist(), segments.column("at").to_pylist(), codes)]
+    least = LENGTH - ANCHOR + CODE
+    owner, size, common = collection_suffixes(strings, least)
+    group = np.cumsum(common < least)
+    whole = np.flatnonzero(size >= least)
     owner, size, group = owner[whole], size[whole].astype(np.int64), group[whole]
     lengths = np.array([len(s) for s in strings])
     start = segments.column("start").to_numpy()[owner] + lengths[owner] - size
@@ -238,11 +252,11 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
         bits[start:start + BITMAP_BITS // 8] = np.frombuffer(bytes(r["bits"]), np.uint8)
     suspects = saved(texts.mapInArrow(
         _suspects(spark.sparkContext.broadcast(bits)),
-        "anchor long, content long, doc_id long, row long, start long, length long, bytes binary"), "suspects")
+        "anchor long, content long, doc_id long, row long, start long, length long, at long, bytes binary"), "suspects")
 
     place = [F.col("doc_id").isNotNull().alias("known"), "doc_id", "row", "start"]
     firsts = saved(suspects.groupBy("anchor", "content").agg(
-        F.min(F.struct(*place, "length", "bytes")).alias("first"), F.count(F.lit(1)).alias("n")), "first_segments")
+        F.min(F.struct(*place, "length", "at", "bytes")).alias("first"), F.count(F.lit(1)).alias("n")), "first_segments")
     known = firsts.where("n > 1").select("anchor", "content", F.col("first.row").alias("r"), F.col("first.start").alias("s"))
     elsewhere = (F.col("row") != F.col("r")) | (F.col("start") != F.col("s"))
     copies = (suspects.select("anchor", "content", "row", "start", "length").join(known, ["anchor", "content"]).where(elsewhere)
@@ -250,7 +264,7 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
 
     shared = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
     unlike = firsts.select("anchor", "first.*").join(shared, "anchor")
-    sorted_out = (unlike.where(F.col("different") <= TOGETHER).select("anchor", "doc_id", "row", "start", "bytes")
+    sorted_out = (unlike.where(F.col("different") <= TOGETHER).select("anchor", "doc_id", "row", "start", "at", "bytes")
                   .repartition("anchor").sortWithinPartitions("anchor")
                   .mapInArrow(_by_suffixes, "row long, start long, end long"))
     # So many different segments around one anchor stem from a passage in as many surroundings.
