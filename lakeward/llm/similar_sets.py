@@ -7,12 +7,16 @@ all of its pairs:
 * Texts with equal sets form one class, and only classes are joined.
 * Small sets are joined on subsets of a fixed size: two linked sets of given
   sizes have a common subset of the least size that links them, so each set
-  lists its own. Large sets are joined on inverted lists of their rarest
-  shingles, as many as a linked set could lack, and one more. The size where
-  one way ends is where both together cost least.
-* In each list, the members are compared with one of them, the centre. If two
-  linked members are not both linked to the centre, then they differ from it in
-  a shared shingle, so lists of those differences settle the rest in the same way.
+  lists its own. Large sets are joined on inverted lists. A list is kept for
+  each block of shingles rather than for each shingle: hashes deal a set into
+  more blocks than shingles can differ, so linked sets have a block in common,
+  while texts that only share a passage do not meet. The size where one way
+  ends is the last one at which it lists fewer keys than the other.
+* In each list, the members are compared with one of them, the centre. If all
+  members are to it, nothing is left to find. Others
+  are compared with one another where counts of their shingles by hash don't rule
+  a link out. Too many for one task are listed by how they differ from the centre
+  instead: two of them can only link if they share such a difference.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +35,12 @@ from lakeward.llm.graph import components
 from lakeward.llm.storage import read, row_key, saved
 from lakeward.llm.words import SPACED, chunks, mix, shingle_hashes, word_hashes
 
-# Counters for how many texts hold a shingle; shingles share them by hash, so
-# their number is fixed and only frequent shingles stand out.
-COUNTERS = 1 << 20
-PART = 1 << 15
-# Sets above this size are never joined on subsets.
+# Largest size considered for joining on subsets.
 SMALL = 40
+# Sizes whose sets are dealt into the same number of blocks differ by this factor at most.
+STEP = 1.3
+# Counters of a set's profile, and members of a list that one task compares by profile.
+PROFILE, TOGETHER = 128, 500
 
 
 class Threshold:
@@ -55,29 +60,36 @@ class Threshold:
         """Sizes of sets that can link to one of ``n``."""
         return range(-(-self.num * n // self.den), self.den * n // self.num + 1)
 
-    def lacking(self, n: int) -> int:
-        """Shingles of a set of ``n`` that a linked set can lack."""
-        return n - -(-self.num * n // self.den)
-
     def differing(self, n: int) -> int:
         """Shingles that only one of two linked sets has, one of them of size ``n``."""
         most = n + self.partners(n)[-1]
         return most - 2 * -(-self.num * most // (self.num + self.den))
 
 
-def subset_cost(t: Threshold, n: int, border: int) -> int:
-    """How many subsets a set of ``n`` lists for partners up to the size ``border``."""
-    return sum(comb(n, t.least_common(n, m)) for m in t.partners(n) if m <= border)
+def size_class(n: int) -> int:
+    return int(np.log(n + 0.5) / np.log(STEP))
+
+
+def blocks_of(t: Threshold, group: int) -> tuple[int, int]:
+    """Number of blocks for pairs whose smaller set is in a size class, and how many of them can differ."""
+    differing = t.differing(int(STEP ** (group + 1)) + 1)
+    # Some more than needed, since empty blocks tell nothing.
+    return differing + differing // 12 + 3, differing
+
 
+def classes_of(t: Threshold, n: int) -> range:
+    """Size classes of the smaller set in pairs with a set of ``n``."""
+    return range(size_class(t.partners(n)[0]), size_class(n) + 1)
 
-def choose_border(t: Threshold, sizes: np.ndarray, scan: float) -> int:
-    """The largest size to join on subsets; ``scan`` is the mean length of a shingle's inverted list."""
-    def cost(border: int) -> float:
-        light = sum(int(sizes[n]) * subset_cost(t, n, border) for n in range(1, border + 1))
-        heavy = sum(int(sizes[n]) * (t.lacking(n) + 1) * scan
-                    for n in range(t.partners(border + 1)[0], SMALL + 1))
-        return light + heavy
-    return min(range(SMALL + 1), key=cost)
+
+def choose_border(t: Threshold) -> int:
+    """The largest size up to which sets list no more subsets than blocks."""
+    def subsets(n: int, border: int) -> int:
+        return sum(comb(n, t.least_common(n, m)) for m in t.partners(n) if m <= border)
+    border = 0
+    while border < SMALL and subsets(border + 1, border + 1) <= sum(blocks_of(t, g)[0] for g in classes_of(t, border + 1)):
+        border += 1
+    return border
 
 
 def sets_of(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -87,57 +99,20 @@ def sets_of(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
         yield np.unique(shingle_hashes(hashes[bounds[i]:bounds[i + 1]], words))
 
 
-def _count(words: int):
-    """Counts of texts by shingle and by size of set, for the rows of one task."""
-    def run(batches):
-        counts = np.zeros(COUNTERS, np.uint32)
-        sizes = np.zeros(SMALL + 1, np.uint32)
-        for batch in batches:
-            for piece in chunks(batch):
-                sets = list(sets_of(piece, words))
-                counts += np.bincount((np.concatenate(sets) % COUNTERS).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-                sizes += np.bincount([len(s) for s in sets if len(s) <= SMALL], minlength=SMALL + 1).astype(np.uint32)
-        yield _parts({i: counts[i * PART:(i + 1) * PART] for i in range(COUNTERS // PART)} | {-1: sizes})
-    return run
-
-
-def _parts(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    small = {k: v.astype(np.uint16) if v.max() < 1 << 16 else v for k, v in parts.items()}
-    return pa.RecordBatch.from_arrays(
-        [pa.array(list(small), pa.int32()), pa.array([v.itemsize for v in small.values()], pa.int32()),
-         pa.array([v.tobytes() for v in small.values()], pa.binary())], ["part", "width", "counts"])
-
-
-def _add(batches):
-    """Sum of the counters by part."""
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            one = np.frombuffer(row["counts"], f"u{row['width']}").astype(np.uint64)
-            total[row["part"]] = total[row["part"]] + one if row["part"] in total else one
-    if total:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array([8] * len(total), pa.int32()),
-             pa.array([v.tobytes() for v in total.values()], pa.binary())], ["part", "width", "counts"])
-
-
-def count_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Counters of texts per shingle, and numbers of sets of each small size, over all texts.
-
-    The driver gets COUNTERS numbers, however many texts there are.
-    """
-    schema = "part int, width int, counts binary"
-    rows = (texts.mapInArrow(_count(words), schema).repartition("part").mapInArrow(_add, schema).collect())
-    got = {r["part"]: np.frombuffer(bytes(r["counts"]), np.uint64) for r in rows}
-    if not got:
-        return np.zeros(COUNTERS, np.uint32), np.zeros(SMALL + 1, np.uint64)
-    counts = np.concatenate([got[i] for i in range(COUNTERS // PART)])
-    return np.minimum(counts, 2**32 - 1).astype(np.uint32), got[-1]
-
-
-def rare_first(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Shingles from rare to frequent, in one order for all texts; ``shingles`` are sorted."""
-    return shingles[np.argsort(counts[shingles % len(counts)], kind="stable")]
+def _block_keys(shingles: np.ndarray, t: Threshold) -> np.ndarray:
+    """Hashes of a set's blocks, for each size class that its partners can be in."""
+    placed, keys = mix(shingles, 14), []
+    for group in classes_of(t, len(shingles)):
+        n, differing = blocks_of(t, group)
+        block = (placed >> np.uint64(32)) % np.uint64(n)
+        order = np.argsort(block, kind="stable")
+        used, first = np.unique(block[order], return_index=True)
+        with np.errstate(over="ignore"):
+            keys.append(mix(np.add.reduceat(mix(shingles, 15)[order], first) + used, 16 + group))
+        if n - len(used) >= n - differing:
+            # So many blocks are empty that none of the others has to agree.
+            keys.append(mix(np.zeros(1, np.uint64), 16 + group))
+    return np.concatenate(keys)
 
 
 def _subset_keys(shingles: np.ndarray, t: Threshold, border: int) -> list[int]:
@@ -150,26 +125,29 @@ def _subset_keys(shingles: np.ndarray, t: Threshold, border: int) -> list[int]:
     return keys
 
 
-def _signatures(words: int, t: Threshold, border: int, counts):
+def _signatures(words: int, t: Threshold, border: int):
     """Size and hash of each text's set, and the keys that it is joined on."""
     def run(batches):
         for batch in batches:
             for piece in chunks(batch):
-                sizes, first, second, keys = [], [], [], []
+                sizes, first, second, keys, profiles = [], [], [], [], []
                 for s in sets_of(piece, words):
                     n = len(s)
                     sizes.append(n)
+                    counts = np.bincount((mix(s, 17) % PROFILE).astype(np.int64), minlength=PROFILE)
+                    profiles.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                     with np.errstate(over="ignore"):
                         first.append(int(mix(s, 12).sum(dtype=np.uint64).astype(np.int64)))
                         second.append(int(mix(s, 13).sum(dtype=np.uint64).astype(np.int64)))
                     own = _subset_keys(s, t, border) if 0 < n <= border else []
                     if n and t.partners(n)[-1] > border:
-                        own = np.concatenate([np.array(own, np.int64), rare_first(s, counts.value)[:t.lacking(n) + 1].view(np.int64)])
+                        own = np.concatenate([np.array(own, np.int64), _block_keys(s, t).view(np.int64)])
                     keys.append(own)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(piece.schema.get_field_index("doc_id")), piece.column(piece.schema.get_field_index("row")),
                      pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                     pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "row", "n", "h1", "h2", "keys"])
+                     pa.array(keys, pa.list_(pa.int64())),
+                     pa.array(profiles, pa.binary())], ["doc_id", "row", "n", "h1", "h2", "keys", "profile"])
     return run
 
 
@@ -183,7 +161,7 @@ def _full_sets(words: int):
     return run
 
 
-def _compare(t: Threshold, counts):
+def _compare(t: Threshold):
     """Compare each member of a list with the centre; list the differences where others may link."""
     def run(batches):
         for batch in batches:
@@ -196,7 +174,7 @@ def _compare(t: Threshold, counts):
                 linked.append(t.links(len(own), len(centre), int(shared.sum())))
                 if batch.column(2)[i].as_py():
                     salt = int(centre_ids[i]) % 2**64
-                    more = rare_first(own[~shared], counts.value)[:t.differing(len(own)) + 1]
+                    more = own[~shared][:t.differing(len(own)) + 1]
                     less = centre[~np.isin(centre, own, assume_unique=True)][:t.differing(len(own)) + 1 - len(more)]
                     keys.append(np.concatenate([mix(more, salt), mix(less, salt + 1)]).view(np.int64))
                 else:
@@ -220,6 +198,23 @@ def _stars(listed: DataFrame) -> DataFrame:
             .groupBy("centre", "row").agg(F.max("more").alias("more")))
 
 
+def _possible(t: Threshold):
+    """Pairs of a list's members that may link, where one isn't linked to the centre."""
+    def run(members: pd.DataFrame) -> pd.DataFrame:
+        members = members.sort_values("linked")
+        row, n = members["row"].to_numpy(), members["n"].to_numpy()
+        profiles = np.stack([np.frombuffer(p, np.uint8) for p in members["profile"]]).astype(np.int16)
+        pairs = []
+        for i in range(int((~members["linked"]).sum())):
+            # The counts differ by no more than the sets do.
+            differing = np.abs(profiles[i + 1:] - profiles[i]).sum(1)
+            total = n[i + 1:] + n[i]
+            ok = np.flatnonzero(differing <= total - 2 * -(-t.num * total // (t.num + t.den))) + i + 1
+            pairs.append(np.stack([np.minimum(row[i], row[ok]), np.maximum(row[i], row[ok])], 1))
+        return pd.DataFrame(np.concatenate(pairs) if pairs else np.zeros((0, 2), np.int64), columns=["centre", "row"])
+    return run
+
+
 def similar_texts(docs: DataFrame, words: int = 5, num: int = 80, den: int = 100) -> DataFrame:
     """Groups of texts linked by similarities of ``num / den`` or more over ``words``-word shingles.
 
@@ -230,16 +225,10 @@ def similar_texts(docs: DataFrame, words: int = 5, num: int = 80, den: int = 100
     shingle; a null text, or one without words, has an empty set and links to
     nothing. Rows that repeat a doc_id count as documents of their own.
     """
-    t, spark = Threshold(num, den), docs.sparkSession
+    t = Threshold(num, den)
     texts = docs.select("doc_id", "text").withColumn("row", row_key())
-    counted, sizes = count_shingles(texts.select("text"), words)
-    total = max(1.0, float(counted.sum(dtype=np.float64)))
-    scan = max(1.0, float((counted.astype(np.float64) ** 2).sum()) / total - total / COUNTERS)
-    border = choose_border(t, sizes, scan)
-    counts = spark.sparkContext.broadcast(counted)
-
-    signed = saved(texts.mapInArrow(_signatures(words, t, border, counts),
-                                    "doc_id long, row long, n long, h1 long, h2 long, keys array<long>"), "signatures")
+    signed = saved(texts.mapInArrow(_signatures(words, t, choose_border(t)),
+                                    "doc_id long, row long, n long, h1 long, h2 long, keys array<long>, profile binary"), "signatures")
     classes = saved(signed.where("n > 0").groupBy("n", "h1", "h2").agg(
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "classes")
 
@@ -248,15 +237,27 @@ def similar_texts(docs: DataFrame, words: int = 5, num: int = 80, den: int = 100
     wanted = stars.select(F.col("centre").alias("row")).union(stars.select("row")).distinct()
     sets = saved(texts.join(wanted, "row", "left_semi").dropDuplicates(["row"])
                  .mapInArrow(_full_sets(words), "row long, shingles binary"), "sets")
+    profiles = saved(signed.join(wanted, "row", "left_semi").select("row", "n", "profile").dropDuplicates(["row"]), "profiles")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return saved(
+            pairs.join(sets.select(F.col("row").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
+            .join(sets, "row").select("centre", "row", "more", "of_centre", "shingles")
+            .mapInArrow(_compare(t), "centre long, row long, linked boolean, keys array<long>"), "compared")
+
     links = None
     while not stars.isEmpty():
-        compared = saved(
-            stars.join(sets.select(F.col("row").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
-            .join(sets, "row").select("centre", "row", "more", "of_centre", "shingles")
-            .mapInArrow(_compare(t, counts), "centre long, row long, linked boolean, keys array<long>"), "compared")
-        found = compared.where("linked").select(F.col("centre").alias("a"), F.col("row").alias("b"))
+        compared = compare(stars)
+        around = (compared.groupBy("centre").agg(F.count(F.lit(1)).alias("members"), F.bool_and("linked").alias("done"))
+                  .where((F.col("members") > 1) & ~F.col("done")).select("centre", "members"))
+        rest = compared.join(around, "centre")
+        pairs = (rest.where(F.col("members") <= TOGETHER).select("centre", "row", "linked").join(profiles, "row")
+                 .groupBy("centre").applyInPandas(_possible(t), "centre long, row long").distinct())
+        among = compare(pairs.withColumn("more", F.lit(False)))
+        found = compared.unionByName(among).where("linked").select(F.col("centre").alias("a"), F.col("row").alias("b"))
         links = found if links is None else links.unionByName(found)
-        stars = saved(_stars(compared.select(F.explode("keys").alias("key"), "row", (~F.col("linked")).alias("open"))), "stars")
+        stars = saved(_stars(rest.where(F.col("members") > TOGETHER).select(
+            F.explode("keys").alias("key"), "row", (~F.col("linked")).alias("open"))), "stars")
 
     classes = classes.withColumn("key", F.col("row"))
     if links is not None:

@@ -10,6 +10,7 @@ one table lookup, and then all numbers at once.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -26,7 +27,10 @@ from lakeward.llm.words import chunks
 # Lengths of the four numbers that each control byte describes.
 LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], np.int64)
 # Parts of texts whose tokens a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+# The tokenizer splits a letter from a sign after it. A blank in between changes no token, and lets
+# words be remembered without their punctuation. Apostrophes are left alone: they can belong to a word.
+SIGNS = re.compile(rb"(?<=[a-z])([!-&(-/:-@\[-`{-~]+)")
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -61,36 +65,37 @@ def _tokenizer(path: str):
 
 
 def _encode(path: str, end: int):
-    """Token ids of each text, four bytes each.
+    """Token ids of each text, two bytes each if the tokenizer has no more, else four.
 
-    The tokenizer never joins characters across white space, so each part
-    between white space is encoded once and remembered.
+    The tokenizer ignores case and never joins characters across white space,
+    so each part between white space is encoded once and remembered.
     """
     def run(batches):
         tokenizer, known = _tokenizer(os.path.expandvars(path))
-        last = np.array([end], "<u4").tobytes()
+        width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        last = np.array([end], width).tobytes()
         for batch in batches:
             for piece in chunks(batch):
                 texts = piece.column(piece.schema.get_field_index("text")).fill_null("").cast(pa.binary()).to_pylist()
-                parts = [t.split() for t in texts]
+                parts = [SIGNS.sub(rb" \1", t.lower()).split() for t in texts]
                 new = list({w for p in parts for w in p} - known.keys())
                 if len(known) + len(new) > REMEMBERED:
                     known.clear()
                     new = list({w for p in parts for w in p})
-                known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(
+                known.update(zip(new, (np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch(
                     [w.decode() for w in new], add_special_tokens=False))))
                 ids = [b"".join(map(known.__getitem__, p)) + last for p in parts]
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(piece.schema.get_field_index("doc_id")), piece.column(piece.schema.get_field_index("row")),
-                     pa.array(ids, pa.binary())], ["doc_id", "row", "ids"])
+                     pa.array(np.full(len(ids), int(width[-1]), np.int32)), pa.array(ids, pa.binary())], ["doc_id", "row", "width", "ids"])
     return run
 
 
 def _tally(batches):
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            one = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+        for width, ids in zip(*batch.columns):
+            one = np.bincount(np.frombuffer(ids.as_buffer(), f"<u{width}"))
             if len(one) > len(total):
                 one, total = total, one
             total[:len(one)] += one
@@ -98,21 +103,29 @@ def _tally(batches):
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
 
-def _write(ranks):
+def _pack(ranks):
     def run(batches):
-        shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1)]
+            ids = [np.frombuffer(x.as_buffer(), f"<u{w}") for w, x in zip(*batch.columns[2:4])]
             packed = [pack(ranks.value[x]) for x in ids]
-            lengths = np.array([len(x) for x in ids], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), shard, np.int32)), batch.column(0), pa.array(start + np.cumsum(lengths) - lengths),
-                 pa.array(lengths), pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                ["shard", "doc_id", "start", "n_tokens", "control", "data"])
-            start += int(lengths.sum())
+                [batch.column(0), batch.column(1), pa.array([len(x) for x in ids], pa.int64()),
+                 pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
+                ["doc_id", "row", "n_tokens", "control", "data"])
     return run
 
 
+def _place(batches):
+    """Number the shard, and count the tokens before each document in it."""
+    shard, start = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        lengths = batch.column(1).to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(lengths), shard, np.int32)), batch.column(0), pa.array(start + np.cumsum(lengths) - lengths),
+             *batch.columns[1:]], ["shard", "doc_id", "start", "n_tokens", "control", "data"])
+        start += int(lengths.sum())
+
+
 FILE = "shard int, doc_id long, start long, n_tokens long, control binary, data binary"
 # The row that holds the vocabulary has this in place of a shard.
 VOCABULARY = -1
@@ -123,7 +136,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
 
     ``docs`` has doc_id and text. ``tokenizer`` is the path of a file of the
     tokenizers library, in which environment variables are resolved where it is
-    read; its pre-tokenizer must split at white space. Each text is followed by
+    read; it must ignore case, and split at white space and between letters and signs. Each text is followed by
     the id ``end``; a null text is empty. The files hold a row for each
     document, shard by shard: shard, doc_id, start (tokens before it in its
     shard), n_tokens, control and data. One more row holds the ids from frequent
@@ -132,16 +145,18 @@ def write_tokens(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """
     spark = docs.sparkSession
     ids = saved(docs.select("doc_id", "text").withColumn("row", row_key())
-                .mapInArrow(_encode(tokenizer, end), "doc_id long, row long, ids binary"), "token_ids")
+                .mapInArrow(_encode(tokenizer, end), "doc_id long, row long, width int, ids binary"), "token_ids")
     # One row for each id that occurs, at most as many as the tokenizer has.
-    known = np.array([r["id"] for r in ids.select("ids").mapInArrow(_tally, "id long, n long").groupBy("id").agg(
+    known = np.array([r["id"] for r in ids.select("width", "ids").mapInArrow(_tally, "id long, n long").groupBy("id").agg(
         F.sum("n").alias("n")).orderBy(F.desc("n"), "id").collect()], np.int64)
     ranks = np.zeros(int(known.max(initial=0)) + 1, np.uint32)
     ranks[known] = np.arange(len(known))
     control, data = pack(known)
     vocabulary = spark.createDataFrame([(VOCABULARY, None, 0, len(known), control, data)], FILE)
-    written = (ids.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "ids")
-               .mapInArrow(_write(spark.sparkContext.broadcast(ranks)), FILE))
+    written = (ids.mapInArrow(_pack(spark.sparkContext.broadcast(ranks)),
+                              "doc_id long, row long, n_tokens long, control binary, data binary")
+               .repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
+               .select("doc_id", "n_tokens", "control", "data").mapInArrow(_place, FILE))
     return saved(written.unionByName(vocabulary), "tokens")
 
 
