@@ -189,7 +189,7 @@ def classify_by_values(objects: DataFrame, object_heads: DataFrame,
         sql_pat = "^(?:" + pat.replace("\\", "\\\\") + ")$"
         checks.append(
             f"CASE WHEN size(filter(c.vals, v -> v IS NOT NULL)) > 0 AND "
-            f"size(filter(c.vals, v -> trim(v) rlike '{sql_pat}')) >= "
+            f"size(filter(c.vals, v -> regexp_replace(v, '(?U)^\\\\s+|\\\\s+$', '') rlike '{sql_pat}')) >= "
             f"{min_share} * size(filter(c.vals, v -> v IS NOT NULL)) THEN '{t}' END")
     col_hits = (f"transform({csvhead.column_values_sql()}, c -> named_struct('name', c.name, "
                 f"'types', filter(array({', '.join(checks)}), x -> x IS NOT NULL)))")

@@ -105,16 +105,19 @@ def generate_asset_descriptions(metadata: DataFrame, counts: DataFrame, latest:
 def generate_column_descriptions(latest: DataFrame) -> DataFrame:
     """Answers mapping column names to descriptions, one row per column; failures kept apart.
 
-    Repeated JSON members keep their last value (the session's map-key
-    policy is set to last-wins for this reason).
+    An answer must be one JSON object and nothing else. A repeated member keeps
+    its last value, and values other than strings are kept as JSON text.
     """
-    latest.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     a = latest.where(F.col("request_kind") == "column_descriptions")
     text = ws_trim(F.replace(F.replace(F.coalesce("response_text", F.lit("")), F.lit("```json"), F.lit("")),
                              F.lit("```"), F.lit("")))
-    parsed = a.select("asset_qn", "status", "error",
-                      F.from_json(text, "map<string,string>",
-                                  {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}).alias("m"))
+    # Inside brackets, text after the object makes the whole answer invalid.
+    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    entries = F.map_entries(F.when((F.size(members) == 1) & text.startswith("{"), members[0]))
+    last = F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))), lambda later: later["key"] == e["key"]))
+    parsed = a.select("asset_qn", "status", "error", last.alias("m"))
     errors = parsed.where(F.col("status") == "error").select(
         "asset_qn", F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("description"),
         F.lit("call_error").alias("status"), "error")
@@ -122,8 +125,8 @@ def generate_column_descriptions(latest: DataFrame) -> DataFrame:
         "asset_qn", F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("description"),
         F.lit("parse_error").alias("status"), F.lit(None).cast("string").alias("error"))
     ok = (parsed.where((F.col("status") == "ok") & F.col("m").isNotNull())
-          .select("asset_qn", F.explode("m").alias("column_name", "description"))
-          .select("asset_qn", "column_name", "description", F.lit("ok").alias("status"),
+          .select("asset_qn", F.explode("m").alias("e"))
+          .select("asset_qn", F.col("e.key").alias("column_name"), F.coalesce("e.value", F.lit("null")).alias("description"), F.lit("ok").alias("status"),
                   F.lit(None).cast("string").alias("error")))
     return ok.unionByName(errors).unionByName(bad)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.session import spread
 
 # Patterns for personal data anywhere in a text value (Java and RE2 compatible).
 TEXT_PATTERNS = {
@@ -31,12 +30,6 @@ TEXT_COLUMNS = {
 }
 
 # Aggregate at most this many expressions per pass over a wide table.
-CHUNK = 100
-
-
-def _chunks(items, n=CHUNK):
-    for i in range(0, len(items), n):
-        yield items[i:i + n]
 
 
 def scan_values_for_pii(tables: dict[str, DataFrame], columns: dict | None = None,
@@ -46,7 +39,7 @@ def scan_values_for_pii(tables: dict[str, DataFrame], columns: dict | None = Non
     patterns = patterns or TEXT_PATTERNS
     parts = []
     for t, cols in columns.items():
-        df = spread(tables[t].select(*cols))
+        df = tables[t].select(*cols)
         exprs, keys = [], []
         for c in cols:
             exprs.append(F.count(F.col(c)).alias(f"n__{c}"))
@@ -82,7 +75,7 @@ def approx_value_pii_share(tables: dict[str, DataFrame], columns: dict | None =
     patterns = patterns or TEXT_PATTERNS
     parts = []
     for t, cols in columns.items():
-        df = spread(tables[t].select(*cols)).withColumn("__draw", F.rand(seed) < fraction)
+        df = tables[t].select(*cols).withColumn("__draw", F.rand(seed) < fraction)
         exprs, keys = [], []
         for c in cols:
             exprs.append(F.count(F.col(c)).alias(f"n__{c}"))
@@ -192,8 +185,7 @@ def profile_columns(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFra
                 if f.name in bounds:
                     keep = keep & k.isNotNull() & (k <= F.lit(bounds[f.name]))
                 return F.when(keep, F.struct(F.lit(i + 1).alias("ordinal"), F.col(f.name).cast("string").alias("v")))
-            src = spread(df) if not bounds else df
-            long = src.select(F.col(first).alias("__k"), F.explode(F.filter(
+            long = df.select(F.col(first).alias("__k"), F.explode(F.filter(
                 F.array(*[cell(i, f) for i, f in scalar]), lambda x: x.isNotNull())).alias("c"))
             long = long.select("__k", "c.ordinal", "c.v")
             w = Window.partitionBy("ordinal").orderBy(F.col("__k").asc_nulls_last(), F.col("v"))
@@ -219,8 +211,13 @@ def _sketch_input(field):
     """A column in a type the sketch accepts, equal exactly when Spark deems the values equal."""
     t = field.dataType.typeName()
     c = F.col(field.name)
-    if t in ("integer", "long", "string", "binary"):
+    if t in ("integer", "long"):
         return c
+    if t == "binary":
+        c = F.hex(c)
+    if t in ("string", "binary"):
+        # The sketch skips empty values, which are values like any other.
+        return F.concat(F.lit("="), c)
     if t in ("double", "float"):
         # -0.0 and 0.0 are one value to Spark's comparisons.
         c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))

@@ -34,8 +34,8 @@ def _out(spark: SparkSession, job: str, out: str | None) -> str:
 
 
 def _strip_note(c):
-    """User description without a PII note appended by an earlier run."""
-    return F.when(F.instr(c, NOTE_MARK) > 0, F.substring_index(c, NOTE_MARK, 1)).otherwise(c)
+    """User description without the PII notes of earlier runs; text before and after a note stays."""
+    return F.regexp_replace(c, f"(?s){NOTE_MARK}.*?- Availability: [^\n]*\n?", "")
 
 
 def _snapshot_time(t: Tables):
@@ -375,7 +375,7 @@ def govern_lake(spark: SparkSession, base: str, out: str | None = None, bucket:
             phases.append((name, start, dt.datetime.now(dt.timezone.utc), True, None, result[1]))
             return result[0]
         except Exception as exc:
-            phases.append((name, start, dt.datetime.now(dt.timezone.utc), False, str(exc)[:500], 0))
+            phases.append((name, start, dt.datetime.now(dt.timezone.utc), False, str(exc), 0))
             runs.run_log_rows(spark, run_id, phases, bucket).write.mode("append").parquet(f"{out}/run_log")
             raise
 

@@ -181,7 +181,7 @@ SEARCH_WORDS = ["customer", "Payment", "patients_1", "straße"]
 
 def search_assets(spark: SparkSession, base: str, needles: list[str] | None = None) -> DataFrame:
     """ACTIVE assets whose name contains a search word, ignoring case."""
-    return catalog.search_assets(Tables(spark, base).catalog_assets, needles or SEARCH_WORDS)
+    return catalog.search_assets(Tables(spark, base).catalog_assets, SEARCH_WORDS if needles is None else needles)
 
 
 def glossary_items(spark: SparkSession, base: str) -> DataFrame:
@@ -477,11 +477,13 @@ def learn_pii_column_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_shared_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Which shared business tables hold personal data: profile → name rules → rating → tags, one row per table."""
-    t = Tables(spark, base)
-    prof = values.profile_columns(_shared(t))
-    cols = prof.select(F.col("table_name").alias("asset_qn"), "column_name", "ordinal")
-    assets = prof.select(F.col("table_name").alias("asset_qn")).distinct()
+    """Which shared business tables hold personal data: column names → name rules → rating → tags, one row per table.
+
+    The names come from the tables' schemas, so no rows are read.
+    """
+    names = [(table, name, i) for table, df in _shared(Tables(spark, base)).items() for i, name in enumerate(df.columns, 1)]
+    cols = spark.createDataFrame(names, "asset_qn string, column_name string, ordinal int")
+    assets = cols.select("asset_qn").distinct()
     cls = classify.classify_assets(assets, classify.classify_columns(cols))
     tags = classify.with_compliance_ids(cls)
     return tags.select(F.col("asset_qn").alias("table_name"), "has_pii", "pii_types", "sensitive_columns",

@@ -16,8 +16,8 @@ WITH latest AS (
 SELECT i.qualified_name, i.kind,
        CASE WHEN l.error IS NULL THEN regexp_replace(l.response_text, '^\s+|\s+$', '', 'g')
             ELSE '# ' || i.name || chr(10) || chr(10) || '## Overview' || chr(10) || 'This is a business glossary '
-                 || i.kind || ' that requires documentation.' || chr(10) || chr(10) || '**Current Description:** '
-                 || i.description || chr(10) || chr(10) || '## Status' || chr(10)
+                 || i.kind || ' that requires documentation.' || chr(10) || chr(10)
+                 || CASE WHEN i.description <> '' THEN '**Current Description:** ' || i.description ELSE '' END || chr(10) || chr(10) || '## Status' || chr(10)
                  || 'README generation failed. Please manually update this content.' || chr(10) || chr(10)
                  || '**Error:** ' || l.error || chr(10) END AS readme,
        CASE WHEN l.error IS NULL THEN 'generated' ELSE 'placeholder' END AS status

@@ -68,17 +68,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df):
-    """Round-robin a frame over the shuffle partitions when its source yields fewer splits.
-
-    For CPU-bound row-local work (regex scans, unpivots, text parsing) over
-    a source with few large splits; when the source already has at least as
-    many splits, the frame is returned unchanged and no shuffle is added.
-    """
-    n = shuffle_partitions(df.sparkSession)
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
-
-
 def materialize(df):
     """Save a frame to the shared checkpoint folder and continue from the saved copy.
 

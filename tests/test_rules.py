@@ -104,15 +104,23 @@ def test_model_answers_never_read_clean_on_failure(spark):
 
 
 def test_column_description_answers(spark):
-    rows = [("t1", "column_descriptions", 1, "ok", '```json\n{"A": "first", "B": 2, "A": "last"}\n```', None, 1),
+    rows = [("t1", "column_descriptions", 1, "ok", '```json\n{"A": "first", "B": 2, "A": "last", "C": null}\n```', None, 1),
             ("t2", "column_descriptions", 2, "ok", "[1, 2]", None, 1),
-            ("t3", "column_descriptions", 3, "error", None, "SAFETY: blocked", 2)]
+            ("t3", "column_descriptions", 3, "error", None, "SAFETY: blocked", 2),
+            ("t4", "column_descriptions", 4, "ok", '{"A": "b"} and more', None, 1)]
     latest = spark.createDataFrame(rows, "asset_qn string, request_kind string, response_id long, status string, "
                                          "response_text string, error string, attempts long")
-    got = {(r["asset_qn"], r["column_name"]): r for r in model.generate_column_descriptions(latest).collect()}
-    assert got[("t1", "A")]["description"] == "last" and got[("t1", "B")]["description"] == "2"
-    assert got[("t2", None)]["status"] == "parse_error"
-    assert got[("t3", None)]["status"] == "call_error" and got[("t3", None)]["description"] is None
+    got = sorted((tuple(r) for r in model.generate_column_descriptions(latest).collect()), key=str)
+    assert got == sorted([("t1", "A", "last", "ok", None), ("t1", "B", "2", "ok", None), ("t1", "C", "null", "ok", None),
+                          ("t2", None, None, "parse_error", None), ("t3", None, None, "call_error", "SAFETY: blocked"),
+                          ("t4", None, None, "parse_error", None)], key=str)
+
+
+def test_notes_of_earlier_runs_leave_other_text(spark):
+    from lakeward.plans.jobs import NOTE_MARK, _strip_note
+    note = NOTE_MARK + "- Has PII: Yes\n- Availability: Low\n"
+    df = spark.createDataFrame([("before" + note + "after",), ("no note",), (None,)], "d string")
+    assert [r[0] for r in df.select(_strip_note(df["d"])).collect()] == ["beforeafter", "no note", None]
 
 
 def test_decode_is_exact(spark):
