@@ -72,9 +72,18 @@ def catalog_objects(metadata: DataFrame, catalog_assets: DataFrame,
 
 
 def new_asset_rows(created: DataFrame, template: DataFrame, now, created_by: str = "lakeward") -> DataFrame:
-    """Catalog rows (in ``template``'s layout) for assets to create; guid is sha2 of the qualified name."""
+    """Catalog rows (in the layout of the catalog ``template``) for assets to create.
+
+    The guid is a hash of the qualified name. Where an older row of that name,
+    such as a deleted one, already has it, a counter is hashed along.
+    """
+    held = template.groupBy("qualified_name").agg(F.collect_set("guid").alias("held"))
+    created = created.join(held, "qualified_name", "left").withColumn(
+        "held", F.coalesce("held", F.array().cast("array<string>")))
+    own = F.transform(F.sequence(F.lit(0), F.size("held")), lambda i: F.sha2(F.concat(
+        "qualified_name", F.when(i > 0, F.concat(F.lit("#"), i.cast("string"))).otherwise("")), 256))
     cols = {
-        "guid": F.sha2("qualified_name", 256), "status": F.lit("ACTIVE"),
+        "guid": F.array_except(own, F.col("held"))[0], "status": F.lit("ACTIVE"),
         "created_by": F.lit(created_by), "updated_by": F.lit(created_by),
         "create_time": F.lit(now).cast("timestamp"), "update_time": F.lit(now).cast("timestamp"),
     }

@@ -80,6 +80,20 @@ def classify_assets(assets: DataFrame, hits: DataFrame) -> DataFrame:
     return j.select("asset_qn", r[0], "pii_types", "sensitive_columns", *r[1:])
 
 
+def with_propagated(classified: DataFrame, propagated: DataFrame) -> DataFrame:
+    """``classify_assets`` rows with the ratings that lineage carried to cataloged assets.
+
+    A propagated rating already includes the asset's own; assets without one
+    of their own are added, with no sensitive columns.
+    """
+    merged = ["pii_types", "sensitivity_level", "confidentiality", "integrity", "availability"]
+    p = propagated.where(F.col("status") == "propagated").select("asset_qn", F.struct(*merged).alias("p"))
+    cols = {c: F.coalesce(F.col("p")[c], F.col(c)) for c in merged} | {
+        "has_pii": F.col("p").isNotNull() | F.coalesce("has_pii", F.lit(False)),
+        "sensitive_columns": F.coalesce("sensitive_columns", empty_strings())}
+    return classified.join(p, "asset_qn", "full_outer").select(*[cols.get(c, F.col(c)).alias(c) for c in classified.columns])
+
+
 def compliance_tags(classified: DataFrame) -> DataFrame:
     """One row per classified asset and regulatory tag id that applies, with the tag's rank."""
     ranks = F.create_map(*[x for k, v in rules.TAG_RANKS.items() for x in (F.lit(k), F.lit(v))])

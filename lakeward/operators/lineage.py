@@ -96,17 +96,30 @@ def edges_as_catalog_rows(built: DataFrame, table_edges: DataFrame, create_time,
         F.col("kind").alias("type_name"), "name", F.lit(connection).alias("connection_qn"),
         F.array("src_qn").alias("inputs"), F.array("dst_qn").alias("outputs"),
         F.when(F.col("kind") == "ColumnProcess", F.col("parent_guid")).alias("parent_guid"),
-        F.lit("ACTIVE").alias("status"), "description", F.lit(None).cast("string").alias("sql"),
+        F.lit("ACTIVE").alias("status"), "description", F.concat(F.lit("-- copied through "), "via_qn").alias("sql"),
         F.lit(created_by).alias("created_by"), F.lit(create_time).cast("timestamp").alias("create_time"))
 
 
 def refresh_lineage(lineage_edges: DataFrame, new_rows: DataFrame,
-                    connection: str = LAKE_CONNECTION) -> tuple[DataFrame, DataFrame]:
-    """(removed, refreshed): drop every ACTIVE edge of the connection and add the new rows once."""
-    is_removed = (F.col("status") == "ACTIVE") & (F.col("connection_qn") == connection)
+                    connection: str = LAKE_CONNECTION, bucket: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(removed, refreshed): drop the ACTIVE edges of the connection and add the new rows once.
+
+    With a ``bucket``, only edges that name one of its objects, or join the same
+    two ends as a new edge, are dropped. A DELETED edge that is built again is replaced.
+    """
+    new_rows = new_rows.dropDuplicates(["edge_guid"]).select(*lineage_edges.columns)
+    is_removed = F.coalesce((F.col("status") == "ACTIVE") & (F.col("connection_qn") == connection), F.lit(False))
+    if bucket is not None:
+        prefix = f"{connection}/{bucket}/"
+        ends = ["type_name", "inputs", "outputs"]
+        lineage_edges = lineage_edges.join(new_rows.select(*ends, F.lit(True).alias("rebuilt")).distinct(), ends, "left")
+        named = F.concat(*[F.coalesce(c, F.array().cast("array<string>")) for c in (F.col("inputs"), F.col("outputs"))])
+        is_removed = is_removed & (F.col("rebuilt").isNotNull() | F.exists(named, lambda x: F.coalesce(
+            x.startswith(prefix), F.lit(False))) | F.coalesce(F.col("sql").contains(prefix), F.lit(False)))
     removed = lineage_edges.where(is_removed)
-    kept = lineage_edges.where(~is_removed | F.col("status").isNull() | F.col("connection_qn").isNull())
-    refreshed = kept.unionByName(new_rows.dropDuplicates(["edge_guid"]).select(*lineage_edges.columns))
+    kept = (lineage_edges.where(~is_removed).select(*new_rows.columns)
+            .join(new_rows.select("edge_guid"), "edge_guid", "left_anti"))
+    refreshed = kept.unionByName(new_rows)
     return removed.select("edge_guid", "type_name", "name", "created_by"), refreshed
 
 
@@ -160,17 +173,13 @@ def propagate_pii(classified: DataFrame, catalog_assets: DataFrame, lineage_edge
         F.when(F.col("known"), "propagated").otherwise("failed").alias("status"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
-
 def reachable(seeds: DataFrame, pairs: DataFrame, max_depth: int | None = None) -> DataFrame:
     """(asset_qn, hops): nodes reached from any seed in 1..max_depth steps, seeds excluded.
 
     Breadth-first: each round expands only the new frontier, so every node
     is joined once; a cycle stops growing once its nodes are visited.
     """
-    frontier = _checkpointed(seeds.select(F.col("asset_qn").alias("node")).distinct())
+    frontier = materialize(seeds.select(F.col("asset_qn").alias("node")).distinct())
     visited = frontier
     reached = None
     depth = 0
@@ -179,7 +188,7 @@ def reachable(seeds: DataFrame, pairs: DataFrame, max_depth: int | None = None)
         nxt = (frontier.join(pairs.select(F.col("src").alias("node"), "dst"), "node")
                .select(F.col("dst").alias("node")).distinct()
                .join(visited, "node", "left_anti"))
-        nxt = _checkpointed(nxt)
+        nxt = materialize(nxt)
         if nxt.isEmpty():
             break
         level = nxt.select(F.col("node").alias("asset_qn"), F.lit(depth).alias("hops"))
@@ -210,7 +219,7 @@ def transitive_pii_propagation(classified: DataFrame, lineage_edges: DataFrame)
     seeds = classified.where("has_pii").select(
         F.col("asset_qn").alias("seed"), "pii_types", _rank(F.col("sensitivity_level")).alias("r"))
     pairs = process_pairs(lineage_edges).select(F.col("src").alias("node"), "dst")
-    frontier = _checkpointed(seeds.select("seed", F.col("seed").alias("node")))
+    frontier = materialize(seeds.select("seed", F.col("seed").alias("node")))
     visited = frontier
     levels = []
     depth = 0
@@ -218,7 +227,7 @@ def transitive_pii_propagation(classified: DataFrame, lineage_edges: DataFrame)
         depth += 1
         nxt = (frontier.join(pairs, "node").select("seed", F.col("dst").alias("node")).distinct()
                .join(visited, ["seed", "node"], "left_anti"))
-        nxt = _checkpointed(nxt)
+        nxt = materialize(nxt)
         if nxt.isEmpty():
             break
         levels.append(nxt.withColumn("hops", F.lit(depth)))
@@ -241,6 +250,30 @@ def transitive_pii_propagation(classified: DataFrame, lineage_edges: DataFrame)
     return g
 
 
+def lineage_hub_report(classified: DataFrame, lineage_edges: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Assets whose fan-in or fan-out exceeds the mean by ``deviations`` standard deviations.
+
+    ``pii_links`` counts the links of a hub, in either direction, that start at
+    an asset with personal data; ``pii_share`` is their share of all such links.
+    """
+    pii = classified.where("has_pii").select(F.col("asset_qn").alias("src")).distinct().withColumn("pii", F.lit(1))
+    links = (process_pairs(lineage_edges).where(F.col("src") != F.col("dst")).join(pii, "src", "left")
+             .select("src", "dst", F.coalesce("pii", F.lit(0)).alias("pii")))
+    ends = F.array(F.struct(F.col("src").alias("asset_qn"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+                   F.struct(F.col("dst").alias("asset_qn"), F.lit(1).alias("i"), F.lit(0).alias("o")))
+    fans = materialize(links.select("pii", F.inline(ends)).groupBy("asset_qn").agg(
+        F.sum("i").alias("fan_in"), F.sum("o").alias("fan_out"), F.sum("pii").alias("pii_links"),
+        F.sum(F.col("pii") * F.col("o")).alias("pii_out")))
+    # One row of scalars; each link leaves one asset, so the outgoing ones add up to all.
+    s = fans.agg(*[(F.mean(c) + deviations * F.stddev_pop(c)).alias(c) for c in ("fan_in", "fan_out")],
+                 F.sum("pii_out").alias("pii_out")).first()
+    above_in, above_out = F.col("fan_in") > F.lit(s["fan_in"]), F.col("fan_out") > F.lit(s["fan_out"])
+    return fans.where(above_in | above_out).select(
+        "asset_qn", "fan_in", "fan_out",
+        F.when(above_in & above_out, "both").when(above_in, "in").otherwise("out").alias("side"), "pii_links",
+        F.try_divide(F.col("pii_links").cast("double"), F.lit(s["pii_out"]).cast("double")).alias("pii_share"))
+
+
 def pii_column_flows(lineage_edges: DataFrame) -> DataFrame:
     """Column-lineage flows from a PII-named column, with the types the target name no longer shows."""
     e = lineage_edges.where((F.col("status") == "ACTIVE") & (F.col("type_name") == "ColumnProcess"))
@@ -291,17 +324,17 @@ def lineage_cycles(lineage_edges: DataFrame) -> DataFrame:
     root, and its component is the set of same-coloured nodes that reach it
     backwards. Components found are removed and the rest coloured again.
     """
-    pairs = _checkpointed(process_pairs(lineage_edges))
+    pairs = materialize(process_pairs(lineage_edges))
     self_loops = pairs.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
     edges = pairs.where(F.col("src") != F.col("dst"))
     # Trim nodes that cannot lie on a cycle of length two or more.
-    edges = _checkpointed(edges)
+    edges = materialize(edges)
     n_edges = edges.count()
     while True:
         has_in = edges.select(F.col("dst").alias("node")).distinct()
         has_out = edges.select(F.col("src").alias("node")).distinct()
         core = has_in.join(has_out, "node")
-        trimmed = _checkpointed(edges.join(core.withColumnRenamed("node", "src"), "src", "left_semi")
+        trimmed = materialize(edges.join(core.withColumnRenamed("node", "src"), "src", "left_semi")
                                 .join(core.withColumnRenamed("node", "dst"), "dst", "left_semi"))
         n_trimmed = trimmed.count()
         edges = trimmed
@@ -310,14 +343,14 @@ def lineage_cycles(lineage_edges: DataFrame) -> DataFrame:
         n_edges = n_trimmed
     spark = lineage_edges.sparkSession
     found = []
-    nodes = _checkpointed(edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct())
+    nodes = materialize(edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct())
     while not nodes.isEmpty():
         # Forward colouring to a fixed point.
         color = nodes.select("node", F.col("node").alias("color"))
         while True:
             incoming = (edges.join(color.withColumnRenamed("node", "src"), "src")
                         .groupBy(F.col("dst").alias("node")).agg(F.min("color").alias("c_in")))
-            new = _checkpointed(color.join(incoming, "node", "left").select(
+            new = materialize(color.join(incoming, "node", "left").select(
                 "node", F.least("color", F.coalesce("c_in", "color")).alias("color"),
                 F.coalesce(F.col("c_in") < F.col("color"), F.lit(False)).alias("changed")))
             color = new.select("node", "color")
@@ -327,22 +360,22 @@ def lineage_cycles(lineage_edges: DataFrame) -> DataFrame:
         same = (edges.join(color.withColumnRenamed("node", "src").withColumnRenamed("color", "cs"), "src")
                 .join(color.withColumnRenamed("node", "dst").withColumnRenamed("color", "cd"), "dst")
                 .where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("color")))
-        same = _checkpointed(same)
-        member = _checkpointed(color.where(F.col("node") == F.col("color")))
+        same = materialize(same)
+        member = materialize(color.where(F.col("node") == F.col("color")))
         frontier = member
         while True:
             nxt = (frontier.join(same.withColumnRenamed("dst", "node"), ["node", "color"])
                    .select(F.col("src").alias("node"), "color").distinct()
                    .join(member, ["node", "color"], "left_anti"))
-            nxt = _checkpointed(nxt)
+            nxt = materialize(nxt)
             if nxt.isEmpty():
                 break
             member = member.unionByName(nxt)
             frontier = nxt
-        member = _checkpointed(member)
+        member = materialize(member)
         found.append(member)
-        nodes = _checkpointed(nodes.join(member, "node", "left_anti"))
-        edges = _checkpointed(edges.join(member.withColumnRenamed("node", "src"), "src", "left_anti")
+        nodes = materialize(nodes.join(member, "node", "left_anti"))
+        edges = materialize(edges.join(member.withColumnRenamed("node", "src"), "src", "left_anti")
                               .join(member.withColumnRenamed("node", "dst").drop("color"), "dst", "left_anti")
                               .select("src", "dst"))
     comps = spark.createDataFrame([], "node string, color string")

@@ -46,7 +46,9 @@ def classify_from_responses(latest: DataFrame) -> DataFrame:
     span = F.regexp_extract(F.coalesce("response_text", F.lit("")), r"(?s)\{.*\}", 0)
     p = (pii.select("asset_qn", "status", "error", span.alias("span"))
          .where((F.col("status") == "error") | (F.col("span") != ""))
-         .withColumn("v", F.expr("try_parse_json(span)"))
+         # Inside brackets, text after the object makes the whole answer invalid.
+         .withColumn("whole", F.expr("try_variant_get(try_parse_json(concat('[', span, ']')), '$', 'array<variant>')"))
+         .withColumn("v", F.expr("CASE WHEN size(whole) = 1 THEN whole[0] END"))
          .withColumn("tables", F.expr("try_variant_get(v, '$.classifications', 'array<variant>')"))
          .withColumn("cols", F.expr("try_variant_get(get(tables, 0), '$.columns', 'array<variant>')"))
          .withColumn("counted", F.expr(

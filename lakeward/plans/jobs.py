@@ -38,9 +38,12 @@ def _strip_note(c):
     return F.regexp_replace(c, f"(?s){NOTE_MARK}.*?- Availability: [^\n]*\n?", "")
 
 
-def _snapshot_time(t: Tables):
-    """A run time derived from the inputs, so reruns over the same inputs write equal rows."""
-    return t.catalog_assets.agg(F.max("update_time")).collect()[0][0] or dt.datetime(2025, 1, 1)
+def _save_edges(t: Tables, rows: DataFrame, out: str, bucket: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the refreshed lineage, the removed edges and their number; returns (removed, refreshed)."""
+    removed, refreshed = lineage.refresh_lineage(t.lineage_edges, rows, bucket=bucket)
+    removed = _save(removed, f"{out}/removed_edges")
+    _save(removed.agg(F.count(F.lit(1)).alias("removed")), f"{out}/removed_edge_count")
+    return removed, _save(refreshed, f"{out}/lineage_edges")
 
 
 # ---------------------------------------------------------------- catalog
@@ -70,7 +73,7 @@ def catalog_lake_objects_frames(t: Tables, bucket: str | None = None):
                     .alias("description")))
     created = catalog.catalog_objects(meta, cat).join(
         desc.select("qualified_name", F.col("long_text").alias("description")), "qualified_name", "left")
-    new_rows = catalog.new_asset_rows(created, cat, _snapshot_time(t))
+    new_rows = catalog.new_asset_rows(created, cat, dt.datetime.now(dt.timezone.utc))
     snapshot = cat.unionByName(new_rows)
     columns = sniffed.where(F.col("ordinal") > 0).select(
         F.col("qualified_name").alias("asset_qn"), "ordinal", "name", F.col("type").alias("data_type"),
@@ -107,8 +110,7 @@ def lineage_frames(t: Tables, objs: DataFrame, sniffed: DataFrame):
     tedges = lineage.table_lineage(matches, tables)
     cedges = lineage.column_lineage(matches, tables, mapped)
     built = lineage.new_edges(tedges, cedges)
-    create_time = t.lineage_edges.agg(F.max("create_time")).collect()[0][0] or dt.datetime(2025, 1, 1)
-    rows = lineage.edges_as_catalog_rows(built, tedges, create_time)
+    rows = lineage.edges_as_catalog_rows(built, tedges, dt.datetime.now(dt.timezone.utc))
     return built, tedges, matches, rows
 
 
@@ -119,8 +121,7 @@ def build_lineage(spark: SparkSession, base: str, out: str | None = None) -> Dat
     objs = materialize(listing.discover_objects(t.lake_objects))
     sniffed = materialize(listing.sniff_csv_schemas(objs, t.object_heads))
     built, _, matches, rows = lineage_frames(t, objs, sniffed)
-    removed, refreshed = lineage.refresh_lineage(t.lineage_edges, rows)
-    _save(refreshed, f"{out}/lineage_edges")
+    _save_edges(t, rows, out)
     _save(matches.where(~F.col("matched")), f"{out}/unmatched_objects")
     return _save(built.select("kind", "name", "src_qn", "dst_qn", "via_qn", "parent_name"), f"{out}/result")
 
@@ -132,10 +133,7 @@ def refresh_lineage(spark: SparkSession, base: str, out: str | None = None) -> D
     objs = materialize(listing.discover_objects(t.lake_objects))
     sniffed = materialize(listing.sniff_csv_schemas(objs, t.object_heads))
     _, _, _, rows = lineage_frames(t, objs, sniffed)
-    removed, refreshed = lineage.refresh_lineage(t.lineage_edges, rows)
-    removed = _save(removed, f"{out}/removed")
-    _save(refreshed, f"{out}/lineage_edges")
-    return removed
+    return _save_edges(t, rows, out)[0]
 
 
 # ---------------------------------------------------------------- classification write-back
@@ -191,7 +189,9 @@ def propagate_pii(spark: SparkSession, base: str, out: str | None = None) -> Dat
     out = _out(spark, "propagate_pii", out)
     cls = Q._classified(t)
     res = _save(lineage.propagate_pii(cls, t.catalog_assets, t.lineage_edges), f"{out}/result")
-    _save(res.where(F.col("status") == "propagated"), f"{out}/propagated_classifications")
+    merged = classify.classify_lake_assets(classify.with_propagated(cls, res))
+    changed = merged.join(res.where(F.col("status") == "propagated"), "asset_qn", "left_semi")
+    _save(write_back_classifications(t.catalog_assets, changed), f"{out}/catalog_assets")
     seeds = cls.agg(F.count_if("has_pii").alias("seeds_processed"))
     outcome = res.agg(F.count_if(F.col("status") == "propagated").alias("propagated"),
                       F.count_if(F.col("status") == "failed").alias("failed"))
@@ -304,6 +304,29 @@ def latest_model_answers(spark: SparkSession, base: str, out: str | None = None)
     return _save(Q._latest(t), f"{out}/answers")
 
 
+def write_back_model_results(catalog_snapshot: DataFrame, results: DataFrame, model_cls: DataFrame,
+                             rule_cls: DataFrame) -> DataFrame:
+    """Catalog snapshot with the descriptions, notes and tags of the model path set on ACTIVE assets."""
+    ratings = F.struct("confidentiality", "integrity", "availability", "sensitive_columns")
+    rating = F.when(F.col("status") == "rules", F.col("by_rules")).otherwise(F.col("by_model"))
+    full = (results.join(model_cls.select("asset_qn", ratings.alias("by_model")), "asset_qn", "left")
+            .join(rule_cls.select("asset_qn", ratings.alias("by_rules")), "asset_qn", "left").withColumn("rating", rating))
+    note = classify.pii_note(F.col("has_pii"), F.col("pii_types"), F.col("sensitivity_level"),
+                             F.col("rating.sensitive_columns"), F.col("rating.confidentiality"),
+                             F.col("rating.integrity"), F.col("rating.availability"))
+    found = full.select(F.col("asset_qn").alias("qualified_name"), F.col("description").alias("new_desc"),
+                        note.alias("note"), F.col("tags").alias("new_tags"))
+    hit = F.col("note").isNotNull() & (F.col("status") == "ACTIVE")
+    new = {
+        "description": F.coalesce("new_desc", "description"),
+        "user_description": F.concat(F.coalesce(F.col("new_desc"), _strip_note(F.col("user_description")), F.lit("")),
+                                     F.col("note")),
+        "tags": F.array_sort(F.array_distinct(F.concat(rules.normalize_tag_array(F.col("tags")), F.col("new_tags")))),
+    }
+    return catalog_snapshot.join(found, "qualified_name", "left").select(
+        *[F.when(hit, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in catalog_snapshot.columns])
+
+
 def enrich_assets_with_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Model path for discovered objects from recorded answers, written back to the catalog."""
     t = Tables(spark, base)
@@ -311,32 +334,7 @@ def enrich_assets_with_model(spark: SparkSession, base: str, out: str | None = N
     res = model.enrich_assets_with_model(Q._metadata(t), t.model_responses, Q._descriptions(t), Q._model_cls(t),
                                          Q._classified(t))
     res = _save(res, f"{out}/result")
-    model_rows = Q._model_cls(t).select(F.col("asset_qn"), F.struct("confidentiality", "integrity", "availability",
-                                                                    "sensitive_columns").alias("x"))
-    rule_rows = Q._classified(t).select("asset_qn", F.struct("confidentiality", "integrity", "availability",
-                                                              "sensitive_columns").alias("y"))
-    full = (res.join(model_rows, "asset_qn", "left").join(rule_rows, "asset_qn", "left")
-            .withColumn("z", F.when(F.col("status") == "rules", F.col("y")).otherwise(F.col("x"))))
-    note = classify.pii_note(F.col("has_pii"), F.col("pii_types"), F.col("sensitivity_level"),
-                             F.col("z.sensitive_columns"), F.col("z.confidentiality"), F.col("z.integrity"),
-                             F.col("z.availability"))
-    upd = full.select(F.col("asset_qn").alias("qualified_name"), F.col("description").alias("new_desc"),
-                      note.alias("note"), F.col("tags").alias("new_tags"))
-    a = t.catalog_assets.join(upd, "qualified_name", "left")
-    hit = F.col("note").isNotNull() & (F.col("status") == "ACTIVE")
-    cols = []
-    for c in t.catalog_assets.columns:
-        if c == "description":
-            cols.append(F.when(hit, F.coalesce("new_desc", c)).otherwise(F.col(c)).alias(c))
-        elif c == "user_description":
-            cols.append(F.when(hit, F.concat(F.coalesce(F.col("new_desc"), _strip_note(F.col(c)), F.lit("")),
-                                             F.col("note"))).otherwise(F.col(c)).alias(c))
-        elif c == "tags":
-            cols.append(F.when(hit, F.array_sort(F.array_distinct(F.concat(
-                rules.normalize_tag_array(F.col(c)), F.col("new_tags"))))).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    _save(a.select(*cols), f"{out}/catalog_assets")
+    _save(write_back_model_results(t.catalog_assets, res, Q._model_cls(t), Q._classified(t)), f"{out}/catalog_assets")
     return res
 
 
@@ -360,7 +358,8 @@ def govern_lake(spark: SparkSession, base: str, out: str | None = None, bucket:
     """The whole governance batch over one table folder; returns the run's counts.
 
     Catalog → lineage → rule classification and tags → one-hop propagation
-    → inventory. Every phase writes its outputs under ``out`` and appends a
+    → model answers, if ``enable_ai`` → inventory. With a ``bucket``, only its
+    objects are cataloged and only their lineage is replaced. Every phase writes its outputs under ``out`` and appends a
     run-log row.
     """
     t = Tables(spark, base)
@@ -390,8 +389,7 @@ def govern_lake(spark: SparkSession, base: str, out: str | None = None, bucket:
 
     def do_lineage():
         built, _, matches, edge_rows = lineage_frames(t, objs, sniffed)
-        _, refreshed = lineage.refresh_lineage(t.lineage_edges, edge_rows)
-        refreshed = _save(refreshed, f"{out}/lineage_edges")
+        _, refreshed = _save_edges(t, edge_rows, out, bucket)
         built = _save(built, f"{out}/lineage_result")
         return (built, refreshed, matches), built.count()
     built, refreshed, matches = phase("lineage", do_lineage)
@@ -408,12 +406,26 @@ def govern_lake(spark: SparkSession, base: str, out: str | None = None, bucket:
 
     def do_propagate():
         res = _save(lineage.propagate_pii(lake, snap, refreshed), f"{out}/propagation")
-        _save(res.where(F.col("status") == "propagated"), f"{out}/propagated_classifications")
         return (res,), res.count()
     (prop,) = phase("propagate", do_propagate)
 
+    described, enriched = 0, None
+    if enable_ai:
+        def do_enrich():
+            meta = listing.object_metadata(objs)
+            latest = model.latest_model_answers(t.model_responses)
+            desc = model.generate_asset_descriptions(meta, listing.column_counts(sniffed), latest)
+            by_model = model.classify_from_responses(latest)
+            res = _save(model.enrich_assets_with_model(meta, t.model_responses, desc, by_model, lake), f"{out}/enrichment")
+            n = res.where(F.col("description").isNotNull()).count()
+            return (n, (res, by_model)), n
+        described, enriched = phase("enrich", do_enrich)
+
     def do_inventory():
-        final = _save(write_back_classifications(snap, lake), f"{out}/catalog_assets")
+        final = write_back_classifications(snap, classify.classify_lake_assets(classify.with_propagated(lake, prop)))
+        if enriched:
+            final = write_back_model_results(final, *enriched, lake)
+        final = _save(final, f"{out}/catalog_assets")
         d = classify.decode_classifications(final, t.connections)
         sens = inventory.sensitive_assets(d)
         inventory.write_inventory(spark, f"{out}/inventory", inventory.inventory_summary(d),
@@ -422,19 +434,6 @@ def govern_lake(spark: SparkSession, base: str, out: str | None = None, bucket:
         return (None,), 0
     phase("inventory", do_inventory)
 
-    described = 0
-    if enable_ai:
-        def do_enrich():
-            meta = listing.object_metadata(objs)
-            latest = model.latest_model_answers(t.model_responses)
-            desc = model.generate_asset_descriptions(meta, listing.column_counts(sniffed), latest)
-            res = model.enrich_assets_with_model(meta, t.model_responses, desc,
-                                                 model.classify_from_responses(latest), lake)
-            res = _save(res, f"{out}/enrichment")
-            n = res.where(F.col("description").isNotNull()).count()
-            return (n,), n
-        (described,) = phase("enrich", do_enrich)
-
     runs.run_log_rows(spark, run_id, phases, bucket).write.mode("append").parquet(f"{out}/run_log")
     # Each aggregate is one row of scalars; they are gathered into the one-row result.
     values = {}
@@ -464,4 +463,6 @@ def triggered_lake_run(spark: SparkSession, base: str, bucket_name: str = "landi
         return spark.createDataFrame([("dry_run", bucket_name, None, None, None, None)], schema)
     counts = govern_lake(spark, base, out=out, bucket=bucket_name, enable_ai=enable_ai)
     return counts.select(F.lit("success").alias("status"), F.lit(bucket_name).alias("bucket"),
-                         "objects_discovered", "assets_created", "edges_written", "assets_with_pii")
+                         "objects_discovered", "assets_created", "edges_written",
+                         # Without objects there was nothing to rate for this bucket.
+                         F.when(F.col("objects_discovered") > 0, F.col("assets_with_pii")).otherwise(0).alias("assets_with_pii"))

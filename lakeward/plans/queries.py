@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.operators import (catalog, classify, curate, events, inventory, lineage, listing, matching,
+from lakeward.operators import (catalog, classify, curate, events, history, inventory, lineage, listing, matching,
                                 model, runs, values)
 from lakeward.sources.tables import SHARED_TABLES, Tables
 
@@ -438,6 +438,24 @@ def object_state_from_events(spark: SparkSession, base: str) -> DataFrame:
     return events.object_state_from_events(t.lake_objects, t.object_events)
 
 
+def object_columns_history(spark: SparkSession, base: str) -> DataFrame:
+    """Columns added, dropped or retyped between successive fetches of each cataloged object."""
+    t = Tables(spark, base)
+    return history.object_columns_history(t.head_history, t.catalog_assets)
+
+
+def stale_descriptions(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog descriptions that no longer match the columns of the object's file."""
+    t = Tables(spark, base)
+    return history.stale_descriptions(t.catalog_assets, t.object_heads, t.head_history)
+
+
+def lineage_hub_report(spark: SparkSession, base: str) -> DataFrame:
+    """Assets with far more lineage links than others, and the share of PII flows through them."""
+    t = Tables(spark, base)
+    return lineage.lineage_hub_report(_classified(t), t.lineage_edges)
+
+
 # ---------------------------------------------------------------- value scans
 
 

@@ -15,6 +15,7 @@ SCHEMAS = {
     "lake_objects": "bucket string, key string, size bigint, last_modified timestamp, etag string, "
                     "storage_class string, content_type string, listed_at timestamp",
     "object_heads": "bucket string, key string, fetched_at timestamp, head string, error string",
+    "head_history": "bucket string, key string, fetched_at timestamp, head string, error string",
     "catalog_assets": (
         "guid string, qualified_name string, type_name string, name string, connection_qn string, "
         "parent_qn string, status string, description string, user_description string, "
