@@ -82,3 +82,27 @@ def test_one_bucket_leaves_other_lineage_alone(spark):
         [("elsewhere", "ACTIVE"), ("new", "ACTIVE"), ("of c", "ACTIVE")]
     removed, refreshed = lineage.refresh_lineage(old, new)
     assert removed.count() == 5 and refreshed.count() == 1
+
+
+def test_returning_asset_gets_a_new_guid(spark):
+    from pyspark.sql import functions as F
+
+    from lakeward.operators import catalog
+    name = spark.createDataFrame([(QN,)], "qualified_name string")
+    held, guids = _assets(spark, [("other", QN, "S3Object", "DELETED", None)]), []
+    for _ in range(3):
+        row = catalog.new_asset_rows(name, held, DAY[0]).withColumn("status", F.lit("DELETED"))
+        guids.append(row.first()["guid"])
+        held = held.unionByName(spark.createDataFrame(row.collect(), held.schema))
+    assert len(set(guids)) == 3 and None not in guids
+
+
+def test_answers_with_trailing_text_or_repeated_members(spark):
+    from lakeward.operators import model
+    good = '{"classifications":[{"columns":[{"column_name":"a","column_name":"b","has_pii":true,"pi_classification_type":"name"}]}]}'
+    rows = [("repeated", good), ("trailing", good + " and {}"), ("two", good + "," + good), ("fenced", f"```json\n{good}\n```")]
+    latest = spark.createDataFrame([(a, "pii_classification", "ok", t, None) for a, t in rows],
+                                   "asset_qn string, request_kind string, status string, response_text string, error string")
+    got = {r["asset_qn"]: (r["status"], r["sensitive_columns"]) for r in model.classify_from_responses(latest).collect()}
+    assert got == {"repeated": ("parsed", ["b"]), "fenced": ("parsed", ["b"]),
+                   "trailing": ("parse_error", []), "two": ("parse_error", [])}

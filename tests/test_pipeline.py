@@ -26,6 +26,12 @@ def test_rerun_over_written_outputs(spark, data_dir):
     assert second["assets_created"] == 0
     assert {k: v for k, v in second.items() if k != "assets_created"} == \
         {k: v for k, v in first.items() if k != "assets_created"}
+    # Ratings that lineage carried along stand in the catalog itself.
+    rated = {r["qualified_name"]: r["pii_classification"] for r in
+             spark.read.parquet(f"{out1}/catalog_assets").where("status = 'ACTIVE'").collect()}
+    carried = spark.read.parquet(f"{out1}/propagation").where("status = 'propagated'").collect()
+    assert carried and all((rated[r["asset_qn"]]["has_pii"], rated[r["asset_qn"]]["pii_types"], rated[r["asset_qn"]]["sensitivity_level"])
+                           == ("Yes", ",".join(r["pii_types"]), r["sensitivity_level"]) for r in carried)
     log = spark.read.parquet(f"{out1}/run_log").collect()
     assert {r["operation"] for r in log} == {"catalog", "lineage", "classify", "propagate", "inventory"}
     for part in ("summary", "by_source", "by_pii_type", "sensitive_assets", "report_json"):
