@@ -185,16 +185,17 @@ def run_model(requests: DataFrame, fn, store_path: str | None = None) -> DataFra
     are written there, keyed by request id, and earlier answers are reused.
     """
     import pandas as pd
+    from pyspark.errors import AnalysisException
 
     distinct = requests.select("request_id", "prompt").dropDuplicates(["request_id"])
     spark = requests.sparkSession
-    known = None
     if store_path:
         try:
             known = spark.read.parquet(store_path)
             distinct = distinct.join(known.select("request_id"), "request_id", "left_anti")
-        except Exception:
-            known = None
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
 
     def call(batches):
         for b in batches:

@@ -144,17 +144,12 @@ def _sample_bounds(df: DataFrame, key: str, cols: list[str], n: int, first_mins:
     return bounds
 
 
-# Tables with more cells than this get key bounds before sampling.
-BOUND_CELLS = 1_000_000
-
-
 def profile_columns(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFrame:
     """Per column of each table: ordinal, type, row and null counts and the first non-null values.
 
     Samples are the first values in order of the table's first column (ties
     by the value's text). One aggregate pass gives the row count, the null
-    counts and each column's smallest key; on large tables a few more
-    one-row passes find, per column, a key bound its first rows cannot
+    counts and each column's smallest key; a few more one-row passes find, per column, a key bound its first rows cannot
     exceed (see ``_sample_bounds``). Only rows under the bound are unpivoted
     and ranked, with a ``row_number`` filter that Spark plans as a partial
     group limit before the shuffle.
@@ -175,10 +170,8 @@ def profile_columns(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFra
             [(i + 1, f.name, f.dataType.simpleString(), row["row_count"], row[f"z{i}"]) for i, f in enumerate(fields)],
             "ordinal int, column_name string, data_type string, row_count bigint, null_count bigint")
         if scalar:
-            bounds = {}
-            if row["row_count"] * len(scalar) > BOUND_CELLS:
-                bounds = _sample_bounds(df, first, [f.name for _, f in scalar], n_samples,
-                                        {f.name: row[f"m{i}"] for i, f in scalar})
+            bounds = _sample_bounds(df, first, [f.name for _, f in scalar], n_samples,
+                                    {f.name: row[f"m{i}"] for i, f in scalar})
 
             def cell(i, f):
                 keep = F.col(f.name).isNotNull()

@@ -299,7 +299,7 @@ def apply_insights(spark: SparkSession, base: str, out: str | None = None) -> Da
 
 def latest_model_answers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Settled answers, persisted per (asset, kind) so a retried task reuses them."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, keep=False)
     out = _out(spark, "latest_model_answers", out)
     return _save(Q._latest(t), f"{out}/answers")
 

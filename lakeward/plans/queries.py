@@ -50,28 +50,28 @@ def _classified(t: Tables) -> DataFrame:
 
 def discover_objects(spark: SparkSession, base: str) -> DataFrame:
     """CSV objects of the current bucket listing."""
-    return _objects(Tables(spark, base))
+    return _objects(Tables(spark, base, keep=False))
 
 
 def object_metadata(spark: SparkSession, base: str) -> DataFrame:
     """ARN, qualified name, table name, bare ETag and defaults of each discovered object."""
-    return _metadata(Tables(spark, base))
+    return _metadata(Tables(spark, base, keep=False))
 
 
 def sniff_csv_schemas(spark: SparkSession, base: str) -> DataFrame:
     """Columns, dtypes and samples of each discovered object from its file head."""
-    return _sniffed(Tables(spark, base))
+    return _sniffed(Tables(spark, base, keep=False))
 
 
 def infer_column_types(spark: SparkSession, base: str) -> DataFrame:
     """Column dtypes over every complete row of each file head."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, keep=False)
     return listing.infer_column_types(_objects(t), t.object_heads)
 
 
 def modified_since(spark: SparkSession, base: str, mark: str = "2024-12-01T00:00:00Z") -> DataFrame:
     """Discovered objects modified strictly after the last run's mark."""
-    return listing.modified_since(_objects(Tables(spark, base)), mark=mark)
+    return listing.modified_since(_objects(Tables(spark, base, keep=False)), mark=mark)
 
 
 def describe_schemas(spark: SparkSession, base: str) -> DataFrame:
@@ -102,12 +102,12 @@ def classify_columns(spark: SparkSession, base: str) -> DataFrame:
 
 def classify_assets(spark: SparkSession, base: str) -> DataFrame:
     """Rule classification of every table and lake file."""
-    return _classified(Tables(spark, base))
+    return _classified(Tables(spark, base, keep=False))
 
 
 def compliance_tags(spark: SparkSession, base: str) -> DataFrame:
     """Regulatory tag ids of each classified asset."""
-    return classify.compliance_tags(_classified(Tables(spark, base)))
+    return classify.compliance_tags(_classified(Tables(spark, base, keep=False)))
 
 
 def indicator_tags(spark: SparkSession, base: str) -> DataFrame:
@@ -123,7 +123,7 @@ def normalize_tags(spark: SparkSession, base: str) -> DataFrame:
 
 def classify_by_asset_name(spark: SparkSession, base: str) -> DataFrame:
     """Classification of lake objects from their key alone."""
-    return classify.classify_by_asset_name(_metadata(Tables(spark, base)))
+    return classify.classify_by_asset_name(_metadata(Tables(spark, base, keep=False)))
 
 
 def decode_classifications(spark: SparkSession, base: str) -> DataFrame:
@@ -134,7 +134,7 @@ def decode_classifications(spark: SparkSession, base: str) -> DataFrame:
 
 def classify_by_values(spark: SparkSession, base: str) -> DataFrame:
     """Classification of lake objects from values in their file heads."""
-    t = Tables(spark, base)
+    t = Tables(spark, base, keep=False)
     return classify.classify_by_values(_objects(t), t.object_heads)
 
 
@@ -228,7 +228,7 @@ def _mapped(t: Tables) -> DataFrame:
 
 def match_tables(spark: SparkSession, base: str) -> DataFrame:
     """Same-named source and warehouse tables of each discovered object."""
-    return _matches(Tables(spark, base))
+    return _matches(Tables(spark, base, keep=False))
 
 
 def map_columns(spark: SparkSession, base: str) -> DataFrame:

@@ -66,11 +66,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, base).lake_objects``."""
+    """Lazy accessor for the tables of one folder: ``Tables(spark, base).lake_objects``.
 
-    def __init__(self, spark: SparkSession, base: str):
+    With ``keep=False``, for queries that use each derived frame once, nothing is written in between.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, keep: bool = True):
         self.spark = spark
         self.base = base
+        self.keep = keep
         self._derived: dict = {}
 
     def derived(self, key: str, build) -> DataFrame:
@@ -81,6 +85,8 @@ class Tables:
         folder, so their plan is not repeated in every branch of a query and
         a lost executor does not force recomputing them from the raw tables.
         """
+        if not self.keep:
+            return build()
         if key not in self._derived:
             from lakeward.session import materialize
             self._derived[key] = materialize(build())

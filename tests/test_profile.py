@@ -31,7 +31,7 @@ def test_profile_samples_match_full_sort(spark, data_dir):
 def test_bounds_keep_ties_on_the_key(spark):
     # Rows invented for the test: the key repeats, so ties are broken by the value's text.
     rows = [(1, "b"), (1, "a"), (1, None), (2, "c"), (None, "z"), (3, "d")]
-    bulk = spark.range(values.BOUND_CELLS).select(F.lit(5).cast("long").alias("k"), F.lit("e").alias("v"))
+    bulk = spark.range(1_000_000).select(F.lit(5).cast("long").alias("k"), F.lit("e").alias("v"))
     df = spark.createDataFrame(rows, "k long, v string").unionByName(bulk)
     r = {x["column_name"]: x for x in values.profile_columns({"t": df}).collect()}
     assert r["v"]["samples"] == ["a", "b", "c"] and r["k"]["samples"] == ["1", "1", "1"]
