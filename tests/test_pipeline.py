@@ -47,3 +47,15 @@ def test_unknown_bucket_is_not_an_error(spark, data_dir):
     r = jobs.triggered_lake_run(spark, str(data_dir / "sf0.001"), bucket_name="no-such-bucket",
                                 out=tempfile.mkdtemp(prefix="run-")).collect()[0]
     assert r["status"] == "success" and r["objects_discovered"] == 0 and r["assets_created"] == 0
+
+
+def test_model_answers_reach_the_catalog(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="run-")
+    counts = jobs.govern_lake(spark, str(data_dir / "sf0.001"), out=out, bucket="landing-zone-main", enable_ai=True).first()
+    results = spark.read.parquet(f"{out}/enrichment").where("description IS NOT NULL").collect()
+    assert results and counts["descriptions_generated"] == len(results)
+    stored = {r["qualified_name"]: r for r in spark.read.parquet(f"{out}/catalog_assets").where("status = 'ACTIVE'").collect()}
+    for r in results:
+        asset = stored[r["asset_qn"]]
+        assert asset["description"] == r["description"] and asset["user_description"].startswith(r["description"])
+        assert set(r["tags"]) <= set(asset["tags"])
