@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.graph import components
+from lakeward.llm.key_filter import key_filter, may_hold
 from lakeward.llm.storage import read, row_key, saved
 from lakeward.llm.words import SPACED, chunks, mix, shingle_hashes, word_hashes
 
@@ -151,6 +152,18 @@ def _signatures(words: int, t: Threshold, border: int):
     return run
 
 
+def _listed(repeated):
+    """(key, row) of the keys that several sets may have."""
+    def run(batches):
+        for batch in batches:
+            rows, lists = batch.column(0).to_numpy(), batch.column(1)
+            keys = lists.flatten().to_numpy()
+            kept = may_hold(repeated.value, keys)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[kept]), pa.array(np.repeat(rows, lists.value_lengths().to_numpy())[kept])], ["key", "row"])
+    return run
+
+
 def _full_sets(words: int):
     def run(batches):
         for batch in batches:
@@ -232,8 +245,11 @@ def similar_texts(docs: DataFrame, words: int = 5, num: int = 80, den: int = 100
     classes = saved(signed.where("n > 0").groupBy("n", "h1", "h2").agg(
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "classes")
 
-    stars = saved(_stars(signed.where("n > 0").join(classes.select("row"), "row", "left_semi")
-                         .select(F.explode("keys").alias("key"), "row", F.lit(True).alias("open"))), "stars")
+    # Most keys belong to one set only; they are counted, but not dealt out again with their rows.
+    keyed = saved(signed.where("n > 0").join(classes.select("row"), "row", "left_semi").select("row", "keys"), "keys")
+    repeated = key_filter(keyed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+                          .where("n > 1").select("key"))
+    stars = saved(_stars(keyed.mapInArrow(_listed(repeated), "key long, row long").withColumn("open", F.lit(True))), "stars")
     wanted = stars.select(F.col("centre").alias("row")).union(stars.select("row")).distinct()
     sets = saved(texts.join(wanted, "row", "left_semi").dropDuplicates(["row"])
                  .mapInArrow(_full_sets(words), "row long, shingles binary"), "sets")
