@@ -14,20 +14,20 @@ the common prefixes of neighbouring suffixes, in one sequential pass over both.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.llm.key_filter import key_filter, may_hold
 from lakeward.llm.storage import read, row_key, saved
 from lakeward.llm.words import chunks, mix, text_bytes
 
 LENGTH, ANCHOR = 100, 48
-# Bits of the filter of repeated anchors that every task gets: 16 MB at any size of corpus. With
-# more anchors than bits it lets more segments through, which costs time but changes no result.
-FILTER_BITS = 1 << 27
-BITMAP_BITS = 1 << 15
+# Bytes of text whose hashes are computed together; more would not fit a processor's cache.
+PIECE = 1 << 17
 # Segments that one suffix array holds. An anchor with more different ones is settled string by string.
 TOGETHER = 4000
 # Bytes that UTF-8 never uses; four of them stand for an anchor in a suffix array.
@@ -39,6 +39,15 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _LETTER = mix(np.arange(256, dtype=np.uint64), 31)
 
 
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base, and of its inverse, for texts of up to ``n`` bytes."""
+    powers, undo = np.full(n + 1, _BASE, np.uint64), np.full(n + 1, _INVERSE, np.uint64)
+    powers[0] = undo[0] = 1
+    with np.errstate(over="ignore"):
+        return np.cumprod(powers), np.cumprod(undo)
+
+
 class Segments:
     """Segments of the texts of a column: strings that start in a row and have one anchor."""
 
@@ -49,12 +58,11 @@ class Segments:
         self.anchor = np.zeros(0, np.uint64)
         if n < LENGTH:
             return
+        powers, self._undo = _powers(1 << n.bit_length())
+        self._sums = np.zeros(n + 1, np.uint64)
         with np.errstate(over="ignore"):
-            self._undo, powers = np.full(n + 1, _INVERSE, np.uint64), np.full(n, _BASE, np.uint64)
-            self._undo[0] = powers[0] = 1
-            self._undo, powers = np.cumprod(self._undo), np.cumprod(powers)
-            self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTER[self.data] * powers)])
-        parts = self.hashes(np.arange(n - ANCHOR + 1), np.arange(ANCHOR, n + 1))
+            np.cumsum(_LETTER[self.data] * powers[:n], out=self._sums[1:])
+            parts = (self._sums[ANCHOR:] - self._sums[:n - ANCHOR + 1]) * self._undo[:n - ANCHOR + 1]
         # The lowest part of each string, the first of equals, by doubling the width.
         low = parts & np.uint64(0xFFFFFFFF00000000) | np.arange(len(parts), dtype=np.uint64)
         width, want = 1, LENGTH - ANCHOR + 1
@@ -71,7 +79,7 @@ class Segments:
         self.start = np.flatnonzero(new & inside)
         last = np.append(new[1:] | ~inside[1:], True)
         self.end = np.flatnonzero(last & inside) + LENGTH
-        self.row, self.anchor, self.at = row[self.start], parts[place[self.start]], place[self.start] - self.start
+        self.row, self.anchor, self.at = row[self.start], mix(parts[place[self.start]], 32), place[self.start] - self.start
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         with np.errstate(over="ignore"):
@@ -80,19 +88,18 @@ class Segments:
 
 def _anchors(batches):
     for batch in batches:
-        for piece in chunks(batch):
+        for piece in chunks(batch, limit=PIECE):
             found, n = np.unique(Segments(piece.column(0)).anchor, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
 
-def _suspects(bits):
+def _suspects(repeated):
     """Segments whose anchor may occur elsewhere."""
     def run(batches):
         for batch in batches:
-            for piece in chunks(batch):
+            for piece in chunks(batch, limit=PIECE):
                 s = Segments(piece.column(piece.schema.get_field_index("text")))
-                at = s.anchor % FILTER_BITS
-                hit = np.flatnonzero((bits.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1) if len(at) else np.zeros(0, np.int64)
+                hit = np.flatnonzero(may_hold(repeated.value, s.anchor))
                 start, end, row = s.start[hit], s.end[hit], s.row[hit]
                 content = s.hashes(start, end) if len(hit) else np.zeros(0, np.uint64)
                 lengths = end - start
@@ -109,6 +116,16 @@ def _suspects(bits):
     return run
 
 
+SEGMENT = "anchor long, content long, doc_id long, row long, start long, length long, at long, bytes binary"
+
+
+def _segments_in(wanted):
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted.value, batch.column(batch.num_columns - 1).to_numpy())))
+    return run
+
+
 def collection_suffixes(strings: list[bytes], most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All suffixes of a collection in order: string, length, and bytes in common with the one before, up to ``most``.
 
@@ -212,63 +229,56 @@ def _by_suffixes(batches):
         yield repeated_spans(pa.concat_tables(waiting))
 
 
-def merged_spans(spans: list[dict]) -> list[tuple[int, int]]:
-    """Maximal runs of overlapping or touching spans."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
-
-
 def _cut_out(batches):
     """What is left of each text without its repeated spans."""
     for batch in batches:
-        rows = []
-        for text, spans in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
-            text = text.as_py() or b""
-            runs = merged_spans(spans.as_py() or [])
-            edges = [0, *(x for run in runs for x in run), len(text)]
-            kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            rows.append((len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
-        columns = list(zip(*rows)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())))],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+        for piece in chunks(batch, limit=PIECE):
+            data, offsets = text_bytes(piece.column(1))
+            lists = piece.column(2)
+            start, end = (x.to_numpy() + np.repeat(offsets[:-1], lists.value_lengths().fill_null(0).to_numpy())
+                          for x in lists.flatten().flatten())
+            # Spans that are open at each byte.
+            gone = np.cumsum(np.bincount(start, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1))[:-1] > 0
+            before = np.append(False, gone)
+            before[offsets] = False
+            removed, runs = (np.diff(np.append(0, np.cumsum(x))[offsets]) for x in (gone, gone & ~before[:-1]))
+            lengths = np.diff(offsets)
+            ends = np.cumsum(lengths - removed)
+            left = data[~gone].tobytes()
+            kept = [left[a:b] for a, b in zip(ends - lengths + removed, ends)]
+            yield pa.RecordBatch.from_arrays(
+                [piece.column(0), pa.array(lengths), pa.array(removed), pa.array(runs), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
+                 pa.array([k.decode("utf-8", "replace") for k in kept], pa.string())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def repeated_passages(texts: DataFrame) -> DataFrame:
     """(row, start, end): bytes of repeated strings; ``texts`` has doc_id, text and row."""
-    spark = texts.sparkSession
     repeated = (texts.select("text").mapInArrow(_anchors, "anchor long, n long")
                 .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
-    at = F.col("anchor").bitwiseAND(FILTER_BITS - 1)
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in repeated.groupBy(F.shiftright(at, 15).alias("part")).agg(
-            F.bitmap_construct_agg(at.bitwiseAND(BITMAP_BITS - 1)).alias("bits")).toLocalIterator():
-        start = r["part"] * BITMAP_BITS // 8
-        bits[start:start + BITMAP_BITS // 8] = np.frombuffer(bytes(r["bits"]), np.uint8)
-    suspects = saved(texts.mapInArrow(
-        _suspects(spark.sparkContext.broadcast(bits)),
-        "anchor long, content long, doc_id long, row long, start long, length long, at long, bytes binary"), "suspects")
+    suspects = saved(texts.mapInArrow(_suspects(key_filter(repeated.select("anchor"))), SEGMENT), "suspects")
 
     place = [F.col("doc_id").isNotNull().alias("known"), "doc_id", "row", "start"]
     firsts = saved(suspects.groupBy("anchor", "content").agg(
-        F.min(F.struct(*place, "length", "at", "bytes")).alias("first"), F.count(F.lit(1)).alias("n")), "first_segments")
+        F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("n")), "first_segments")
     known = firsts.where("n > 1").select("anchor", "content", F.col("first.row").alias("r"), F.col("first.start").alias("s"))
     elsewhere = (F.col("row") != F.col("r")) | (F.col("start") != F.col("s"))
     copies = (suspects.select("anchor", "content", "row", "start", "length").join(known, ["anchor", "content"]).where(elsewhere)
               .select("row", "start", (F.col("start") + F.col("length")).alias("end")))
 
     shared = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
-    unlike = firsts.select("anchor", "first.*").join(shared, "anchor")
+    unlike = saved(firsts.join(shared, "anchor").select(F.xxhash64("first.row", "first.start").alias("segment"), "different"),
+                   "unlike_segments")
+
+    # Only these are needed with their bytes. The filter spares most others the join.
+    unlike = saved(suspects.withColumn("segment", F.xxhash64("row", "start"))
+                   .mapInArrow(_segments_in(key_filter(unlike.select("segment"))), SEGMENT + ", segment long").join(unlike, "segment"),
+                   "unlike_bytes")
     sorted_out = (unlike.where(F.col("different") <= TOGETHER).select("anchor", "doc_id", "row", "start", "at", "bytes")
-                  .repartition("anchor").sortWithinPartitions("anchor")
+                  .repartition("anchor").dropDuplicates(["anchor", "row", "start"]).sortWithinPartitions("anchor")
                   .mapInArrow(_by_suffixes, "row long, start long, end long"))
     # So many different segments around one anchor stem from a passage in as many surroundings.
-    single = (unlike.where(F.col("different") > TOGETHER)
+    single = (unlike.where(F.col("different") > TOGETHER).withColumn("known", F.col("doc_id").isNotNull())
               .withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - LENGTH)))
               .withColumn("string", F.substring("bytes", (F.col("i") + 1).cast("int"), F.lit(LENGTH)))
               .select("known", "doc_id", "row", (F.col("start") + F.col("i")).alias("start"),
