@@ -164,9 +164,12 @@ def _listed(repeated):
     return run
 
 
-def _full_sets(words: int):
+def _full_sets(words: int, wanted):
+    """Sets of the texts that may be wanted, so that the others are not dealt out."""
     def run(batches):
         for batch in batches:
+            rows = batch.column(batch.schema.get_field_index("row")).to_numpy()
+            batch = batch.filter(pa.array(may_hold(wanted.value, rows)))
             for piece in chunks(batch):
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(piece.schema.get_field_index("row")),
@@ -251,8 +254,8 @@ def similar_texts(docs: DataFrame, words: int = 5, num: int = 80, den: int = 100
                           .where("n > 1").select("key"))
     stars = saved(_stars(keyed.mapInArrow(_listed(repeated), "key long, row long").withColumn("open", F.lit(True))), "stars")
     wanted = stars.select(F.col("centre").alias("row")).union(stars.select("row")).distinct()
-    sets = saved(texts.join(wanted, "row", "left_semi").dropDuplicates(["row"])
-                 .mapInArrow(_full_sets(words), "row long, shingles binary"), "sets")
+    sets = saved(texts.mapInArrow(_full_sets(words, key_filter(wanted)), "row long, shingles binary")
+                 .join(wanted, "row", "left_semi").dropDuplicates(["row"]), "sets")
     profiles = saved(signed.join(wanted, "row", "left_semi").select("row", "n", "profile").dropDuplicates(["row"]), "profiles")
 
     def compare(pairs: DataFrame) -> DataFrame:
