@@ -36,33 +36,49 @@ HEADINGS = ("h1", "h2", "h3")
 # Never part of an article.
 LEFT_OUT = set(("head script style template noscript nav footer aside form dialog menu iframe object svg canvas button select "
                 "option textarea input audio video noembed noframes xmp title search").split())
+KEPT = ("html", "body", "article", "main")
 ROLES = set("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar form".split())
-# Words in class names and ids that tell the same.
+# Whole class names and ids that tell the same, without their hyphens.
 NAMES = set(("ad ads advert advertisement advertisements advertising adsense banner breadcrumb breadcrumbs comment comments "
              "consent cookie cookies copyright disclaimer disqus footer menu modal nav navbar navigation newsletter notice "
              "notices notification outbrain pagination pager popup popups promo promotion related reply replies respond search "
-             "share sharing sidebar signup skip social sponsor sponsored subscribe subscription taboola toolbar widget").split())
+             "share sharing sidebar signup skip social sponsor sponsored subscribe subscription taboola toolbar widget "
+             "adbanner adcontainer adslot adunit adwrapper adsbygoogle commentform commentlist commentrespond commentsarea "
+             "commentssection cookiebanner cookieconsent cookienotice disqusthread footernav leftsidebar mainmenu mainnav "
+             "mainnavigation navmenu newsletterform newslettersignup pagefooter postcomments postnavigation primarymenu "
+             "relatedarticles relatedlinks relatedposts relatedstories rightsidebar searchbox searchform sharebar sharebuttons "
+             "sharelinks sidebarleft sidebarright sitefooter siteheader sitenav sitenavigation skiplink socialicons sociallinks "
+             "socialmedia socialshare sponsoredcontent topbar widgetarea").split())
+# Only these are named by their ids; on headings, sections and inline elements an id is the target of a link.
+BOXES = ("div", "ul", "ol", "table")
+# A form with one of these inside is a frame around the whole page.
+PAGE_PARTS = ("article", "main", "h1", "nav", "header", "footer", "aside")
 # An opening tag of these ends an open element of the same set.
 ENDS = {t: {"p"} for t in BLOCKS} | {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
                                      "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
                  r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)", re.S)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 class Element:
     """An element with its texts and child elements in order."""
 
-    __slots__ = ("children", "label", "parent", "tag", "words")
+    __slots__ = ("children", "frame", "label", "names", "parent", "role", "tag")
 
     def __init__(self, tag: str, attributes: str = "", parent: Element | None = None):
-        self.tag, self.parent, self.children, self.words = tag, parent, [], set()
-        found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-        self.label = tag + "".join(f".{c}" for c in found.get("class", "").split())
-        if found:
-            self.words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", f"{found.get('class', '')} {found.get('id', '')}").lower()))
-            if "hidden" in found or found.get("role", "").lower() in ROLES:
-                self.words.add("notice")
+        self.tag, self.parent, self.children, self.names, self.role, self.frame = tag, parent, [], frozenset(), "", False
+        self.label = tag
+        if attributes:
+            # The first of several attributes of one name counts.
+            found = {k.lower(): a or b or c for k, a, b, c in reversed(ATTRIBUTE.findall(attributes))}
+            classes = found.get("class", "").split()
+            self.label += "".join(f".{c}" for c in classes)
+            own = [found["id"]] if "id" in found and tag in BOXES and "section" not in classes else []
+            self.names = frozenset(re.sub("[-_]", "", c).lower() for c in (*classes, *own))
+            role = found.get("role", "").strip().lower()
+            # Browsers show what is hidden "until-found" when it is searched for.
+            self.role = "hidden" if found.get("hidden", "until-found").lower() != "until-found" else role if role in ROLES else ""
 
     def below(self) -> Iterator[Element]:
         """This element and all below it, in page order."""
@@ -81,12 +97,16 @@ class Element:
 
     def left_out(self) -> bool:
         """Whether the element is no part of an article."""
-        if self.tag in LEFT_OUT or self.words & NAMES and self.tag not in ("html", "body", "article", "main"):
+        if self.tag in LEFT_OUT and not self.frame or (self.role or self.names & NAMES) and self.tag not in KEPT and not self.frame:
             return True
         # A header counts if it holds the article's own heading.
-        return (self.tag == "header" or "header" in self.words and self.tag not in HEADINGS) and not (
+        return (self.tag == "header" or "header" in self.names and self.tag not in HEADINGS) and not (
             self.inside("article", "main") and any(e.tag in HEADINGS for e in self.below()))
 
+    def beside(self) -> bool:
+        """Whether even a whole article inside the element is not the page's own; names and forms don't tell that."""
+        return self.tag == "header" or self.tag in LEFT_OUT and self.tag != "form" or self.role not in ("", "form") and self.tag not in KEPT
+
     def inside(self, *tags: str) -> bool:
         e = self.parent
         while e is not None:
@@ -128,6 +148,11 @@ def parse(page: str) -> Element:
             continue
         new = Element(tag, m[3] or m[6] or "", at)
         at.children.append(new)
+        if tag in PAGE_PARTS and open_tags.get("form"):
+            e = at
+            while e is not None:
+                e.frame = e.frame or e.tag == "form"
+                e = e.parent
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, place)
             place = end.end() if end else len(page)
@@ -255,7 +280,7 @@ def main_text(page: str, path: str, template: frozenset[str]) -> str:
     for e in roots:
         up, inner = e.parent, False
         while up is not None:
-            inner = inner or id(up) in known or up.left_out()
+            inner = inner or id(up) in known or up.beside()
             up = up.parent
         if not inner:
             out += blocks(e, template)

@@ -155,3 +155,20 @@ def test_article_of_a_page():
             "<script>'</article>'</script></article><footer>end</footer>")
     assert main_text.main_text(page, "", frozenset()) == "A & B\none two\nthree four"
     assert main_text.main_text("", "", frozenset()) == ""
+
+
+@pytest.mark.parametrize("around", ['<div class="has-sidebar">', '<div class="elementor-widget">', '<div class="widget">', '<form id="search">',
+                                    '<div style="overflow:hidden">', '<div aria-hidden="false" data-role="dialog">'])
+def test_elements_around_an_article_do_not_drop_it(around):
+    assert main_text.main_text(f"<body>{around}<article><p>text</p></article>", "", frozenset()) == "text"
+
+
+def test_names_and_attributes_count_as_a_whole():
+    page = ('<article><h2 id="related-work">Related</h2><section id="search"><p>one</section><p><a href="/hidden-lake">two</a>'
+            '<p class="ad-hoc">three<div class="related-posts">more</div><div hidden>gone</div><div id="comments">bad</div></article>')
+    assert main_text.main_text(page, "", frozenset()) == "Related\none\ntwo\nthree"
+
+
+def test_form_around_a_page_without_article():
+    page = "<body><form><nav>menu</nav><div><p>text</p><form><p>your name</p></form></div></form>"
+    assert main_text.main_text(page, "", frozenset()) == "text"
