@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeward.llm import decontaminate, language, licenses, main_text, mixture, nearest, repeats, similar_sets, token_files, urls
 
 RNG = random.Random(7)
@@ -118,6 +119,12 @@ def test_mixture_keeps_targets(docs):
     assert sum(t for _, t in targets) == pytest.approx(1.5 * sum(s for s, _ in targets))
 
 
+def test_pipeline_mixes_as_many_words_as_the_mixture_query(spark, docs):
+    taken = mixture.mix_sources(docs, mixture.cycled_weights(docs)).agg(F.sum("taken")).first()[0]
+    texts = corpus_pipeline.mix_to_weights(spark, docs, "").select("text").collect()
+    assert sum(len(re.findall(r"[^\x20\x09-\x0d]+", r["text"] or "")) for r in texts) == taken
+
+
 def test_rules_and_aliases(spark):
     rows = [(1, "http://A.Example.org/es/1", ""), (2, "https://x.com/de/1?utm_source=a", ""), (3, "http://y.net/a", '<link rel="canonical" href="http://x.com/de/1">'),
             (4, None, ""), (5, "no scheme", None), (6, "http://z.net/b", "<link rel=canonical href=http://q.com/fr/2>"), (7, "http://q.com/fr/2", "")]
