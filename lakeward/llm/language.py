@@ -144,6 +144,8 @@ def vote(x: np.ndarray, names: list[str], machines: list[Machine]) -> tuple[np.n
 
 def predict(x: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     names = list(model.families)
+    if not names:
+        return np.full(len(x), UNDETERMINED, object), np.zeros(len(x))
     best, score = vote(x, names, model.between)
     lang = np.full(len(x), UNDETERMINED, object)
     for i, name in enumerate(names):

@@ -157,6 +157,12 @@ def test_languages_held_out(spark, data_dir):
     assert rows.where(F.col("lang") == F.col("lang_pred")).count() >= 0.95 * rows.count()
 
 
+def test_documents_without_any_known_language_are_kept(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 !", None), (4, "more words", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[3]]
+
+
 def test_article_of_a_page():
     page = ('<header>Site</header><nav>menu</nav><article><h1>A &amp; B</h1><p>one\n two<p>three <b>four</b><div class="ad">buy</div>'
             "<script>'</article>'</script></article><footer>end</footer>")
