@@ -110,6 +110,19 @@ def test_benchmark_passages_survive_replaced_words(spark, docs):
     assert found == {(i, 1) for i, t in enumerate(TEXTS) if t and PASSAGE in t} | {(21, 1)}
 
 
+def test_edited_copies_and_excerpts_of_benchmark_items(spark):
+    item = [f"w{i}" for i in range(55)]
+    short = item[:20]
+    fourth = [f"x{i}" if i % 4 == 3 else w for i, w in enumerate(short)]
+    scattered = [w for i in range(0, 48, 8) for w in (*item[i:i + 7], *prose(200).split())]
+    # Copies made up for the test: every fourth word replaced, 24 words of 55, seven words here and there, one word added.
+    texts = [fourth, item[20:44], scattered, [*short[:7], "more", *short[7:14]], prose(300).split()]
+    docs = spark.createDataFrame([(i, f"{prose(30)} {' '.join(t)} {prose(30)}") for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["matched_words"] for r in decontaminate.benchmark_overlaps(docs, items).collect()}
+    assert found == {(0, 1): 15, (0, 2): 15, (1, 1): 24, (3, 1): 14, (3, 2): 14}
+
+
 def test_mixture_keeps_targets(docs):
     mixed = mixture.mix_sources(docs, mixture.cycled_weights(docs)).collect()
     again = mixture.mix_sources(docs.repartition(3), mixture.cycled_weights(docs)).collect()
