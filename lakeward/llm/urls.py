@@ -48,12 +48,46 @@ def address(url: Column) -> Column:
                                                F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
-def named_target(html: Column) -> Column:
-    """The address that a page gives as its canonical one, or else redirects to."""
-    link = F.regexp_extract(html, r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(
-        html, r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?\bcontent\s*=\s*[\"']?[^>]*?\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    return F.coalesce(F.nullif(link, F.lit("")), F.nullif(refresh, F.lit("")))
+def decoded(text: Column) -> Column:
+    """Text of an attribute, with the character references that addresses have."""
+    for sign, names in ((":", "colon|#0*58|#x0*3a"), ("/", "sol|#0*47|#x0*2f"), ("=", "equals|#0*61|#x0*3d"), ("&", "amp|#0*38|#x0*26")):
+        text = F.regexp_replace(text, f"(?i)&(?:{names});", sign)
+    return text
+
+
+def attribute(html: Column, tag: str, value: str) -> Column:
+    """An address in the first tag that fits; null without one."""
+    return F.nullif(decoded(F.regexp_extract(html, rf"(?is)<{tag}[^>]*?{value}\s*=\s*[\"']?([^\"'\s>]+)", 1)), F.lit(""))
+
+
+def canonical_target(html: Column) -> Column:
+    """The address that a page gives as its canonical one."""
+    return attribute(html, r"link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)", r"\bhref")
+
+
+def redirect_target(html: Column) -> Column:
+    """The address that a page redirects to."""
+    return attribute(html, r"meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)", r"\bcontent\s*=\s*[\"']?[^>]*?\burl")
+
+
+def without_dots(path: Column) -> Column:
+    """A path from the root, with ``.`` and ``..`` followed."""
+    return F.array_join(F.aggregate(
+        F.split(path, "/"), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == ".", done).when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(part)))), "/")
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The whole address of a link's target on a page with the address ``base``."""
+    origin, own = F.regexp_extract(base, r"\A[^:/?#]+://[^/?#]*", 0), path_of(base)
+    path, rest = F.regexp_extract(target, r"\A[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*", 0)
+    folder = F.when(own == "", "/").otherwise(F.regexp_extract(own, r"(?s)\A.*/", 0))
+    return (F.when(target.rlike(r"(?i)\A[a-z][a-z0-9+.\-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"\A[^:/?#]+:", 0), target))
+            .when(target.startswith("#"), base)
+            .when(target.startswith("?"), F.concat(origin, own, target))
+            .otherwise(F.concat(origin, without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))), rest)))
 
 
 def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...]) -> Column:
@@ -73,14 +107,21 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...], redire
     the url, null if none does; ``by_alias`` says that aliases decided. Pages
     that neither a rule nor an alias decides are allowed, as are null urls.
     """
-    judged = saved(pages.select(
+    # A page may name another address than its own from which its links start.
+    named = pages.select("page_id", "url", canonical_target(F.col("html")).alias("canonical"), redirect_target(F.col("html")).alias("redirect"),
+                         attribute(F.col("html"), r"base\b", r"\bhref").alias("base"))
+    named = named.withColumn("base", F.coalesce(resolved(F.col("base"), F.col("url")), "url"))
+
+    def node(url: Column) -> Column:
+        return F.when(address(url).isNotNull(), F.xxhash64(address(url)))
+    judged = saved(named.select(
         "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
         F.xxhash64(address(F.col("url"))).alias("node"), address(F.col("url")).isNotNull().alias("named"),
-        address(named_target(F.col("html"))).alias("target"))
+        *(resolved(F.col(c), F.col("base")).alias(c) for c in ("canonical", "redirect")))
         .withColumn("chosen", rule_for(F.col("host"), F.col("path"), rules))
-        .select("page_id", "host", "path", "node", "named", F.when(F.col("target").isNotNull(), F.xxhash64("target")).alias("target"), "chosen.*"),
+        .select("page_id", "host", "path", "node", "named", F.array(node(F.col("canonical")), node(F.col("redirect"))).alias("targets"), "chosen.*"),
         "judged")
-    edges = judged.where(F.col("named") & F.col("target").isNotNull()).select(F.col("node").alias("a"), F.col("target").alias("b"))
+    edges = (judged.where("named").select(F.col("node").alias("a"), F.explode("targets").alias("b")).where(F.col("b").isNotNull()))
     if redirects is not None:
         edges = edges.unionByName(redirects.select(address(F.col("source")).alias("s"), address(F.col("target")).alias("t"))
                                   .dropna().select(F.xxhash64("s").alias("a"), F.xxhash64("t").alias("b")))

@@ -146,6 +146,16 @@ def test_rules_and_aliases(spark):
                    6: (None, "allow"), 7: ("com/fr/", "allow")}
 
 
+def test_relative_and_double_targets(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [(1, "http://x.com/de/x", ""), (2, "http://x.com/a/b", "<link rel=canonical href=/de/x>"), (3, "http://x.com/c/d", refresh.format("../de/./x")),
+            (4, "http://y.net/1", '<link rel="canonical" href="http://y.net/2">' + refresh.format("//x.com/de/x")), (5, "http://y.net/2", ""),
+            (6, "http://x.com/de/q?a=1&b=2", ""), (7, "http://z.net/", '<link rel="canonical" href="http://x.com/de/q?a=1&amp;b=2">'),
+            (8, "http://w.net/", '<base href="http://x.com/de/"><link rel="canonical" href="x">'), (9, "http://v.net/a", "<link rel=canonical href=b>")]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), urls.RULES).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == {1, 2, 3, 4, 5, 6, 7, 8}
+
+
 def test_licence_places(spark):
     rows = [(1, "The MIT License, and mit license."), (2, "Licensed under the Apache License, Version 2.0"), (3, None), (4, "cc-by-nc 4.0")]
     got = {r["doc_id"]: (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"])
