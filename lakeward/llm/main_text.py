@@ -1,7 +1,8 @@
 """Main text of web pages, by what changes between pages of a host.
 
-A few pages of each host are aligned as trees. Elements that stay the same
-belong to the host's template, and those that vary are its content. The
+Pages of a host have one layout if most of their text is at the same place. A
+few pages of each layout are aligned as trees. Elements that stay the same
+belong to the template, and those that vary are its content. The
 smallest element around the varying text is where every page of the host has
 its article. Menus, adverts and the like inside it are known by their tags,
 roles and class names.
@@ -11,21 +12,23 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import combinations
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeward.llm.storage import read, saved
 from lakeward.llm.urls import host_of
 
-# Pages of a host that are aligned with one another.
+# Pages of each layout of a host that are aligned with one another.
 ALIGNED = 4
-# Pairs of child elements that one alignment compares; longer lists are aligned from both ends.
-CELLS = 250_000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp noembed noframes iframe".split())
@@ -197,21 +200,73 @@ def signature(e: Element) -> str:
     return f"{e.path()} {clean(''.join(c for c in e.children if isinstance(c, str)))}"
 
 
-def align(a: Element, b: Element) -> list[tuple[Element, Element]]:
+class Shapes:
+    """Numbers for trees of labels, equal for equal trees, and how many elements two of them have in common."""
+
+    def __init__(self):
+        self.numbers, self.labels, self.below, self.sizes, self.known = {}, [], [], [], {}
+
+    def add(self, root: Element) -> dict[int, int]:
+        """The number of each element's tree, by the element's id."""
+        own = {}
+        for e in reversed(list(root.below())):
+            below = tuple(own[id(c)] for c in e.children if isinstance(c, Element))
+            own[id(e)] = n = self.numbers.setdefault((e.label, below), len(self.labels))
+            if n == len(self.labels):
+                self.labels.append(e.label)
+                self.below.append(below)
+                self.sizes.append(1 + sum(self.sizes[c] for c in below))
+        return own
+
+    def rows(self, xs: tuple[int, ...], ys: tuple[int, ...]) -> Iterator[np.ndarray]:
+        """The best order-preserving match of the first trees of two lists: a row for each number of ``xs``, from none."""
+        kinds, at = np.unique(np.array(ys, int), return_inverse=True)
+        best, weights = np.zeros(len(ys) + 1, np.int32), {}
+        yield best
+        for x in xs:
+            if x not in weights:
+                weights[x] = np.array([self.sizes[x] if x == y else self.known.get((x, y), 0) for y in kinds.tolist()], np.int32)[at]
+            new = best.copy()
+            np.maximum(best[1:], best[:-1] + weights[x], out=new[1:])
+            best = np.maximum.accumulate(new)
+            yield best
+
+    def match(self, xs: tuple[int, ...], ys: tuple[int, ...]) -> None:
+        """Find what each tree of one list has in common with each of the other, by simple tree matching."""
+        def unknown(xs: tuple[int, ...], ys: tuple[int, ...]) -> list[tuple[int, int]]:
+            return [(x, y) for x in set(xs) for y in set(ys) if x != y and self.labels[x] == self.labels[y] and (x, y) not in self.known]
+        work = unknown(xs, ys)
+        while work:
+            x, y = work[-1]
+            first = [] if (x, y) in self.known else unknown(self.below[x], self.below[y])
+            if first:
+                work += first
+                continue
+            work.pop()
+            if (x, y) not in self.known:
+                for last in self.rows(self.below[x], self.below[y]):
+                    pass
+                self.known[x, y] = 1 + int(last[-1])
+
+
+def align(a: Element, b: Element, shapes: Shapes, own: dict[int, int]) -> list[tuple[Element, Element]]:
     """Pairs of elements in the largest order-preserving match of two trees with equal roots."""
     pairs, work = [], [(a, b)]
     while work:
         x, y = work.pop()
         pairs.append((x, y))
         xs, ys = ([c for c in e.children if isinstance(c, Element)] for e in (x, y))
-        if len(xs) * len(ys) > CELLS:
-            n = min(len(xs), len(ys)) // 2
-            work += [(c, d) for c, d in [*zip(xs[:n], ys[:n]), *zip(xs[-n:], ys[-n:])] if c.label == d.label]
+        # Equal trees at both ends always belong to a largest match.
+        while xs and ys and own[id(xs[-1])] == own[id(ys[-1])]:
+            work.append((xs.pop(), ys.pop()))
+        n = next((i for i, (c, d) in enumerate(zip(xs, ys)) if own[id(c)] != own[id(d)]), min(len(xs), len(ys)))
+        work += zip(xs[:n], ys[:n])
+        xs, ys = xs[n:], ys[n:]
+        if not xs or not ys:
             continue
-        best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-        for i, c in enumerate(xs, 1):
-            for j, d in enumerate(ys, 1):
-                best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + matching(c, d))
+        left, right = (tuple(own[id(c)] for c in es) for es in (xs, ys))
+        shapes.match(left, right)
+        best = list(shapes.rows(left, right))
         i, j = len(xs), len(ys)
         while i and j:
             if best[i][j] == best[i - 1][j]:
@@ -224,56 +279,82 @@ def align(a: Element, b: Element) -> list[tuple[Element, Element]]:
     return pairs
 
 
-def matching(a: Element, b: Element) -> int:
-    """Weight of a match: elements below count through the number that both can have at most."""
-    return 0 if a.label != b.label else 1 + min(sum(isinstance(c, Element) for c in a.children), sum(isinstance(c, Element) for c in b.children))
-
-
-def induce(pages: list[str]) -> tuple[str, list[str]]:
-    """Where pages of one host have their content, and the signatures of their template.
-
-    The path is empty if the pages don't show it: one page alone, or equal pages.
-    """
-    trees = [parse(p) for p in dict.fromkeys(pages)]
-    if len(trees) < 2:
-        return "", []
-    first, *others = trees
-    same = {id(e): 0 for e in first.below()}
-    for other in others:
-        for x, y in align(first, other):
-            same[id(x)] += signature(x) == signature(y)
-    told = [e for e in first.below() if any(isinstance(c, str) and c.strip() for c in e.children)]
-    constant = [e for e in told if same[id(e)] == len(others)]
+def content(tree: Element, same: dict[int, int], others: int) -> tuple[Element | None, bool, list[Element]]:
+    """What holds the varying text of a page, whether by an article's tag, and the elements that all pages have."""
+    told = [e for e in tree.below() if any(isinstance(c, str) and c.strip() for c in e.children)]
+    constant = [e for e in told if same[id(e)] == others]
     varying = []
     for e in told:
         chain, up = [], e
         while up is not None:
             chain.append(up)
             up = up.parent
-        if same[id(e)] < len(others) and not any(x.left_out() for x in chain):
+        if same[id(e)] < others and not any(x.left_out() for x in chain):
             varying.append(chain[::-1])
     if not varying:
-        return "", [signature(e) for e in constant]
+        return None, False, constant
     shared = varying[0]
     for chain in varying[1:]:
         shared = [x for x, y in zip(shared, chain) if x is y]
     articles = [next((x for x in chain if x.tag in ("article", "main")), None) for chain in varying]
     named = [x for x in articles if x is not None]
     if 2 * len(named) > len(varying):
-        root = named[0]
-    else:
-        # Text stands in blocks, and the content is what holds these.
-        root = next((x for x in reversed(shared) if x.tag in BLOCKS and x.tag not in ("p", "pre", "li", *HEADINGS)), shared[0])
+        return named[0], True, constant
+    # Text stands in blocks, and the content is what holds these.
+    return next((x for x in reversed(shared) if x.tag in BLOCKS and x.tag not in ("p", "pre", "li", *HEADINGS)), shared[0]), bool(named), constant
+
+
+def layout(page: str) -> str:
+    """The path of the blocks with most of a page's text, which pages of one layout share."""
+    tree = parse(page)
+    sizes, stack = Counter(), [(tree, "")]
+    while stack:
+        e, path = stack.pop()
+        if e.tag in BLOCKS and e.tag not in ("p", "pre", "li", *HEADINGS):
+            path = e.path()
+        for c in e.children:
+            if isinstance(c, str):
+                sizes[path] += len(c.strip())
+            elif not c.left_out():
+                stack.append((c, path))
+    return max(sizes, key=lambda p: (sizes[p], p), default="")
+
+
+def induce(pages: list[str]) -> tuple[list[str], list[str]]:
+    """Where pages of one host have their content, and the signatures of their template.
+
+    Each page tells a path; of two paths one inside the other, the outer one
+    holds the content of both pages. There is no path if the pages don't show
+    it: one page alone, or equal pages.
+    """
+    trees = [parse(p) for p in dict.fromkeys(pages)]
+    if len(trees) < 2:
+        return [], []
+    shapes, own = Shapes(), {}
+    for tree in trees:
+        own |= shapes.add(tree)
+    same = dict.fromkeys(own, 0)
+    for a, b in combinations(trees, 2):
+        for x, y in align(a, b, shapes, own):
+            if signature(x) == signature(y):
+                same[id(x)] += 1
+                same[id(y)] += 1
+    found = [content(tree, same, len(trees) - 1) for tree in trees]
+    every = {root.path() for root, _, _ in found if root is not None}
+    paths = sorted(p for p in every if not any(p != q and p.startswith(q + "/") for q in every))
     # What two pages have in common inside their content may be chance.
-    inside = {id(x) for x in root.below()} if named or len(trees) < 3 else set()
-    return root.path(), [signature(e) for e in constant if id(e) not in inside]
+    chance = len(trees) < 3 or any(named for _, named, _ in found)
+    template = {signature(e) for _, _, constant in found for e in constant
+                if not (chance and any(f"{e.path()}/".startswith(p + "/") for p in paths))}
+    return [p for p in paths if p], sorted(template)
 
 
-def main_text(page: str, path: str, template: frozenset[str]) -> str:
-    """The article of a page; the path and template of its host may be empty."""
+def main_text(page: str, paths: Iterable[str], template: frozenset[str]) -> str:
+    """The article of a page; the paths and template of its host may be empty."""
     tree = parse(page)
-    elements = list(tree.below())
-    roots = [e for e in elements if e.tag == path.rpartition("/")[2].split(".")[0] and e.path() == path] if path else []
+    elements, wanted = list(tree.below()), set(paths)
+    tags = {p.rpartition("/")[2].split(".")[0] for p in wanted}
+    roots = [e for e in elements if e.tag in tags and e.path() in wanted]
     roots = roots or [e for e in elements if e.tag in ("article", "main")] or [tree]
     known = {id(e) for e in roots}
     out = []
@@ -288,13 +369,19 @@ def main_text(page: str, path: str, template: frozenset[str]) -> str:
 
 
 def _induce(pages: pd.DataFrame) -> pd.DataFrame:
-    path, template = induce(pages.sort_values("key")["html"].tolist())
-    return pd.DataFrame({"host": [pages["host"].iloc[0]], "path": [path], "template": [template]})
+    paths, template = induce(pages.sort_values("key")["html"].tolist())
+    return pd.DataFrame({"host": [pages["host"].iloc[0]], "shared": [pages["shared"].iloc[0]], "paths": [paths], "template": [template]})
+
+
+def _layouts(batches):
+    for batch in batches:
+        found = pa.array([layout(h or "") for h in batch.column(batch.schema.get_field_index("html")).to_pylist()], pa.string())
+        yield batch.append_column("layout", found)
 
 
 def _extract(batches):
     for batch in batches:
-        texts = [main_text(h or "", p or "", frozenset(t or ())) for h, p, t in
+        texts = [main_text(h or "", p or (), frozenset(t or ())) for h, p, t in
                  zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
@@ -308,12 +395,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     are read by their tags alone.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), F.xxhash64("page_id", "url", "html").alias("key"))
-    first = W.partitionBy("host").orderBy("key")
-    chosen = (hosted.where((F.col("host") != "") & F.col("html").isNotNull()).select("host", "key")
-              .withColumn("place", F.row_number().over(first)).where(F.col("place") <= ALIGNED).select("key").distinct())
-    wrappers = saved(hosted.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("host", "key", "html").groupBy("host").applyInPandas(
-        _induce, "host string, path string, template array<string>"), "wrappers")
-    return (hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "path", "template")
+    laid_out = hosted.mapInArrow(_layouts, StructType([*hosted.schema, StructField("layout", StringType())]))
+    places = saved(laid_out.where((F.col("host") != "") & F.col("html").isNotNull()).select("host", "layout", "key").distinct(), "layouts")
+    # Pages that share their layout with no other are aligned with one another.
+    layouts = saved(places.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("n"))
+                    .select("host", "layout", F.when(F.col("n") > 1, F.col("layout")).otherwise("").alias("shared")), "shared_layouts")
+    first = W.partitionBy("host", "shared").orderBy("key")
+    chosen = (places.join(layouts, ["host", "layout"]).select("host", "shared", "key")
+              .withColumn("place", F.row_number().over(first)).where(F.col("place") <= ALIGNED).select("key", "shared"))
+    wrappers = saved(hosted.select("host", "key", "html").join(chosen, "key").dropDuplicates(["key"]).groupBy("host", "shared").applyInPandas(
+        _induce, "host string, shared string, paths array<string>, template array<string>").join(layouts, ["host", "shared"]).drop("shared"), "wrappers")
+    return (laid_out.join(wrappers, ["host", "layout"], "left").select("page_id", "url", "html", "paths", "template")
             .mapInArrow(_extract, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long")))
 
 

@@ -208,3 +208,28 @@ def test_names_and_attributes_count_as_a_whole():
 def test_form_around_a_page_without_article():
     page = "<body><form><nav>menu</nav><div><p>text</p><form><p>your name</p></form></div></form>"
     assert main_text.main_text(page, "", frozenset()) == "text"
+
+
+def test_content_is_found_on_all_aligned_pages():
+    def page(*texts: str) -> str:
+        return f"<body><div class=menu>Site</div><div class=text>{''.join(f'<section><p>{t}</p><p>{t} too</p></section>' for t in texts)}</div>"
+    pages = [page("one"), page("two", "three"), page("four", "five", "six"), "<body><td class=old><div><p>seven</p><p>eight</p></div></td>"]
+    for order in (pages, pages[::-1]):
+        paths, template = main_text.induce(order)
+        assert main_text.main_text(pages[2], paths, frozenset(template)) == "four\nfour too\nfive\nfive too\nsix\nsix too"
+        assert main_text.main_text(pages[3], paths, frozenset(template)) == "seven\neight"
+
+
+def test_alignment_looks_below_the_children():
+    a, b = (main_text.parse(p) for p in ("<div><p><b><i></i><i></i></b></p></div>", "<div><p><u></u></p><p><b><i></i></b></p><p><u></u></p></div>"))
+    shapes = main_text.Shapes()
+    pairs = main_text.align(a, b, shapes, shapes.add(a) | shapes.add(b))
+    assert [x.tag for x, _ in pairs] == ["", "div", "p", "b", "i"]
+
+
+def test_every_layout_of_a_host_has_its_own_wrapper(spark):
+    names = ["news", "shop", "wiki", "blog", "help", "team"]
+    rows = [(10 * i + k, f"http://a.com/{n}/{k}", f"<body><div class=bar>All of {n}</div><div class={n}><p>{n} text {k}</p><p>more {k}</p></div>")
+            for i, n in enumerate(names) for k in range(3)]
+    got = {r["page_id"]: r["text"] for r in main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {10 * i + k: f"{n} text {k}\nmore {k}" for i, n in enumerate(names) for k in range(3)}
