@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from lakeward.llm.storage import saved
 
 
+def _digest(links: DataFrame) -> tuple:
+    """Tells whether a round changed the links, which are distinct."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root): the smallest node of the component of each node that has an edge.
 
@@ -20,10 +25,11 @@ def components(edges: DataFrame) -> DataFrame:
     """
     links = saved(edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
+    before = _digest(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.where(F.col("b") > F.col("a")).join(least, "a")
+        large = (links.select(F.col("b").alias("n"), F.col("a").alias("b")).join(least.withColumnRenamed("a", "n"), "n")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         # Now every link points from a larger to a smaller node.
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
@@ -31,9 +37,10 @@ def components(edges: DataFrame) -> DataFrame:
                  .select(F.explode(F.array(F.struct(F.col("a").alias("a"), F.col("m").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct())
-        after = saved(small, "components")
-        if after.exceptAll(links).isEmpty() and links.exceptAll(after).isEmpty():
+        links = saved(small, "components")
+        after = _digest(links)
+        if after == before:
             break
-        links = after
+        before = after
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -12,36 +12,28 @@ all of its pairs:
   more blocks than shingles can differ, so linked sets have a block in common,
   while texts that only share a passage do not meet. The size where one way
   ends is the last one at which it lists fewer keys than the other.
-* In each list, the members are compared with one of them, the centre. If all
-  members are to it, nothing is left to find. Others
-  are compared with one another where counts of their shingles by hash don't rule
-  a link out. Too many for one task are listed by how they differ from the centre
-  instead: two of them can only link if they share such a difference.
+* What meets in some list, directly or through others, forms a possible group.
+  Its members are compared exactly, each set being sent to its group once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm.graph import components
-from lakeward.llm.key_filter import key_filter, may_hold
+from lakeward.llm.groups import full_sets, one_of_each_set, possible_groups, sets_alike, split_groups, with_groups
 from lakeward.llm.storage import read, row_key, saved
-from lakeward.llm.words import SPACED, chunks, mix, shingle_hashes, word_hashes
+from lakeward.llm.words import chunks, mix, shingle_sets
 
 # Largest size considered for joining on subsets.
 SMALL = 40
 # Sizes whose sets are dealt into the same number of blocks differ by this factor at most.
 STEP = 1.3
-# Counters of a set's profile, and members of a list that one task compares by profile.
-PROFILE, TOGETHER = 128, 500
 
 
 class Threshold:
@@ -93,13 +85,6 @@ def choose_border(t: Threshold) -> int:
     return border
 
 
-def sets_of(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each text of a batch."""
-    hashes, bounds = word_hashes(batch.column(batch.schema.get_field_index("text")), SPACED)
-    for i in range(batch.num_rows):
-        yield np.unique(shingle_hashes(hashes[bounds[i]:bounds[i + 1]], words))
-
-
 def _block_keys(shingles: np.ndarray, t: Threshold) -> np.ndarray:
     """Hashes of a set's blocks, for each size class that its partners can be in."""
     placed, keys = mix(shingles, 14), []
@@ -131,12 +116,10 @@ def _signatures(words: int, t: Threshold, border: int):
     def run(batches):
         for batch in batches:
             for piece in chunks(batch):
-                sizes, first, second, keys, profiles = [], [], [], [], []
-                for s in sets_of(piece, words):
+                sizes, first, second, keys = [], [], [], []
+                for s in shingle_sets(piece.column(piece.schema.get_field_index("text")), words):
                     n = len(s)
                     sizes.append(n)
-                    counts = np.bincount((mix(s, 17) % PROFILE).astype(np.int64), minlength=PROFILE)
-                    profiles.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                     with np.errstate(over="ignore"):
                         first.append(int(mix(s, 12).sum(dtype=np.uint64).astype(np.int64)))
                         second.append(int(mix(s, 13).sum(dtype=np.uint64).astype(np.int64)))
@@ -147,87 +130,7 @@ def _signatures(words: int, t: Threshold, border: int):
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(piece.schema.get_field_index("doc_id")), piece.column(piece.schema.get_field_index("row")),
                      pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                     pa.array(keys, pa.list_(pa.int64())),
-                     pa.array(profiles, pa.binary())], ["doc_id", "row", "n", "h1", "h2", "keys", "profile"])
-    return run
-
-
-def _listed(repeated):
-    """(key, row) of the keys that several sets may have."""
-    def run(batches):
-        for batch in batches:
-            rows, lists = batch.column(0).to_numpy(), batch.column(1)
-            keys = lists.flatten().to_numpy()
-            kept = may_hold(repeated.value, keys)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[kept]), pa.array(np.repeat(rows, lists.value_lengths().to_numpy())[kept])], ["key", "row"])
-    return run
-
-
-def _full_sets(words: int, wanted):
-    """Sets of the texts that may be wanted, so that the others are not dealt out."""
-    def run(batches):
-        for batch in batches:
-            rows = batch.column(batch.schema.get_field_index("row")).to_numpy()
-            batch = batch.filter(pa.array(may_hold(wanted.value, rows)))
-            for piece in chunks(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column(piece.schema.get_field_index("row")),
-                     pa.array([s.tobytes() for s in sets_of(piece, words)], pa.binary())], ["row", "shingles"])
-    return run
-
-
-def _compare(t: Threshold):
-    """Compare each member of a list with the centre; list the differences where others may link."""
-    def run(batches):
-        for batch in batches:
-            linked, keys = [], []
-            centre_ids = batch.column(0).to_numpy()
-            for i in range(batch.num_rows):
-                centre = np.frombuffer(batch.column(3)[i].as_buffer(), np.uint64)
-                own = np.frombuffer(batch.column(4)[i].as_buffer(), np.uint64)
-                shared = np.isin(own, centre, assume_unique=True)
-                linked.append(t.links(len(own), len(centre), int(shared.sum())))
-                if batch.column(2)[i].as_py():
-                    salt = int(centre_ids[i]) % 2**64
-                    more = own[~shared][:t.differing(len(own)) + 1]
-                    less = centre[~np.isin(centre, own, assume_unique=True)][:t.differing(len(own)) + 1 - len(more)]
-                    keys.append(np.concatenate([mix(more, salt), mix(less, salt + 1)]).view(np.int64))
-                else:
-                    keys.append([])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(keys, pa.list_(pa.int64()))],
-                ["centre", "row", "linked", "keys"])
-    return run
-
-
-def _stars(listed: DataFrame) -> DataFrame:
-    """(centre, row, more): each member of a list with its smallest; ``more`` where the list has others.
-
-    Lists whose members are all linked to one text already are done.
-    """
-    lists = (listed.groupBy("key").agg(F.min("row").alias("centre"), F.max("row").alias("last"),
-                                       F.count(F.lit(1)).alias("members"), F.max("open").alias("open"))
-             .where((F.col("centre") != F.col("last")) & F.col("open"))
-             .select("key", "centre", (F.col("members") > 2).alias("more")))
-    return (listed.join(lists, "key").where(F.col("row") != F.col("centre"))
-            .groupBy("centre", "row").agg(F.max("more").alias("more")))
-
-
-def _possible(t: Threshold):
-    """Pairs of a list's members that may link, where one isn't linked to the centre."""
-    def run(members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values("linked")
-        row, n = members["row"].to_numpy(), members["n"].to_numpy()
-        profiles = np.stack([np.frombuffer(p, np.uint8) for p in members["profile"]]).astype(np.int16)
-        pairs = []
-        for i in range(int((~members["linked"]).sum())):
-            # The counts differ by no more than the sets do.
-            differing = np.abs(profiles[i + 1:] - profiles[i]).sum(1)
-            total = n[i + 1:] + n[i]
-            ok = np.flatnonzero(differing <= total - 2 * -(-t.num * total // (t.num + t.den))) + i + 1
-            pairs.append(np.stack([np.minimum(row[i], row[ok]), np.maximum(row[i], row[ok])], 1))
-        return pd.DataFrame(np.concatenate(pairs) if pairs else np.zeros((0, 2), np.int64), columns=["centre", "row"])
+                     pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "row", "n", "h1", "h2", "keys"])
     return run
 
 
@@ -244,50 +147,10 @@ def similar_texts(docs: DataFrame, words: int = 5, num: int = 80, den: int = 100
     t = Threshold(num, den)
     texts = docs.select("doc_id", "text").withColumn("row", row_key())
     signed = saved(texts.mapInArrow(_signatures(words, t, choose_border(t)),
-                                    "doc_id long, row long, n long, h1 long, h2 long, keys array<long>, profile binary"), "signatures")
-    classes = saved(signed.where("n > 0").groupBy("n", "h1", "h2").agg(
-        F.min("doc_id").alias("doc_id"), F.min("row").alias("row")), "classes")
-
-    # Most keys belong to one set only; they are counted, but not dealt out again with their rows.
-    keyed = saved(signed.where("n > 0").join(classes.select("row"), "row", "left_semi").select("row", "keys"), "keys")
-    repeated = key_filter(keyed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-                          .where("n > 1").select("key"))
-    stars = saved(_stars(keyed.mapInArrow(_listed(repeated), "key long, row long").withColumn("open", F.lit(True))), "stars")
-    wanted = stars.select(F.col("centre").alias("row")).union(stars.select("row")).distinct()
-    sets = saved(texts.mapInArrow(_full_sets(words, key_filter(wanted)), "row long, shingles binary")
-                 .join(wanted, "row", "left_semi").dropDuplicates(["row"]), "sets")
-    profiles = saved(signed.join(wanted, "row", "left_semi").select("row", "n", "profile").dropDuplicates(["row"]), "profiles")
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        return saved(
-            pairs.join(sets.select(F.col("row").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
-            .join(sets, "row").select("centre", "row", "more", "of_centre", "shingles")
-            .mapInArrow(_compare(t), "centre long, row long, linked boolean, keys array<long>"), "compared")
-
-    links = None
-    while not stars.isEmpty():
-        compared = compare(stars)
-        around = (compared.groupBy("centre").agg(F.count(F.lit(1)).alias("members"), F.bool_and("linked").alias("done"))
-                  .where((F.col("members") > 1) & ~F.col("done")).select("centre", "members"))
-        rest = compared.join(around, "centre")
-        pairs = (rest.where(F.col("members") <= TOGETHER).select("centre", "row", "linked").join(profiles, "row")
-                 .groupBy("centre").applyInPandas(_possible(t), "centre long, row long").distinct())
-        among = compare(pairs.withColumn("more", F.lit(False)))
-        found = compared.unionByName(among).where("linked").select(F.col("centre").alias("a"), F.col("row").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        stars = saved(_stars(rest.where(F.col("members") > TOGETHER).select(
-            F.explode("keys").alias("key"), "row", (~F.col("linked")).alias("open"))), "stars")
-
-    classes = classes.withColumn("key", F.col("row"))
-    if links is not None:
-        reach = components(links).withColumnRenamed("node", "row")
-        least = reach.join(classes, "row").groupBy("root").agg(F.min("doc_id").alias("least"))
-        classes = (classes.join(reach.join(least, "root"), "row", "left")
-                   .select("n", "h1", "h2", F.coalesce("root", "key").alias("key"), F.coalesce("least", "doc_id").alias("doc_id")))
-    return (signed.select("doc_id", "row", "n", "h1", "h2")
-            .join(classes.select("n", "h1", "h2", "key", F.col("doc_id").alias("component_id")), ["n", "h1", "h2"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "row", "key"))
+                                    "doc_id long, row long, n long, h1 long, h2 long, keys array<long>"), "signatures")
+    classes = one_of_each_set(signed)
+    possible = saved(possible_groups(signed.join(classes.select("row"), "row", "left_semi").select("row", "keys")), "possible")
+    return with_groups(signed, classes, split_groups(full_sets(texts, possible, words), sets_alike(num, den)))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,3 +107,10 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
         for i in range(size):
             total = (total + words[i:len(words) - size + 1 + i]) * np.uint64(_STEP)
     return mix(total, 3)
+
+
+def shingle_sets(column: pa.Array, size: int, classes: np.ndarray = SPACED) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text of a column."""
+    hashes, bounds = word_hashes(column, classes)
+    for i in range(len(column)):
+        yield np.unique(shingle_hashes(hashes[bounds[i]:bounds[i + 1]], size))

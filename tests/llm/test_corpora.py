@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakeward.llm import decontaminate, language, licenses, main_text, mixture, nearest, repeats, similar_sets, token_files, urls
+from lakeward.llm import (decontaminate, groups, language, licenses, main_text, mixture, near_copies, nearest, repeats, similar_sets,
+                          token_files, urls)
 
 RNG = random.Random(7)
 VOCABULARY = ["".join(RNG.choices("abcdefghij", k=RNG.randint(2, 7))) for _ in range(400)]
@@ -49,8 +50,12 @@ def shingles(text: str | None, k: int) -> frozenset:
     return frozenset(tuple(words[i:i + k]) for i in range(max(1, len(words) - k + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize(("k", "num"), [(3, 90), (5, 80)])
-def test_similar_texts_match_all_pairs(docs, k, num):
+@pytest.mark.parametrize("rows", [1000, 3])
+@pytest.mark.parametrize(("operator", "k", "num"), [(similar_sets.similar_texts, 3, 90), (similar_sets.similar_texts, 5, 80),
+                                                    (near_copies.near_copies, 2, 80)])
+def test_similar_texts_match_all_pairs(docs, monkeypatch, operator, k, num, rows):
+    monkeypatch.setattr(groups, "PIECE_ROWS", rows)
+    monkeypatch.setattr(groups, "PIVOTS", 1)
     sets = [shingles(t, k) for t in TEXTS]
     least = list(range(len(sets)))
     for _ in sets:
@@ -58,7 +63,7 @@ def test_similar_texts_match_all_pairs(docs, k, num):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= num * len(a | b):
                     least[i] = least[j] = min(least[i], least[j])
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_sets.similar_texts(docs, k, num, 100).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in operator(docs, k, num, 100).collect()}
     assert got == {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
