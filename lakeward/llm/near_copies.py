@@ -32,9 +32,8 @@ MARGIN = 0.13
 STEP = 128
 
 _rng = np.random.default_rng(20)
-# Hash i of x is the 32-bit number FACTORS[i] * x + ADDED[i].
+# Hash i of x is the 32-bit number FACTORS[i] * x.
 FACTORS = _rng.integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-ADDED = _rng.integers(0, 2**32, BANDS * ROWS, np.uint32)
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -42,7 +41,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     short = (mix(shingles, 31) >> np.uint64(32)).astype(np.uint32)
     least = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
     for start in range(0, len(short), STEP):
-        np.minimum(least, (short[start:start + STEP, None] * FACTORS + ADDED).min(0), out=least)
+        np.minimum(least, (short[start:start + STEP, None] * FACTORS).min(0), out=least)
     return least
 
 
