@@ -6,7 +6,7 @@ and decide types with higher-order functions. Nothing is exploded or
 shuffled until the final per-column rows, and no Python worker is involved.
 
 Parsing follows the defaults of the common dataframe CSV reader: comma
-separator, double-quote quoting, the first line names the columns, a set of
+separator, double-quote quoting, blank lines skipped, the first line names the columns, a set of
 null spellings, and int64 / float64 / bool / object as column types.
 """
 
@@ -96,8 +96,8 @@ def parse_heads(df: DataFrame, max_rows: int | None) -> DataFrame:
            .withColumn("__text", F.expr("regexp_replace(head, '^\\uFEFF', '')"))
            .withColumn("__parts", F.expr("split(__text, '\\n', -1)"))
            .withColumn("__lines", F.expr(
-               "CASE WHEN size(__parts) >= 2 THEN transform(slice(__parts, 1, size(__parts) - 1), "
-               "l -> regexp_replace(l, '\\r$', '')) END"))
+               "nullif(filter(transform(slice(__parts, 1, size(__parts) - 1), l -> regexp_replace(l, '\\r$', '')), "
+               "l -> NOT l rlike '^[ \\t]*$'), array())"))
            .withColumn("__hdr", F.expr(
                f"transform(slice(__lines, 1, 1), l -> {fields_sql('l')})[0]"))
            .withColumn("__data", F.expr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import csvhead
 from lakeward.operators.catalog import active, recover_columns, ws_trim
+from lakeward.operators.lineage import process_pairs
 from lakeward.operators.listing import object_qn
 
 
@@ -79,3 +80,28 @@ def stale_descriptions(catalog_assets: DataFrame, object_heads: DataFrame, head_
             .select("guid", "qualified_name", "fetched_at", F.array_sort(F.array_except(told, now)).alias("gone_columns"),
                     F.array_sort(F.array_except(now, told)).alias("new_columns"), F.array_sort(retyped).alias("retyped_columns"))
             .where((F.size("gone_columns") > 0) | (F.size("new_columns") > 0) | (F.size("retyped_columns") > 0)))
+
+
+def schema_change_impact(history: DataFrame, head_history: DataFrame, matches: DataFrame, db_columns: DataFrame,
+                         lineage_edges: DataFrame) -> DataFrame:
+    """Warehouse columns fed by a lake-file column that was dropped or retyped.
+
+    ``history`` has the changes (``object_columns_history``), ``matches`` the warehouse table of each
+    object. A break still stands if the newest readable fetch lacks the column, or its earlier type.
+    readers counts the other assets that the warehouse table feeds directly.
+    """
+    broken = (history.where(F.col("change").isin("dropped", "retyped"))
+              .join(matches.where("warehouse_qn is not null").select("qualified_name", "warehouse_qn"), "qualified_name")
+              .withColumn("column_key", F.lower("column_name")))
+    columns = db_columns.select(F.col("table_qn").alias("warehouse_qn"), F.lower("name").alias("column_key"),
+                                F.col("column_qn").alias("warehouse_column_qn"), F.col("data_type").alias("warehouse_type")).distinct()
+    newest = (fetched_columns(head_history.select("bucket", "key", "fetched_at", "head", "error"))
+              .join(broken.select("qualified_name").distinct(), "qualified_name", "left_semi")
+              .groupBy("qualified_name").agg(F.max_by("columns", "fetched_at").alias("now")))
+    fed = (process_pairs(lineage_edges).where("src != dst").groupBy(F.col("src").alias("warehouse_qn"))
+           .agg(F.count(F.lit(1)).alias("readers")))
+    stands = F.exists("now", lambda c: (F.lower(c["name"]) == F.col("column_key"))
+                      & ((F.col("change") == "dropped") | (c["type"] == F.col("old_type"))))
+    return (broken.join(columns, ["warehouse_qn", "column_key"]).join(newest, "qualified_name").join(fed, "warehouse_qn", "left")
+            .select("qualified_name", "fetched_at", "column_name", "warehouse_column_qn", "change", "new_type", "warehouse_type",
+                    (~stands).alias("still_open"), F.coalesce("readers", F.lit(0)).cast("bigint").alias("readers")))

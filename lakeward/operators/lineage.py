@@ -33,17 +33,22 @@ def table_lineage(matches: DataFrame, tables: DataFrame) -> DataFrame:
         F.struct(F.concat(F.lit("ETL: "), S, F.lit(ARROW), W).alias("name"),
                  F.col("source_qn").alias("src_qn"), F.col("warehouse_qn").alias("dst_qn"),
                  F.concat(F.lit("End-to-end lineage from "), S, F.lit(" to "), W,
-                          F.lit(", intermediated by S3.")).alias("description")),
+                          F.lit(", intermediated by S3.")).alias("description"),
+                 F.concat(F.lit("-- ETL process from "), S, F.lit(" to "), W, F.lit(" via S3")).alias("sql")),
         F.struct(F.concat(F.lit("Extract: "), S, F.lit(ARROW), K).alias("name"),
                  F.col("source_qn").alias("src_qn"), F.col("qualified_name").alias("dst_qn"),
                  F.concat(F.lit("Extract data from PostgreSQL "), S, F.lit(" to S3 object "), K)
-                 .alias("description")),
+                 .alias("description"),
+                 F.concat(F.lit("-- Extract from PostgreSQL to S3\nSELECT * FROM "), S,
+                          F.lit(";\n-- Output to: s3://"), "bucket", F.lit("/"), K).alias("sql")),
         F.struct(F.concat(F.lit("Load: "), K, F.lit(ARROW), W).alias("name"),
                  F.col("qualified_name").alias("src_qn"), F.col("warehouse_qn").alias("dst_qn"),
                  F.concat(F.lit("Load data from S3 object "), K, F.lit(" to Snowflake table "), W)
-                 .alias("description")))
+                 .alias("description"),
+                 F.concat(F.lit("-- Load from S3 to Snowflake\nCOPY INTO "), W, F.lit(" \nFROM @s3_stage/"), K,
+                          F.lit("\nFILE_FORMAT = (TYPE = 'CSV' FIELD_DELIMITER = ',' SKIP_HEADER = 1);")).alias("sql")))
     return m.select(F.col("qualified_name").alias("via_qn"), F.inline(edges)) \
-        .select("via_qn", "name", "src_qn", "dst_qn", "description")
+        .select("via_qn", "name", "src_qn", "dst_qn", "description", "sql")
 
 
 def column_lineage(matches: DataFrame, tables: DataFrame, mapped: DataFrame) -> DataFrame:
@@ -66,16 +71,17 @@ def column_lineage(matches: DataFrame, tables: DataFrame, mapped: DataFrame) ->
         F.concat(P, F.lit(ARROW), Q).alias("name"),
         F.concat(F.lit("Direct column lineage: "), S, F.lit("."), P, F.lit(ARROW), W, F.lit("."), Q,
                  F.lit(" (via S3 "), F.col("key"), F.lit(")")).alias("description"),
-        F.concat(F.lit("ETL: "), S, F.lit(ARROW), W).alias("parent_name"))
+        F.concat(F.lit("ETL: "), S, F.lit(ARROW), W).alias("parent_name"),
+        F.concat(F.lit("-- Column mapping: "), P, F.lit(" -> "), Q, F.lit(" via S3 column "), "file_column").alias("sql"))
 
 
 def new_edges(table_edges: DataFrame, column_edges: DataFrame) -> DataFrame:
-    """Built edges in one frame: kind, name, src_qn, dst_qn, via_qn, parent_name, description."""
+    """Built edges in one frame: kind, name, src_qn, dst_qn, via_qn, parent_name, description, sql."""
     t = table_edges.select(F.lit("Process").alias("kind"), "name", "src_qn", "dst_qn", "via_qn",
-                           F.lit(None).cast("string").alias("parent_name"), "description")
+                           F.lit(None).cast("string").alias("parent_name"), "description", "sql")
     c = column_edges.select(F.lit("ColumnProcess").alias("kind"), "name",
                             F.col("src_column_qn").alias("src_qn"), F.col("dst_column_qn").alias("dst_qn"),
-                            "via_qn", "parent_name", "description")
+                            "via_qn", "parent_name", "description", "sql")
     return t.unionByName(c)
 
 
@@ -96,15 +102,26 @@ def edges_as_catalog_rows(built: DataFrame, table_edges: DataFrame, create_time,
         F.col("kind").alias("type_name"), "name", F.lit(connection).alias("connection_qn"),
         F.array("src_qn").alias("inputs"), F.array("dst_qn").alias("outputs"),
         F.when(F.col("kind") == "ColumnProcess", F.col("parent_guid")).alias("parent_guid"),
-        F.lit("ACTIVE").alias("status"), "description", F.concat(F.lit("-- copied through "), "via_qn").alias("sql"),
+        F.lit("ACTIVE").alias("status"), "description", "sql",
         F.lit(created_by).alias("created_by"), F.lit(create_time).cast("timestamp").alias("create_time"))
 
 
+def _through_objects(edges: DataFrame, prefix: str) -> DataFrame:
+    """(edge_guid) of edges between two tables that are both linked to one object below ``prefix``, and of their column edges."""
+    pairs = process_pairs(edges)
+    into = pairs.where(F.col("dst").startswith(prefix)).select("src", F.col("dst").alias("object"))
+    out = pairs.where(F.col("src").startswith(prefix)).select(F.col("src").alias("object"), "dst")
+    ends = into.join(out, "object").select(F.array("src").alias("inputs"), F.array("dst").alias("outputs")).distinct()
+    tables = edges.where(F.col("type_name") == "Process").join(ends, ["inputs", "outputs"], "left_semi").select("edge_guid")
+    columns = edges.join(tables.select(F.col("edge_guid").alias("parent_guid")), "parent_guid", "left_semi").select("edge_guid")
+    return tables.unionByName(columns)
+
+
 def refresh_lineage(lineage_edges: DataFrame, new_rows: DataFrame,
                     connection: str = LAKE_CONNECTION, bucket: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(removed, refreshed): drop the ACTIVE edges of the connection and add the new rows once.
 
-    With a ``bucket``, only edges that name one of its objects, or join the same
+    With a ``bucket``, only edges that name one of its objects, lead through one, or join the same
     two ends as a new edge, are dropped. A DELETED edge that is built again is replaced.
     """
     new_rows = new_rows.dropDuplicates(["edge_guid"]).select(*lineage_edges.columns)
@@ -112,10 +129,12 @@ def refresh_lineage(lineage_edges: DataFrame, new_rows: DataFrame,
     if bucket is not None:
         prefix = f"{connection}/{bucket}/"
         ends = ["type_name", "inputs", "outputs"]
-        lineage_edges = lineage_edges.join(new_rows.select(*ends, F.lit(True).alias("rebuilt")).distinct(), ends, "left")
+        through = _through_objects(lineage_edges, prefix).distinct().withColumn("through", F.lit(True))
+        lineage_edges = (lineage_edges.join(new_rows.select(*ends, F.lit(True).alias("rebuilt")).distinct(), ends, "left")
+                         .join(through, "edge_guid", "left"))
         named = F.concat(*[F.coalesce(c, F.array().cast("array<string>")) for c in (F.col("inputs"), F.col("outputs"))])
-        is_removed = is_removed & (F.col("rebuilt").isNotNull() | F.exists(named, lambda x: F.coalesce(
-            x.startswith(prefix), F.lit(False))) | F.coalesce(F.col("sql").contains(prefix), F.lit(False)))
+        is_removed = is_removed & (F.col("rebuilt").isNotNull() | F.col("through").isNotNull() | F.exists(
+            named, lambda x: F.coalesce(x.startswith(prefix), F.lit(False))) | F.coalesce(F.col("sql").contains(prefix), F.lit(False)))
     removed = lineage_edges.where(is_removed)
     kept = (lineage_edges.where(~is_removed).select(*new_rows.columns)
             .join(new_rows.select("edge_guid"), "edge_guid", "left_anti"))

@@ -1,9 +1,7 @@
 """Recorded model answers: settling retries, reading classifications and descriptions, building requests.
 
 Answers are rows of a response table, so reading them is plain DataFrame
-work; ``run_model`` is the one place a caller-supplied function is invoked,
-batched through Arrow and persisted by request id so retried tasks reuse
-earlier answers.
+work. ``requests`` sends what is still open.
 """
 
 from __future__ import annotations
@@ -177,42 +175,15 @@ def build_model_requests(metadata: DataFrame, sniffed: DataFrame, include_sample
                        rid.alias("request_id"))
 
 
-def run_model(requests: DataFrame, fn, store_path: str | None = None) -> DataFrame:
-    """Call ``fn`` (a list of prompts -> list of (text, error)) once per distinct request.
-
-    Calls run in Arrow batches on executors; a failing call becomes an
-    error row and never stops the batch. With ``store_path`` the answers
-    are written there, keyed by request id, and earlier answers are reused.
-    """
-    import pandas as pd
-    from pyspark.errors import AnalysisException
-
-    distinct = requests.select("request_id", "prompt").dropDuplicates(["request_id"])
-    spark = requests.sparkSession
-    if store_path:
-        try:
-            known = spark.read.parquet(store_path)
-            distinct = distinct.join(known.select("request_id"), "request_id", "left_anti")
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-
-    def call(batches):
-        for b in batches:
-            texts, errors = [], []
-            for prompt in b["prompt"]:
-                try:
-                    t, e = fn([prompt])[0]
-                except Exception as exc:
-                    t, e = None, f"{type(exc).__name__}: {exc}"
-                texts.append(t)
-                errors.append(e)
-            yield pd.DataFrame({"request_id": b["request_id"], "response_text": texts, "error": errors})
-    answers = distinct.mapInPandas(call, "request_id string, response_text string, error string")
-    if store_path:
-        answers.write.mode("append").parquet(store_path)
-        answers = spark.read.parquet(store_path)
-    return requests.join(answers, "request_id", "left")
+def own_ratings(rule_cls: DataFrame, model_cls: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Rule ratings, replaced by the model's for discovered objects that have one; ``source`` tells which."""
+    fields = ["has_pii", "pii_types", "sensitivity_level", "confidentiality", "integrity", "availability", "confidence",
+              "sensitive_columns"]
+    by_model = (model_cls.join(metadata.select(F.col("qualified_name").alias("asset_qn")), "asset_qn", "left_semi")
+                .select("asset_qn", F.struct(F.col("status").alias("source"), *fields).alias("m")))
+    own = F.coalesce("m", F.struct(F.lit("rules").alias("source"), *fields))
+    return (rule_cls.select("asset_qn", *fields).join(by_model, "asset_qn", "left").select("asset_qn", own.alias("own"))
+            .select("asset_qn", "own.*").withColumn("pii_types", F.array_compact("pii_types")))
 
 
 def enrich_assets_with_model(metadata: DataFrame, responses: DataFrame, descriptions: DataFrame,

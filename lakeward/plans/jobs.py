@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions import rules
 from lakeward.operators import (catalog, classify, curate, events, inventory, lineage, listing, matching,
-                                model, runs)
+                                model, requests, runs, subjects)
 from lakeward.plans import queries as Q
 from lakeward.session import checkpoint_root, materialize, run_folder
 from lakeward.sources.tables import Tables
@@ -126,6 +128,17 @@ def build_lineage(spark: SparkSession, base: str, out: str | None = None) -> Dat
     return _save(built.select("kind", "name", "src_qn", "dst_qn", "via_qn", "parent_name"), f"{out}/result")
 
 
+def lineage_sql(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The SQL text that explains each new edge, as stored on the written edge."""
+    t = Tables(spark, base)
+    out = _out(spark, "lineage_sql", out)
+    objs = materialize(listing.discover_objects(t.lake_objects))
+    sniffed = materialize(listing.sniff_csv_schemas(objs, t.object_heads))
+    built, _, _, rows = lineage_frames(t, objs, sniffed)
+    _save_edges(t, rows, out)
+    return _save(built.select("kind", "via_qn", "src_qn", "dst_qn", "sql"), f"{out}/result")
+
+
 def refresh_lineage(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Replace every active lake-connection edge with the built edges; return the removed ones."""
     t = Tables(spark, base)
@@ -338,6 +351,25 @@ def enrich_assets_with_model(spark: SparkSession, base: str, out: str | None = N
     return res
 
 
+def run_model_requests(spark: SparkSession, base: str, call: Callable[[dict], str], store: str | None = None) -> DataFrame:
+    """Answers to all model requests: recorded ones, and those that ``call`` gives for the rest.
+
+    Pass the same ``store`` again to go on from its answers; only failed requests are then sent again.
+    """
+    t = Tables(spark, base)
+    store = store or run_folder(spark, "model_answers")
+    open_requests = materialize(model.build_model_requests(Q._metadata(t), Q._sniffed(t)))
+    return requests.answer_requests(open_requests, Q._latest(t), call, store)
+
+
+def data_subject_index(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Where each e-mail address occurs, written as an index to look people up in."""
+    t = Tables(spark, base)
+    out = _out(spark, "data_subject_index", out)
+    places = subjects.subject_places(t.object_heads, t.documents, t.pages, t.conversations)
+    return subjects.write_index(places, f"{out}/index").select("address", "place_kind", "place_id")
+
+
 def object_state_from_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Listing snapshot with the change log applied, written as the object table."""
     t = Tables(spark, base)
@@ -357,8 +389,8 @@ def govern_lake(spark: SparkSession, base: str, out: str | None = None, bucket:
                 enable_ai: bool = False) -> DataFrame:
     """The whole governance batch over one table folder; returns the run's counts.
 
-    Catalog → lineage → rule classification and tags → one-hop propagation
-    → model answers, if ``enable_ai`` → inventory. With a ``bucket``, only its
+    Catalog → lineage → rule classification and tags → model answers, if ``enable_ai``
+    → one-hop propagation → inventory. With a ``bucket``, only its
     objects are cataloged and only their lineage is replaced. Every phase writes its outputs under ``out`` and appends a
     run-log row.
     """
@@ -404,27 +436,30 @@ def govern_lake(spark: SparkSession, base: str, out: str | None = None, bucket:
         return (lake,), lake.count()
     (lake,) = phase("classify", do_classify)
 
-    def do_propagate():
-        res = _save(lineage.propagate_pii(lake, snap, refreshed), f"{out}/propagation")
-        return (res,), res.count()
-    (prop,) = phase("propagate", do_propagate)
-
-    described, enriched = 0, None
+    described, enriched, own = 0, None, lake
     if enable_ai:
         def do_enrich():
             meta = listing.object_metadata(objs)
-            latest = model.latest_model_answers(t.model_responses)
+            latest = materialize(model.latest_model_answers(t.model_responses))
             desc = model.generate_asset_descriptions(meta, listing.column_counts(sniffed), latest)
-            by_model = model.classify_from_responses(latest)
+            by_model = materialize(model.classify_from_responses(latest))
             res = _save(model.enrich_assets_with_model(meta, t.model_responses, desc, by_model, lake), f"{out}/enrichment")
+            ratings = _save(model.own_ratings(lake, by_model, meta), f"{out}/own_ratings")
             n = res.where(F.col("description").isNotNull()).count()
-            return (n, (res, by_model)), n
-        described, enriched = phase("enrich", do_enrich)
+            return (n, (res, by_model), ratings), n
+        described, enriched, own = phase("enrich", do_enrich)
+
+    def do_propagate():
+        res = _save(lineage.propagate_pii(own, snap, refreshed), f"{out}/propagation")
+        return (res,), res.count()
+    (prop,) = phase("propagate", do_propagate)
 
     def do_inventory():
-        final = write_back_classifications(snap, classify.classify_lake_assets(classify.with_propagated(lake, prop)))
+        merged = classify.with_propagated(own, prop)
+        final = write_back_classifications(snap, classify.classify_lake_assets(merged))
         if enriched:
             final = write_back_model_results(final, *enriched, lake)
+            _save(governed_assets(merged, own, lake, enriched[0], rows), f"{out}/assets")
         final = _save(final, f"{out}/catalog_assets")
         d = classify.decode_classifications(final, t.connections)
         sens = inventory.sensitive_assets(d)
@@ -454,6 +489,85 @@ def govern_lake(spark: SparkSession, base: str, out: str | None = None, bucket:
     return _save(counts.select(*[F.col(c).cast("bigint") for c in COUNT_COLUMNS]), f"{out}/result")
 
 
+def governed_assets(merged: DataFrame, own: DataFrame, rule_cls: DataFrame, enriched: DataFrame, cataloged: DataFrame) -> DataFrame:
+    """Description, merged ratings and tags of each asset after a run with the model on."""
+    model_text = enriched.select("asset_qn", F.col("description").alias("by_model"), F.col("tags").alias("model_tags"))
+    text = cataloged.select(F.col("qualified_name").alias("asset_qn"), "description")
+    ratings = ["has_pii", "pii_types", "sensitivity_level", "confidentiality", "integrity", "availability"]
+    return (merged.select("asset_qn", *ratings).join(own.select("asset_qn", "source"), "asset_qn", "left")
+            .join(model_text, "asset_qn", "left").join(text, "asset_qn", "left")
+            .join(rule_cls.select("asset_qn", "tags"), "asset_qn", "left")
+            .select("asset_qn", F.coalesce("source", F.lit("propagated")).alias("status"),
+                    F.coalesce("by_model", "description").alias("description"), "has_pii",
+                    F.array_sort(F.array_compact("pii_types")).alias("pii_types"), *ratings[2:],
+                    F.coalesce("model_tags", "tags", classify.empty_strings()).alias("tags")))
+
+
+def govern_lake_with_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The governance batch with recorded model answers; returns what the catalog then says of each asset."""
+    out = _out(spark, "govern_lake", out)
+    govern_lake(spark, base, out=out, enable_ai=True)
+    return spark.read.parquet(f"{out}/assets")
+
+
+# ---------------------------------------------------------------- scheduled runs
+
+
+def last_mark(spark: SparkSession, state: str) -> dt.datetime | None:
+    """The start of the last successful run over a state folder, if there was one."""
+    try:
+        return spark.read.schema("run_start timestamp").parquet(f"{state}/marks").agg(F.max("run_start")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def scheduled_catalog_run(t: Tables, start: str, state: str, since_days: int = 30) -> DataFrame:
+    """Catalog what changed since the stored mark, and store ``start`` as the new mark once all is written.
+
+    ``state`` is a folder that the runs of one schedule share. Each run writes below a folder of its
+    own, and its mark names that folder's catalog, so a run that fails leaves mark and catalog as they were.
+    """
+    spark, run = t.spark, f"{state}/runs/{uuid.uuid4().hex}"
+    began, mark = F.lit(start).cast("timestamp"), last_mark(spark, state)
+    cat = t.catalog_assets
+    if mark is not None:
+        last = spark.read.parquet(f"{state}/marks").agg(F.max_by("catalog", "run_start")).first()[0]
+        cat = spark.read.schema(cat.schema).parquet(last)
+    since = F.lit(mark).cast("timestamp") if mark is not None else began - F.make_dt_interval(F.lit(since_days))
+    objs = listing.discover_objects(t.lake_objects.where(F.col("listed_at") <= began))
+    objs = materialize(objs.where(F.col("last_modified") > since))
+    meta = listing.object_metadata(objs)
+    sniffed = _save(listing.sniff_csv_schemas(objs, t.object_heads), f"{run}/object_columns")
+    tables = classify.db_tables(cat).limit(0)
+    found = classify.classify_columns(classify.asset_columns(tables, t.db_columns, sniffed))
+    rated = classify.classify_lake_assets(classify.classify_assets(classify.rule_assets(tables, meta), found))
+    rated = _save(rated, f"{run}/classifications")
+    created = catalog.catalog_objects(meta, cat).join(
+        listing.describe_schemas(meta, sniffed).select("qualified_name", F.col("long_text").alias("description")), "qualified_name", "left")
+    snapshot = cat.unionByName(catalog.new_asset_rows(created, cat, dt.datetime.now(dt.timezone.utc)))
+    _save(write_back_classifications(snapshot, rated), f"{run}/catalog_assets")
+    known = (catalog.active(cat).where("type_name = 'S3Object'").select("qualified_name").distinct().withColumn("known", F.lit(True)))
+    taken = _save(meta.join(known, "qualified_name", "left").select(
+        began.alias("run_start"), "qualified_name", since.alias("mark"), "size", "last_modified",
+        F.when(F.col("known"), "updated").otherwise("created").alias("action")), f"{run}/result")
+    spark.range(1).select(began.alias("run_start"), F.lit(f"{run}/catalog_assets").alias("catalog")).write.mode("append").parquet(f"{state}/marks")
+    return taken
+
+
+def scheduled_catalog_runs(spark: SparkSession, base: str, state: str | None = None,
+                           starts: tuple[str, ...] = ("2025-01-01T00:00:00Z", "2025-01-02T00:00:00Z")) -> DataFrame:
+    """The runs of a schedule, one after the other: what each took, and whether it created or updated it."""
+    t = Tables(spark, base)
+    state = state or run_folder(spark, "scheduled_catalog_runs")
+    runs_taken = [scheduled_catalog_run(t, start, state) for start in starts]
+    taken = runs_taken[0]
+    for more in runs_taken[1:]:
+        taken = taken.unionByName(more)
+    return taken
+
+
 def triggered_lake_run(spark: SparkSession, base: str, bucket_name: str = "landing-zone-main",
                        dry_run: bool = False, enable_ai: bool = False, out: str | None = None) -> DataFrame:
     """On-demand run for one bucket, with a dry-run switch; returns one status row."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators import (catalog, classify, curate, events, history, inventory, lineage, listing, matching,
-                                model, runs, values)
+                                model, review, runs, values)
 from lakeward.sources.tables import SHARED_TABLES, Tables
 
 # ---------------------------------------------------------------- shared inputs
@@ -149,6 +149,19 @@ def pii_without_tags(spark: SparkSession, base: str) -> DataFrame:
     return classify.pii_without_tags(_classified(t), t.catalog_assets)
 
 
+def reclassification_review(spark: SparkSession, base: str) -> DataFrame:
+    """Cataloged assets whose stored PII rating differs from what their columns show today."""
+    t = Tables(spark, base)
+    stored = t.catalog_assets.where("pii_classification is not null")
+    return review.reclassification_review(classify.decode_classifications(stored, t.connections), _classified(t))
+
+
+def compliance_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per regulation: covered assets, and those without its tag, an owner or a description."""
+    t = Tables(spark, base)
+    return review.compliance_report(_classified(t), _doc_status(t), t.catalog_assets)
+
+
 # ---------------------------------------------------------------- catalog
 
 
@@ -284,12 +297,12 @@ def _column_edges(t: Tables) -> DataFrame:
 
 def table_lineage(spark: SparkSession, base: str) -> DataFrame:
     """Three table-level edges per fully matched object."""
-    return _table_edges(Tables(spark, base))
+    return _table_edges(Tables(spark, base)).drop("sql")
 
 
 def column_lineage(spark: SparkSession, base: str) -> DataFrame:
     """Source-to-warehouse column edges through shared file columns."""
-    return _column_edges(Tables(spark, base))
+    return _column_edges(Tables(spark, base)).drop("sql")
 
 
 def propagate_pii(spark: SparkSession, base: str) -> DataFrame:
@@ -444,6 +457,13 @@ def object_columns_history(spark: SparkSession, base: str) -> DataFrame:
     return history.object_columns_history(t.head_history, t.catalog_assets)
 
 
+def schema_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Warehouse columns broken by dropped or retyped file columns, and who reads their table."""
+    t = Tables(spark, base)
+    changes = history.object_columns_history(t.head_history, t.catalog_assets)
+    return history.schema_change_impact(changes, t.head_history, _matches(t), t.db_columns, t.lineage_edges)
+
+
 def stale_descriptions(spark: SparkSession, base: str) -> DataFrame:
     """Catalog descriptions that no longer match the columns of the object's file."""
     t = Tables(spark, base)

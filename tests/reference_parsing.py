@@ -23,12 +23,10 @@ def parse(head, has_row, max_rows):
     if len(parts) < 2:
         return "no header line", None, None
     lines = [p[:-1] if p.endswith("\r") else p for p in parts[:-1]]
-    header = next(csv.reader([lines[0]]))
-    if lines[0] == "":
-        header = [""]
-    data = []
-    for line in lines[1:]:
-        data.append([""] if line == "" else next(csv.reader([line])))
+    lines = [line for line in lines if line.strip(" \t")]
+    if not lines:
+        return "no header line", None, None
+    header, *data = (next(csv.reader([line])) for line in lines)
     read = data if max_rows is None else data[:max_rows]
     if any(len(r) > len(header) for r in read):
         return "too many fields", None, None

@@ -84,6 +84,14 @@ def test_one_bucket_leaves_other_lineage_alone(spark):
     assert removed.count() == 5 and refreshed.count() == 1
 
 
+def test_one_bucket_takes_along_the_edges_through_its_objects(spark):
+    prefix = "default/s3/s3-lk"
+    old = _edges(spark, [("in", ["s"], [f"{prefix}/b/a.csv"], "ACTIVE", None), ("out", [f"{prefix}/b/a.csv"], ["v"], "ACTIVE", None),
+                         ("tables", ["s"], ["v"], "ACTIVE", "-- ETL process from S to V via S3"), ("other", ["s"], ["x"], "ACTIVE", None)])
+    removed, _ = lineage.refresh_lineage(old, old.where("false"), bucket="b")
+    assert {r["edge_guid"] for r in removed.collect()} == {"in", "out", "tables"}
+
+
 def test_returning_asset_gets_a_new_guid(spark):
     from pyspark.sql import functions as F
 
