@@ -36,6 +36,8 @@ BLOCKS = set(("address article aside blockquote body center dd details dialog di
               "form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody "
               "tfoot thead tr ul caption").split())
 HEADINGS = ("h1", "h2", "h3")
+# Texts that may well recur inside articles, such as the same heading on all recipes.
+RUNNING = set("h1 h2 h3 h4 h5 h6 p li dt dd td th pre blockquote figcaption caption b i em strong a span".split())
 # Never part of an article.
 LEFT_OUT = set(("head script style template noscript nav footer aside form dialog menu iframe object svg canvas button select "
                 "option textarea input audio video noembed noframes xmp title search").split())
@@ -342,10 +344,10 @@ def induce(pages: list[str]) -> tuple[list[str], list[str]]:
     found = [content(tree, same, len(trees) - 1) for tree in trees]
     every = {root.path() for root, _, _ in found if root is not None}
     paths = sorted(p for p in every if not any(p != q and p.startswith(q + "/") for q in every))
-    # What two pages have in common inside their content may be chance.
+    # What two pages have in common inside their content may be chance, and headings and sentences belong to it.
     chance = len(trees) < 3 or any(named for _, named, _ in found)
     template = {signature(e) for _, _, constant in found for e in constant
-                if not (chance and any(f"{e.path()}/".startswith(p + "/") for p in paths))}
+                if not ((chance or e.tag in RUNNING) and any(f"{e.path()}/".startswith(p + "/") for p in paths))}
     return [p for p in paths if p], sorted(template)
 
 

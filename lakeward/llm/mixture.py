@@ -32,9 +32,9 @@ def source_targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
     # What is left for a source and those after it, if all before it are at their limit.
     left = total - (F.sum(limit).over(filled) - limit)
     weights = F.sum("weight").over(everything) - (F.sum("weight").over(filled) - F.col("weight"))
-    level = sizes.withColumn("level", left / weights).withColumn("limit", limit)
+    level = sizes.withColumn("level", left / weights).withColumn("limit", limit).withColumn("place", F.row_number().over(filled))
     level = level.withColumn("open", F.col("level") * F.col("weight") < F.col("limit"))
-    first = F.min(F.when(F.col("open"), F.struct(F.col("source_size") / F.col("weight"), "weight", "level"))).over(everything)
+    first = F.min(F.when(F.col("open"), F.struct("place", "level"))).over(everything)
     return level.withColumn("first", first).select(
         "source", "source_size",
         F.least("limit", F.coalesce(F.col("first.level") * F.col("weight"), F.col("limit"))).cast("double").alias("target"))

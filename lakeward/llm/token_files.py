@@ -57,27 +57,30 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
+    """The tokenizer, a pattern of the tokens that it finds in the text itself, and the parts seen so far."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    added = [re.escape(t.content.encode()) for t in tokenizer.get_added_tokens_decoder().values() if t.content]
+    return tokenizer, re.compile(b"|".join(added) or rb"(?!)", re.IGNORECASE), {}
 
 
 def _encode(path: str, end: int):
     """Token ids of each text, two bytes each if the tokenizer has no more, else four.
 
     The tokenizer ignores case and never joins characters across white space,
-    so each part between white space is encoded once and remembered.
+    so each part between white space is encoded once and remembered. Texts with
+    special tokens, such as an end of text, are encoded as a whole.
     """
     def run(batches):
-        tokenizer, known = _tokenizer(os.path.expandvars(path))
+        tokenizer, special, known = _tokenizer(os.path.expandvars(path))
         width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         last = np.array([end], width).tobytes()
         for batch in batches:
             for piece in chunks(batch):
                 texts = piece.column(piece.schema.get_field_index("text")).fill_null("").cast(pa.binary()).to_pylist()
-                parts = [SIGNS.sub(rb" \1", t.lower()).split() for t in texts]
+                whole = {i: t for i, t in enumerate(texts) if special.search(t)}
+                parts = [[] if i in whole else SIGNS.sub(rb" \1", t.lower()).split() for i, t in enumerate(texts)]
                 new = list({w for p in parts for w in p} - known.keys())
                 if len(known) + len(new) > REMEMBERED:
                     known.clear()
@@ -85,6 +88,8 @@ def _encode(path: str, end: int):
                 known.update(zip(new, (np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch(
                     [w.decode() for w in new], add_special_tokens=False))))
                 ids = [b"".join(map(known.__getitem__, p)) + last for p in parts]
+                for i, t in whole.items():
+                    ids[i] = np.array(tokenizer.encode(t.decode(), add_special_tokens=False).ids, width).tobytes() + last
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(piece.schema.get_field_index("doc_id")), piece.column(piece.schema.get_field_index("row")),
                      pa.array(np.full(len(ids), int(width[-1]), np.int32)), pa.array(ids, pa.binary())], ["doc_id", "row", "width", "ids"])

@@ -102,6 +102,15 @@ def test_tokens_round_trip(docs):
     assert sorted(map(tuple, token_files.token_digests(token_files.write_tokens(docs, token_files.TOKENIZER, 1)).collect())) == want
 
 
+def test_special_tokens_are_encoded_as_the_library_does(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.expandvars(token_files.TOKENIZER))
+    texts = ["one<|endoftext|>Two", "<|endoftext|>", "<|ENDOFTEXT|> x", " a <|startoftext|>b", "<|endoftext |>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["ids_crc32"] for r in token_files.token_digests(token_files.write_tokens(docs, token_files.TOKENIZER, 1)).collect()}
+    assert got == {i: zlib.crc32(np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes()) for i, t in enumerate(texts)}
+
+
 def test_numbers_of_every_width_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(numbers) + 1):
@@ -137,6 +146,13 @@ def test_mixture_keeps_targets(docs):
     assert sum(t for _, t in targets) == pytest.approx(1.5 * sum(s for s, _ in targets))
 
 
+@pytest.mark.parametrize("n", [1, 2, 6, 7])
+def test_equal_sources_reach_their_share(spark, n):
+    sizes = spark.createDataFrame([(f"s{i}", 100, float((5, 2, 1)[i % 3])) for i in range(n)], "source string, source_size long, weight double")
+    targets = [r["target"] for r in mixture.source_targets(sizes, 1.5, 2.0).collect()]
+    assert sum(targets) == pytest.approx(150 * n) and max(targets) <= 200
+
+
 def test_pipeline_mixes_as_many_words_as_the_mixture_query(spark, docs):
     taken = mixture.mix_sources(docs, mixture.cycled_weights(docs)).agg(F.sum("taken")).first()[0]
     texts = corpus_pipeline.mix_to_weights(spark, docs, "").select("text").collect()
@@ -225,6 +241,14 @@ def test_content_is_found_on_all_aligned_pages():
         assert main_text.main_text(pages[3], paths, frozenset(template)) == "seven\neight"
 
 
+def test_headings_that_recur_stay():
+    # Recipes made up for the test; no page marks its article.
+    pages = [f"<body><div class=top>All recipes</div><div class=text><h1>{a}</h1><h2>Ingredients</h2><p>{a} and salt</p><h2>Method</h2><p>Boil {a}</p></div>"
+             for a in ("peas", "rice", "eggs", "corn")]
+    paths, template = main_text.induce(pages)
+    assert main_text.main_text(pages[1], paths, frozenset(template)) == "rice\nIngredients\nrice and salt\nMethod\nBoil rice"
+
+
 def test_alignment_looks_below_the_children():
     a, b = (main_text.parse(p) for p in ("<div><p><b><i></i><i></i></b></p></div>", "<div><p><u></u></p><p><b><i></i></b></p><p><u></u></p></div>"))
     shapes = main_text.Shapes()
