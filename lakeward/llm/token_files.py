@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -26,11 +27,13 @@ from lakeward.llm.words import chunks
 
 # Lengths of the four numbers that each control byte describes.
 LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], np.int64)
-# Parts of texts whose tokens a worker remembers.
-REMEMBERED = 1_000_000
+# Words whose tokens a worker remembers, and bytes of text that it splits at once.
+REMEMBERED, BYTES = 1_000_000, 4 << 20
 # The tokenizer splits a letter from a sign after it. A blank in between changes no token, and lets
 # words be remembered without their punctuation. Apostrophes are left alone: they can belong to a word.
-SIGNS = re.compile(rb"(?<=[a-z])([!-&(-/:-@\[-`{-~]+)")
+SIGNS = r"([a-z])([!-&(-/:-@\[-`{-~])"
+# Stands between words that are encoded together. As a word of its own it has a token that only words holding it share.
+MARK, TOGETHER = "\x01", 1000
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -57,12 +60,30 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
-    """The tokenizer, a pattern of the tokens that it finds in the text itself, and the parts seen so far."""
+    """The tokenizer, a pattern of the tokens that it finds in the text itself, and the words seen so far."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    added = [re.escape(t.content.encode()) for t in tokenizer.get_added_tokens_decoder().values() if t.content]
-    return tokenizer, re.compile(b"|".join(added) or rb"(?!)", re.IGNORECASE), {}
+    added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values() if t.content]
+    return tokenizer, "|".join(added), {}
+
+
+def word_tokens(tokenizer, words: list[str], width: str) -> dict[str, bytes]:
+    """The token ids of each word as bytes; many words are encoded in one call, with a mark between them."""
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    alone = [w for w in words if MARK in w or len(mark) != 1]
+    found = {w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, width).tobytes() for w in alone}
+    rest = [w for w in words if w not in found]
+    groups = [rest[i:i + TOGETHER] for i in range(0, len(rest), TOGETHER)]
+    encoded = tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)
+    size = np.dtype(width).itemsize
+    for group, tokens in zip(groups, encoded):
+        ids = np.array(tokens.ids, width)
+        marks = np.flatnonzero(ids == mark[0]) * size
+        starts, ends = [0, *(marks + size).tolist()], [*marks.tolist(), len(ids) * size]
+        data = ids.tobytes()
+        found.update(zip(group, (data[s:e] for s, e in zip(starts, ends, strict=True)), strict=True))
+    return found
 
 
 def _encode(path: str, end: int):
@@ -77,19 +98,32 @@ def _encode(path: str, end: int):
         width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         last = np.array([end], width).tobytes()
         for batch in batches:
-            for piece in chunks(batch):
-                texts = piece.column(piece.schema.get_field_index("text")).fill_null("").cast(pa.binary()).to_pylist()
-                whole = {i: t for i, t in enumerate(texts) if special.search(t)}
-                parts = [[] if i in whole else SIGNS.sub(rb" \1", t.lower()).split() for i, t in enumerate(texts)]
-                new = list({w for p in parts for w in p} - known.keys())
+            for piece in chunks(batch, limit=BYTES):
+                texts = piece.column(piece.schema.get_field_index("text")).fill_null("")
+                whole = {}
+                if special:
+                    has = pc.match_substring_regex(texts, special, ignore_case=True)
+                    whole = {int(i): texts[i].as_py() for i in np.flatnonzero(has.to_numpy(zero_copy_only=False))}
+                    texts = pc.if_else(has, pa.scalar("", texts.type), texts)
+                parts = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), SIGNS, r"\1 \2"))
+                places = parts.flatten().dictionary_encode()
+                words = places.dictionary.to_pylist()
+                new = [w for w in words if w not in known]
                 if len(known) + len(new) > REMEMBERED:
                     known.clear()
-                    new = list({w for p in parts for w in p})
-                known.update(zip(new, (np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch(
-                    [w.decode() for w in new], add_special_tokens=False))))
-                ids = [b"".join(map(known.__getitem__, p)) + last for p in parts]
+                    new = words
+                known.update(word_tokens(tokenizer, new, width))
+                # The tokens of the chunk's words one after the other, then read out once for each place of a word.
+                tokens = [known[w] for w in words]
+                lengths = np.array([len(t) for t in tokens], np.int64) // int(width[-1])
+                at = places.indices.to_numpy()
+                n, first = lengths[at], (np.cumsum(lengths) - lengths)[at]
+                ends = np.concatenate([[0], np.cumsum(n)])
+                flat = np.frombuffer(b"".join(tokens), width)[np.repeat(first - ends[:-1], n) + np.arange(ends[-1])]
+                bounds = ends[parts.offsets.to_numpy()]
+                ids = [flat[s:e].tobytes() + last for s, e in zip(bounds[:-1], bounds[1:])]
                 for i, t in whole.items():
-                    ids[i] = np.array(tokenizer.encode(t.decode(), add_special_tokens=False).ids, width).tobytes() + last
+                    ids[i] = np.array(tokenizer.encode(t, add_special_tokens=False).ids, width).tobytes() + last
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(piece.schema.get_field_index("doc_id")), piece.column(piece.schema.get_field_index("row")),
                      pa.array(np.full(len(ids), int(width[-1]), np.int32)), pa.array(ids, pa.binary())], ["doc_id", "row", "width", "ids"])
