@@ -32,6 +32,8 @@ FAMILIES = {
 }
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs.split()}
 FEATURES = 1 << 12
+# Texts whose vectors a task holds at once; each takes 64 kB while it is made.
+ROWS = 256
 UNDETERMINED = "und"
 # Letters only: ASCII letters and all non-ASCII characters.
 LETTERS = byte_classes(lambda b: b >= 128 or chr(b).isalpha())
@@ -75,7 +77,7 @@ def features(column: pa.Array) -> np.ndarray:
 
 def _vectors(batches):
     for batch in batches:
-        for piece in chunks(batch, limit=1 << 19):
+        for piece in chunks(batch, limit=1 << 19, rows=ROWS):
             yield pa.RecordBatch.from_arrays(
                 [piece.column(piece.schema.get_field_index("lang")),
                  pa.array([(v * 255).astype(np.uint8).tobytes() for v in features(piece.column(piece.schema.get_field_index("text")))],
@@ -160,11 +162,12 @@ def predict(x: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
 def _predictions(model):
     def run(batches):
         for batch in batches:
-            for piece in chunks(batch, limit=1 << 19):
+            for piece in chunks(batch, limit=1 << 19, rows=ROWS):
                 lang, score = predict(features(piece.column(piece.schema.get_field_index("text"))), model.value)
                 yield pa.RecordBatch.from_arrays(
                     [*(piece.column(i) for i in range(piece.num_columns)), pa.array(lang, pa.string()), pa.array(score, pa.float64())],
                     [*piece.schema.names, "lang_pred", "score"])
+        pa.default_memory_pool().release_unused()
     return run
 
 
@@ -174,8 +177,9 @@ def identify(texts: DataFrame, model: Model, *keep: str) -> DataFrame:
     A null text, or one without a letter, gets ``und`` and score 0, as does every
     text if the model has no language.
     """
-    schema = StructType([*(texts.schema[c] for c in (*keep, "text")), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    found = texts.select(*keep, "text").mapInArrow(_predictions(texts.sparkSession.sparkContext.broadcast(model)), schema)
+    columns = [*dict.fromkeys((*keep, "text"))]
+    schema = StructType([*(texts.schema[c] for c in columns), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    found = texts.select(*columns).mapInArrow(_predictions(texts.sparkSession.sparkContext.broadcast(model)), schema)
     some = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.families))
     return found.select(*keep, F.when(some, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
                         F.when(some, F.least(F.lit(1.0), F.col("score"))).otherwise(0.0).alias("score"))

@@ -28,7 +28,7 @@ from lakeward.llm.words import chunks
 # Lengths of the four numbers that each control byte describes.
 LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], np.int64)
 # Words whose tokens a worker remembers, and bytes of text that it splits at once.
-REMEMBERED, BYTES = 1_000_000, 4 << 20
+REMEMBERED, BYTES = 400_000, 4 << 20
 # The tokenizer splits a letter from a sign after it. A blank in between changes no token, and lets
 # words be remembered without their punctuation. Apostrophes are left alone: they can belong to a word.
 SIGNS = r"([a-z])([!-&(-/:-@\[-`{-~])"
@@ -127,6 +127,7 @@ def _encode(path: str, end: int):
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(piece.schema.get_field_index("doc_id")), piece.column(piece.schema.get_field_index("row")),
                      pa.array(np.full(len(ids), int(width[-1]), np.int32)), pa.array(ids, pa.binary())], ["doc_id", "row", "width", "ids"])
+        pa.default_memory_pool().release_unused()
     return run
 
 

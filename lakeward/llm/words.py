@@ -52,12 +52,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def chunks(batch: pa.RecordBatch, text: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``limit`` bytes of text each, so that working memory stays bounded."""
+def chunks(batch: pa.RecordBatch, text: str = "text", limit: int = CHUNK_BYTES,
+           rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``limit`` bytes of text and at most ``rows`` rows each, so that working memory stays bounded."""
     _, offsets = text_bytes(batch.column(batch.schema.get_field_index(text)))
     start, n = 0, batch.num_rows
     while start < n:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        end = min(end, start + rows)
         yield batch.slice(start, min(end, n) - start)
         start = end
 
