@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions import rules
+from lakeward.operators.components import strong_components
 from lakeward.operators.listing import LAKE_CONNECTION
 from lakeward.session import materialize
 
@@ -336,74 +337,20 @@ def dangling_lineage(lineage_edges: DataFrame, catalog_assets: DataFrame, db_col
 def lineage_cycles(lineage_edges: DataFrame) -> DataFrame:
     """Assets on lineage cycles, grouped by strongly connected component.
 
-    Nodes without an incoming or outgoing edge inside the remaining graph
-    cannot be on a cycle and are trimmed first. Components are then found
-    by min-label colouring: forward propagation gives every node the
-    smallest name that reaches it; a node whose colour is its own name is a
-    root, and its component is the set of same-coloured nodes that reach it
-    backwards. Components found are removed and the rest coloured again.
+    Returns asset_qn, component (the smallest name in it) and size. An asset
+    that only feeds itself is a component of size 1. Names are numbered first,
+    so that the rounds of the search move numbers only.
     """
     pairs = materialize(process_pairs(lineage_edges))
-    self_loops = pairs.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
-    edges = pairs.where(F.col("src") != F.col("dst"))
-    # Trim nodes that cannot lie on a cycle of length two or more.
-    edges = materialize(edges)
-    n_edges = edges.count()
-    while True:
-        has_in = edges.select(F.col("dst").alias("node")).distinct()
-        has_out = edges.select(F.col("src").alias("node")).distinct()
-        core = has_in.join(has_out, "node")
-        trimmed = materialize(edges.join(core.withColumnRenamed("node", "src"), "src", "left_semi")
-                                .join(core.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-        n_trimmed = trimmed.count()
-        edges = trimmed
-        if n_trimmed == n_edges:
-            break
-        n_edges = n_trimmed
-    spark = lineage_edges.sparkSession
-    found = []
-    nodes = materialize(edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct())
-    while not nodes.isEmpty():
-        # Forward colouring to a fixed point.
-        color = nodes.select("node", F.col("node").alias("color"))
-        while True:
-            incoming = (edges.join(color.withColumnRenamed("node", "src"), "src")
-                        .groupBy(F.col("dst").alias("node")).agg(F.min("color").alias("c_in")))
-            new = materialize(color.join(incoming, "node", "left").select(
-                "node", F.least("color", F.coalesce("c_in", "color")).alias("color"),
-                F.coalesce(F.col("c_in") < F.col("color"), F.lit(False)).alias("changed")))
-            color = new.select("node", "color")
-            if new.where("changed").isEmpty():
-                break
-        # Backward reach from each root inside its colour.
-        same = (edges.join(color.withColumnRenamed("node", "src").withColumnRenamed("color", "cs"), "src")
-                .join(color.withColumnRenamed("node", "dst").withColumnRenamed("color", "cd"), "dst")
-                .where(F.col("cs") == F.col("cd")).select("src", "dst", F.col("cs").alias("color")))
-        same = materialize(same)
-        member = materialize(color.where(F.col("node") == F.col("color")))
-        frontier = member
-        while True:
-            nxt = (frontier.join(same.withColumnRenamed("dst", "node"), ["node", "color"])
-                   .select(F.col("src").alias("node"), "color").distinct()
-                   .join(member, ["node", "color"], "left_anti"))
-            nxt = materialize(nxt)
-            if nxt.isEmpty():
-                break
-            member = member.unionByName(nxt)
-            frontier = nxt
-        member = materialize(member)
-        found.append(member)
-        nodes = materialize(nodes.join(member, "node", "left_anti"))
-        edges = materialize(edges.join(member.withColumnRenamed("node", "src"), "src", "left_anti")
-                              .join(member.withColumnRenamed("node", "dst").drop("color"), "dst", "left_anti")
-                              .select("src", "dst"))
-    comps = spark.createDataFrame([], "node string, color string")
-    for m in found:
-        comps = comps.unionByName(m)
-    sizes = comps.groupBy("color").agg(F.count(F.lit(1)).alias("size"))
-    sized = comps.join(sizes, "color")
-    multi = sized.where(F.col("size") >= 2).select(F.col("node").alias("asset_qn"),
-                                                  F.col("color").alias("component"), "size")
-    loops = (self_loops.join(sized.where(F.col("size") >= 2).select("node"), "node", "left_anti")
-             .select(F.col("node").alias("asset_qn"), F.col("node").alias("component"), F.lit(1).alias("size")))
-    return multi.unionByName(loops).select("asset_qn", "component", F.col("size").cast("bigint"))
+    names = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("asset_qn")).distinct()
+                        .withColumn("node", F.monotonically_increasing_id()))
+    edges = (pairs.where(F.col("src") != F.col("dst"))
+             .join(names.select(F.col("asset_qn").alias("src"), F.col("node").alias("from")), "src")
+             .join(names.select(F.col("asset_qn").alias("dst"), F.col("node").alias("to")), "dst")
+             .select(F.col("from").alias("src"), F.col("to").alias("dst")))
+    members = materialize(strong_components(edges).join(names, "node").select("asset_qn", "component"))
+    named = members.groupBy("component").agg(F.min("asset_qn").alias("name"), F.count(F.lit(1)).alias("size"))
+    loops = (pairs.where(F.col("src") == F.col("dst")).select(F.col("src").alias("asset_qn")).distinct()
+             .join(members, "asset_qn", "left_anti"))
+    return (members.join(named, "component").select("asset_qn", F.col("name").alias("component"), "size")
+            .unionByName(loops.select("asset_qn", F.col("asset_qn").alias("component"), F.lit(1).cast("long").alias("size"))))

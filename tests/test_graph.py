@@ -70,6 +70,17 @@ def test_cycles_on_built_graph(spark):
     assert got == _tarjan(_graph(pairs))
 
 
+def test_cycles_behind_long_chains(spark):
+    names = [f"n{i * 7919 % 1000:03}" for i in range(100)]
+    pairs = list(zip(names, names[1:])) + [(names[99], names[80]), (names[60], names[40]), (names[50], names[45])]
+    cycles = {r["asset_qn"]: (r["component"], r["size"]) for r in lineage.lineage_cycles(_edges(spark, pairs)).collect()}
+    assert cycles == _tarjan(_graph(pairs))
+
+
+def test_no_edges_no_cycles(spark):
+    assert lineage.lineage_cycles(_edges(spark, [("a", "b")]).limit(0)).collect() == []
+
+
 def test_cycles_on_tables(spark, data_dir):
     t = Tables(spark, str(data_dir / "sf0.1"))
     edges = t.lineage_edges
