@@ -110,8 +110,10 @@ def _encode(path: str, end: int):
                 words = places.dictionary.to_pylist()
                 new = [w for w in words if w not in known]
                 if len(known) + len(new) > REMEMBERED:
+                    # Frequent words are in every chunk, so what this one needs is worth keeping.
+                    kept = {w: known[w] for w in words if w in known}
                     known.clear()
-                    new = words
+                    known.update(kept)
                 known.update(word_tokens(tokenizer, new, width))
                 # The tokens of the chunk's words one after the other, then read out once for each place of a word.
                 tokens = [known[w] for w in words]
