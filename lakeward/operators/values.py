@@ -29,8 +29,6 @@ TEXT_COLUMNS = {
     "object_heads": ["head"],
 }
 
-# Aggregate at most this many expressions per pass over a wide table.
-
 
 def scan_values_for_pii(tables: dict[str, DataFrame], columns: dict | None = None,
                         patterns: dict | None = None, min_share: float = 0.001) -> DataFrame:
