@@ -36,26 +36,38 @@ Links = Callable[[pa.Array], np.ndarray]
 
 
 def _listed(repeated):
-    """(key, row) of the keys that several rows may have."""
+    """(key, row) of keys that several rows may have, without those that no partner needs to be found by."""
     def run(batches):
         for batch in batches:
-            rows, lists = batch.column(0).to_numpy(), batch.column(1)
-            keys = lists.flatten().to_numpy()
+            rows, lists, least = batch.column(0).to_numpy(), batch.column(1), batch.column(2).to_numpy()
+            keys, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
             kept = may_hold(repeated.value, keys)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[kept]), pa.array(np.repeat(rows, lists.value_lengths().to_numpy())[kept])], ["key", "row"])
+            keys, owner = keys[kept], owner[kept]
+            order = np.lexsort((keys, owner))
+            keys, owner = keys[order], owner[order]
+            held = np.bincount(owner, minlength=len(rows))
+            place = np.arange(len(keys)) - np.repeat(np.cumsum(held) - held, held)
+            needed = place <= (held - np.maximum(least, 1))[owner]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[needed]), pa.array(rows[owner[needed]])], ["key", "row"])
     return run
 
 
-def possible_groups(keyed: DataFrame) -> DataFrame:
-    """(row, root): rows that share a key, directly or through others; rows that share none are left out.
+def possible_groups(keyed: DataFrame, among: DataFrame | None = None, least: str = "1") -> DataFrame:
+    """(row, root): rows that share keys, directly or through others; rows that share none are left out.
 
-    ``keyed`` has row (unique) and keys (a list of 64-bit numbers). Most keys belong to one row
-    only; they are counted, but not dealt out again with their rows.
+    ``keyed`` has row and keys (a list of different 64-bit numbers); a row may have several lists. With ``among``,
+    only its rows count. Most keys belong to one row only; they are counted, but not dealt out again with their rows.
+
+    ``least`` is an expression over ``keyed``: how many keys of a list each partner shares at least. A list with
+    fewer keys that others have is passed over. Of the rest, partners that share c keys also share one among
+    all but the c - 1 greatest of each, so those are left out.
     """
-    repeated = key_filter(keyed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    counted = keyed if among is None else keyed.join(among.select("row"), "row", "left_semi")
+    repeated = key_filter(counted.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
                           .where("n > 1").select("key"))
-    listed = saved(keyed.select("row", "keys").mapInArrow(_listed(repeated), "key long, row long"), "listed")
+    listed = keyed.select("row", "keys", F.expr(least).cast("long").alias("least")).mapInArrow(
+        _listed(repeated), "key long, row long")
+    listed = saved(listed if among is None else listed.join(among.select("row"), "row", "left_semi"), "listed")
     lists = (listed.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last"))
              .where(F.col("first") != F.col("last")).select("key", "first"))
     edges = listed.join(lists, "key").select(F.col("row").alias("a"), F.col("first").alias("b"))

@@ -9,9 +9,9 @@ all of its pairs:
   sizes have a common subset of the least size that links them, so each set
   lists its own. Large sets are joined on inverted lists. A list is kept for
   each block of shingles rather than for each shingle: hashes deal a set into
-  more blocks than shingles can differ, so linked sets have a block in common,
-  while texts that only share a passage do not meet. The size where one way
-  ends is the last one at which it lists fewer keys than the other.
+  more blocks than shingles can differ, so linked sets have several blocks in
+  common, while texts that only share a passage do not meet. The size where one
+  way ends is the last one at which it lists fewer keys than the other.
 * What meets in some list, directly or through others, forms a possible group.
   Its members are compared exactly, each set being sent to its group once.
 """
@@ -34,6 +34,8 @@ from lakeward.llm.words import chunks, mix, shingle_sets
 SMALL = 40
 # Sizes whose sets are dealt into the same number of blocks differ by this factor at most.
 STEP = 1.3
+# The keys of a set, and how many of a list its partners share at least.
+LISTS = pa.list_(pa.struct([("keys", pa.list_(pa.int64())), ("least", pa.int64())]))
 
 
 class Threshold:
@@ -85,8 +87,8 @@ def choose_border(t: Threshold) -> int:
     return border
 
 
-def _block_keys(shingles: np.ndarray, t: Threshold) -> np.ndarray:
-    """Hashes of a set's blocks, for each size class that its partners can be in."""
+def _block_keys(shingles: np.ndarray, t: Threshold) -> list[tuple[np.ndarray, int]]:
+    """Hashes of a set's blocks for each size class that its partners can be in, and how many each of them shares at least."""
     placed, keys = mix(shingles, 14), []
     for group in classes_of(t, len(shingles)):
         n, differing = blocks_of(t, group)
@@ -94,11 +96,13 @@ def _block_keys(shingles: np.ndarray, t: Threshold) -> np.ndarray:
         order = np.argsort(block, kind="stable")
         used, first = np.unique(block[order], return_index=True)
         with np.errstate(over="ignore"):
-            keys.append(mix(np.add.reduceat(mix(shingles, 15)[order], first) + used, 16 + group))
-        if n - len(used) >= n - differing:
+            own = mix(np.add.reduceat(mix(shingles, 15)[order], first) + used, 16 + group)
+        least = len(used) - differing
+        if least <= 0:
             # So many blocks are empty that none of the others has to agree.
-            keys.append(mix(np.zeros(1, np.uint64), 16 + group))
-    return np.concatenate(keys)
+            own = np.append(own, mix(np.zeros(1, np.uint64), 16 + group))
+        keys.append((own.view(np.int64), max(least, 1)))
+    return keys
 
 
 def _subset_keys(shingles: np.ndarray, t: Threshold, border: int) -> list[int]:
@@ -116,21 +120,21 @@ def _signatures(words: int, t: Threshold, border: int):
     def run(batches):
         for batch in batches:
             for piece in chunks(batch):
-                sizes, first, second, keys = [], [], [], []
+                sizes, first, second, lists = [], [], [], []
                 for s in shingle_sets(piece.column(piece.schema.get_field_index("text")), words):
                     n = len(s)
                     sizes.append(n)
                     with np.errstate(over="ignore"):
                         first.append(int(mix(s, 12).sum(dtype=np.uint64).astype(np.int64)))
                         second.append(int(mix(s, 13).sum(dtype=np.uint64).astype(np.int64)))
-                    own = _subset_keys(s, t, border) if 0 < n <= border else []
+                    own = [(_subset_keys(s, t, border), 1)] if 0 < n <= border else []
                     if n and t.partners(n)[-1] > border:
-                        own = np.concatenate([np.array(own, np.int64), _block_keys(s, t).view(np.int64)])
-                    keys.append(own)
+                        own += _block_keys(s, t)
+                    lists.append([{"keys": keys, "least": least} for keys, least in own])
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(piece.schema.get_field_index("doc_id")), piece.column(piece.schema.get_field_index("row")),
                      pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                     pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "row", "n", "h1", "h2", "keys"])
+                     pa.array(lists, LISTS)], ["doc_id", "row", "n", "h1", "h2", "lists"])
     return run
 
 
@@ -147,9 +151,10 @@ def similar_texts(docs: DataFrame, words: int = 5, num: int = 80, den: int = 100
     t = Threshold(num, den)
     texts = docs.select("doc_id", "text").withColumn("row", row_key())
     signed = saved(texts.mapInArrow(_signatures(words, t, choose_border(t)),
-                                    "doc_id long, row long, n long, h1 long, h2 long, keys array<long>"), "signatures")
+                                    "doc_id long, row long, n long, h1 long, h2 long, lists array<struct<keys: array<long>, least: long>>"),
+                   "signatures")
     classes = one_of_each_set(signed)
-    possible = saved(possible_groups(signed.join(classes.select("row"), "row", "left_semi").select("row", "keys")), "possible")
+    possible = saved(possible_groups(signed.select("row", F.inline("lists")), classes, "least"), "possible")
     return with_groups(signed, classes, split_groups(full_sets(texts, possible, words), sets_alike(num, den)))
 
 
