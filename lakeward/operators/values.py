@@ -7,9 +7,14 @@ pass with partial aggregation on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Tables whose profiling jobs are submitted to Spark at the same time.
+TABLES_AT_ONCE = 4
 
 # Patterns for personal data anywhere in a text value (Java and RE2 compatible).
 TEXT_PATTERNS = {
@@ -105,97 +110,55 @@ def _is_nested(dtype) -> bool:
     return dtype.typeName() in ("array", "map", "struct")
 
 
-def _sample_bounds(df: DataFrame, key: str, cols: list[str], n: int, first_mins: dict) -> dict:
-    """Per column, a key value bounding its first ``n`` non-null rows in key order.
-
-    ``first_mins`` holds each column's smallest key among its non-null rows.
-    Each further pass is one aggregate over the table: how many non-null rows
-    hold the last key found, and the next smallest key. Once a column's
-    counted rows reach ``n``, the last key found bounds its first ``n`` rows,
-    so the sampling sort only sees rows under it. Columns without a bound
-    (too few keyed rows) keep all their rows.
-    """
-    k = F.col(key)
-    mins = {c: [first_mins[c]] for c in cols if first_mins.get(c) is not None}
-    counts: dict = {c: [] for c in mins}
-    open_cols = list(mins)
-    for _ in range(n):
-        if not open_cols:
-            break
-        aggs = []
-        for i, c in enumerate(open_cols):
-            nn = F.col(c).isNotNull() & k.isNotNull()
-            prev = F.lit(mins[c][-1])
-            aggs += [F.count_if(nn & (k == prev)).alias(f"n{i}"), F.min(F.when(nn & (k > prev), k)).alias(f"m{i}")]
-        row = df.agg(*aggs).collect()[0]
-        still = []
-        for i, c in enumerate(open_cols):
-            counts[c].append(row[f"n{i}"])
-            if sum(counts[c]) < n and row[f"m{i}"] is not None:
-                mins[c].append(row[f"m{i}"])
-                still.append(c)
-        open_cols = still
-    bounds = {}
-    for c in counts:
-        if sum(counts[c]) >= n:
-            bounds[c] = mins[c][len(counts[c]) - 1]
-    return bounds
-
-
-def profile_columns(tables: dict[str, DataFrame], n_samples: int = 3) -> DataFrame:
+def _profile(name: str, df: DataFrame, n: int, head: int) -> DataFrame:
+    """The profile of one table (see ``profile_columns``)."""
+    fields = df.schema.fields
+    k = F.col(fields[0].name)
+    scalar = [(i, f) for i, f in enumerate(fields) if not _is_nested(f.dataType)]
+    keys = []
+    if not _is_nested(fields[0].dataType):
+        keys = [r[0] for r in df.select(k).where(k.isNotNull()).orderBy(k).limit(head).collect()]
+    # The last of the first n keys, and the last of all that were read.
+    bounds = [F.lit(keys[n - 1]), F.lit(keys[-1])] if len(keys) >= n else []
+    row = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.col(f.name)).alias(f"v{i}") for i, f in enumerate(fields)],
+                 *[F.count_if(F.col(f.name).isNotNull() & (k <= b)).alias(f"b{j}_{i}")
+                   for i, f in scalar for j, b in enumerate(bounds)]).first()
+
+    def cell(i, f):
+        keep = F.col(f.name).isNotNull()
+        enough = [b for j, b in enumerate(bounds) if row[f"b{j}_{i}"] >= n]
+        if enough:
+            keep = keep & F.coalesce(k <= enough[0], F.lit(False))
+        return F.when(keep, F.struct(F.lit(i + 1).alias("ordinal"), F.col(f.name).cast("string").alias("v")))
+
+    meta = df.sparkSession.createDataFrame(
+        [(name, i + 1, f.name, f.dataType.simpleString(), row["rows"], row["rows"] - row[f"v{i}"]) for i, f in enumerate(fields)],
+        "table_name string, ordinal int, column_name string, data_type string, row_count bigint, null_count bigint")
+    filled = [cell(i, f) for i, f in scalar if row[f"v{i}"]]
+    none = F.array().cast("array<string>")
+    if not filled:
+        return meta.withColumn("samples", F.when(F.col("ordinal").isin([i + 1 for i, _ in scalar]), none))
+    long = df.select(k.alias("k"), F.explode(F.array_compact(F.array(*filled))).alias("c")).select("k", "c.ordinal", "c.v")
+    w = Window.partitionBy("ordinal").orderBy(F.col("k").asc_nulls_last(), "v")
+    top = (long.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
+           .groupBy("ordinal").agg(F.array_sort(F.collect_list(F.struct("rn", "v"))).getField("v").alias("samples")))
+    return meta.join(top, "ordinal", "left").select(
+        *meta.columns, F.when(F.col("ordinal").isin([i + 1 for i, _ in scalar]), F.coalesce("samples", none)).alias("samples"))
+
+
+def profile_columns(tables: dict[str, DataFrame], n_samples: int = 3, head: int = 1000) -> DataFrame:
     """Per column of each table: ordinal, type, row and null counts and the first non-null values.
 
     Samples are the first values in order of the table's first column (ties
-    by the value's text). One aggregate pass gives the row count, the null
-    counts and each column's smallest key; a few more one-row passes find, per column, a key bound its first rows cannot
-    exceed (see ``_sample_bounds``). Only rows under the bound are unpivoted
-    and ranked, with a ``row_number`` filter that Spark plans as a partial
-    group limit before the shuffle.
+    by the value's text). The ``head`` smallest keys are read first, which
+    needs that one column only and no full sort. One aggregate pass then
+    counts rows and nulls, and tells for which columns the rows up to the last
+    of these keys hold enough values. Only such rows are ranked; columns that
+    are almost always null there are ranked whole. Tables are profiled side by side.
     """
-    from pyspark.sql import Window
-
-    spark = next(iter(tables.values())).sparkSession
-    parts = []
-    for t, df in tables.items():
-        fields = df.schema.fields
-        first = fields[0].name
-        k = F.col(first)
-        scalar = [(i, f) for i, f in enumerate(fields) if not _is_nested(f.dataType)]
-        row = df.agg(F.count(F.lit(1)).alias("row_count"),
-                     *[F.count_if(F.col(f.name).isNull()).alias(f"z{i}") for i, f in enumerate(fields)],
-                     *[F.min(F.when(F.col(f.name).isNotNull(), k)).alias(f"m{i}") for i, f in scalar]).collect()[0]
-        meta = spark.createDataFrame(
-            [(i + 1, f.name, f.dataType.simpleString(), row["row_count"], row[f"z{i}"]) for i, f in enumerate(fields)],
-            "ordinal int, column_name string, data_type string, row_count bigint, null_count bigint")
-        if scalar:
-            bounds = _sample_bounds(df, first, [f.name for _, f in scalar], n_samples,
-                                    {f.name: row[f"m{i}"] for i, f in scalar})
-
-            def cell(i, f):
-                keep = F.col(f.name).isNotNull()
-                if f.name in bounds:
-                    keep = keep & k.isNotNull() & (k <= F.lit(bounds[f.name]))
-                return F.when(keep, F.struct(F.lit(i + 1).alias("ordinal"), F.col(f.name).cast("string").alias("v")))
-            long = df.select(F.col(first).alias("__k"), F.explode(F.filter(
-                F.array(*[cell(i, f) for i, f in scalar]), lambda x: x.isNotNull())).alias("c"))
-            long = long.select("__k", "c.ordinal", "c.v")
-            w = Window.partitionBy("ordinal").orderBy(F.col("__k").asc_nulls_last(), F.col("v"))
-            top = (long.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n_samples)
-                   .groupBy("ordinal").agg(F.array_sort(F.collect_list(F.struct("rn", "v"))).alias("s"))
-                   .select("ordinal", F.transform("s", lambda x: x["v"]).alias("samples")))
-            meta = meta.join(top, "ordinal", "left")
-        else:
-            meta = meta.withColumn("samples", F.lit(None).cast("array<string>"))
-        scalar_ordinals = [i + 1 for i, f in scalar]
-        samples = F.when(F.col("ordinal").isin(scalar_ordinals),
-                         F.coalesce("samples", F.array().cast("array<string>")))
-        parts.append(meta.select(F.lit(t).alias("table_name"), F.col("ordinal").cast("int"), "column_name",
-                                 "data_type", F.col("row_count").cast("bigint"), F.col("null_count").cast("bigint"),
-                                 samples.alias("samples")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        parts = list(pool.map(lambda t: _profile(t, tables[t], n_samples, head), tables))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _sketch_input(field):
