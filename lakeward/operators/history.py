@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions import csvhead
+from lakeward.functions import csvhead, rules
 from lakeward.operators.catalog import active, recover_columns, ws_trim
 from lakeward.operators.lineage import process_pairs
 from lakeward.operators.listing import object_qn
@@ -82,6 +82,34 @@ def stale_descriptions(catalog_assets: DataFrame, object_heads: DataFrame, head_
             .where((F.size("gone_columns") > 0) | (F.size("new_columns") > 0) | (F.size("retyped_columns") > 0)))
 
 
+def pii_exposure_periods(head_history: DataFrame) -> DataFrame:
+    """Periods in which a lake file had columns of a PII type, by their names.
+
+    A period is an unbroken run of readable fetches that show the type, whichever columns it is in.
+    absent_before and absent_after are the readable fetches next to it, null if there is none: the
+    type came and went somewhere between them and the run. Unreadable fetches end no period.
+    """
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("qualified_name").orderBy("fetched_at")
+    fetched = (fetched_columns(head_history.select("bucket", "key", "fetched_at", "head", "error"))
+               .dropDuplicates(["qualified_name", "fetched_at"])
+               .select("qualified_name", "fetched_at", F.transform("columns", lambda c: c["name"]).alias("names"))
+               .select("*", F.row_number().over(order).alias("place"), F.lag("fetched_at").over(order).alias("before"),
+                       F.lead("fetched_at").over(order).alias("after")))
+    shown = (fetched.withColumn("column_name", F.explode("names"))
+             .withColumn("pii_type", F.explode(rules.types_for_name(F.col("column_name"))))
+             .groupBy("qualified_name", "pii_type", "place", "fetched_at", "before", "after")
+             .agg(F.collect_set("column_name").alias("names")))
+    # Inside a run, the place among all fetches and the one among those with the type grow alike.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("qualified_name", "pii_type").orderBy("place"))
+    return (shown.withColumn("run", run).groupBy("qualified_name", "pii_type", "run")
+            .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+                 F.min_by("before", "place").alias("absent_before"), F.max_by("after", "place").alias("absent_after"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("column_names"))
+            .drop("run"))
+
+
 def schema_change_impact(history: DataFrame, head_history: DataFrame, matches: DataFrame, db_columns: DataFrame,
                          lineage_edges: DataFrame) -> DataFrame:
     """Warehouse columns fed by a lake-file column that was dropped or retyped.

@@ -457,6 +457,11 @@ def object_columns_history(spark: SparkSession, base: str) -> DataFrame:
     return history.object_columns_history(t.head_history, t.catalog_assets)
 
 
+def pii_exposure_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Since when, and until when, each lake file had columns of each PII type."""
+    return history.pii_exposure_periods(Tables(spark, base).head_history)
+
+
 def schema_change_impact(spark: SparkSession, base: str) -> DataFrame:
     """Warehouse columns broken by dropped or retyped file columns, and who reads their table."""
     t = Tables(spark, base)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from lakeward.functions import rules
 from lakeward.operators import history, lineage
-from lakeward.sources.tables import SCHEMAS
+from lakeward.sources.tables import SCHEMAS, read_table
 
 DAY = [dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 9)]
 QN = "default/s3/s3-lk/b/a.csv"
@@ -52,6 +55,45 @@ def test_descriptions_behind_their_files(spark):
         [("stale", 2, ["gone"], ["new"], ["id"])]
 
 
+def test_periods_with_personal_data(spark):
+    heads = [("a.csv", DAY[0], "qty\n1\n", None), ("a.csv", DAY[1], "qty,email\n1,x\n", None),
+             ("a.csv", DAY[1], "qty,email\n1,x\n", None), ("a.csv", DAY[2], None, "timeout"),
+             ("a.csv", DAY[3], "Mail_2,qty\nx,1\n", None), ("a.csv", DAY[4], "qty\n1\n", None),
+             ("a.csv", DAY[5], "email\nx\n", None)]
+    rows = history.pii_exposure_periods(_heads(spark, heads)).where("pii_type = 'email'").collect()
+    got = sorted((r["first_seen"].day, r["last_seen"].day, r["absent_before"].day,
+                  r["absent_after"] and r["absent_after"].day, r["column_names"]) for r in rows)
+    assert got == [(2, 4, 1, 5, ["Mail_2", "email"]), (6, 6, 5, None, ["email"])]
+    assert {r["qualified_name"] for r in rows} == {QN}
+    assert history.pii_exposure_periods(_heads(spark, [])).count() == 0
+
+
+def test_periods_match_a_plain_walk_through_the_fetches(spark, data_dir):
+    heads = read_table(spark, str(data_dir / "sf0.01"), "head_history")
+    fetches = {}
+    for r in (history.fetched_columns(heads.select("bucket", "key", "fetched_at", "head", "error"))
+              .select("qualified_name", "fetched_at", F.explode_outer("columns.name").alias("name"))
+              .select("*", rules.types_for_name(F.col("name")).alias("types")).collect()):
+        types = fetches.setdefault(r["qualified_name"], {}).setdefault(r["fetched_at"], {})
+        for t in r["types"] or []:
+            types.setdefault(t, set()).add(r["name"])
+    expected = set()
+    for name, by_time in fetches.items():
+        times = sorted(by_time)
+        for t in {t for types in by_time.values() for t in types}:
+            start = None
+            for i, at in enumerate([*times, None]):
+                if at is not None and t in by_time[at]:
+                    start = i if start is None else start
+                elif start is not None:
+                    names = set().union(*(by_time[x][t] for x in times[start:i]))
+                    expected.add((name, t, times[start], times[i - 1], times[start - 1] if start else None, at, tuple(sorted(names))))
+                    start = None
+    rows = history.pii_exposure_periods(heads).collect()
+    assert expected and len(rows) == len(expected)
+    assert {(*r[:6], tuple(r["column_names"])) for r in rows} == expected
+
+
 def _edges(spark, rows):
     """(guid, inputs, outputs, status, sql) as edges of the lake connection."""
     full = [(g, "Process", g, "default/s3/s3-lk", i, o, None, status, None, sql, "test", DAY[0]) for g, i, o, status, sql in rows]
