@@ -84,6 +84,7 @@ HEADS = {
     "too_many.csv": "a,b\n1,2,3\n",
     "floats.csv": "x\n072\n1.50\n\n",
     "inf.csv": "x\ninf\n-Infinity\n2e3\n",
+    "beyond.csv": "x\n12e3456\n-1e999\n1e-999\n",
     "empty.csv": "",
 }
 
@@ -111,6 +112,7 @@ def test_edge_case_heads(spark):
     assert got[("cut.csv", 1)]["row_count_sample"] == 1
     assert got[("floats.csv", 1)]["samples"] == ["72.0", "1.5"]
     assert got[("inf.csv", 1)]["type"] == "float64" and got[("inf.csv", 1)]["samples"] == ["inf", "-inf", "2000.0"]
+    assert got[("beyond.csv", 1)]["type"] == "float64" and got[("beyond.csv", 1)]["samples"] == ["inf", "-inf", "0.0"]
     for bad in ("no_newline.csv", "too_many.csv", "empty.csv", "never_fetched.csv", "failed.csv"):
         row = got[(bad, 0)]
         assert row["error"] and row["name"] is None and row["column_count"] == 0
