@@ -38,3 +38,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "EqualTo(status,ACTIVE)" in plan and "EqualTo(type_name,Table)" in plan
     assert "StringContains(name,snowflake)" in plan
     assert "ReadSchema: struct<guid:string,qualified_name:string,type_name:string,name:string," in plan
+
+
+def test_asset_search_copies_no_names_to_every_process(spark, data_dir):
+    plan = Q.resolve_assets(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
