@@ -12,6 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.storage import saved
+
 # 16 MB, sent to every task.
 FILTER_BITS = 1 << 27
 # Bits that Spark collects in one bitmap.
@@ -22,8 +24,9 @@ def key_filter(keys: DataFrame) -> Broadcast:
     """The filter of a frame's only column."""
     at = F.col(keys.columns[0]).bitwiseAND(FILTER_BITS - 1)
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in keys.groupBy(F.shiftright(at, 15).alias("part")).agg(
-            F.bitmap_construct_agg(at.bitwiseAND(PART_BITS - 1)).alias("bits")).toLocalIterator():
+    parts = keys.groupBy(F.shiftright(at, 15).alias("part")).agg(
+        F.bitmap_construct_agg(at.bitwiseAND(PART_BITS - 1)).alias("bits"))
+    for r in saved(parts, "key_filter").toLocalIterator():
         start = r["part"] * PART_BITS // 8
         bits[start:start + PART_BITS // 8] = np.frombuffer(bytes(r["bits"]), np.uint8)
     return keys.sparkSession.sparkContext.broadcast(bits)
