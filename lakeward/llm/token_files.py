@@ -28,7 +28,7 @@ from lakeward.llm.words import chunks
 # Lengths of the four numbers that each control byte describes.
 LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], np.int64)
 # Words whose tokens a worker remembers, and bytes of text that it splits at once.
-REMEMBERED, BYTES = 400_000, 4 << 20
+REMEMBERED, BYTES = 1_000_000, 8 << 20
 # The tokenizer splits a letter from a sign after it. A blank in between changes no token, and lets
 # words be remembered without their punctuation. Apostrophes are left alone: they can belong to a word.
 SIGNS = r"([a-z])([!-&(-/:-@\[-`{-~])"
@@ -58,6 +58,60 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return numbers
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places that lie in spans of some lengths, one span after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(int(ends[-1]) if len(ends) else 0)
+
+
+def word_tokens(tokenizer, words: list[str], width: str) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all words in a row, and how many each has; many words are encoded at once, with a mark between them."""
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    ids, lengths = [np.zeros(0, width)], [np.zeros(0, np.int64)]
+    for i in range(0, len(words), TOGETHER):
+        group = words[i:i + TOGETHER]
+        found = np.array(tokenizer.encode_batch_fast([f" {MARK} ".join(group)], add_special_tokens=False)[0].ids, width)
+        marks = np.flatnonzero(found == mark[0]) if len(mark) == 1 else found
+        if len(mark) == 1 and len(marks) == len(group) - 1:
+            ids.append(np.delete(found, marks))
+            lengths.append(np.diff(marks, prepend=-1, append=len(found)) - 1)
+        else:
+            # Some word holds the mark itself.
+            each = [np.array(tokenizer.encode(w, add_special_tokens=False).ids, width) for w in group]
+            ids += each
+            lengths.append(np.array([len(x) for x in each], np.int64))
+    return np.concatenate(ids), np.concatenate(lengths)
+
+
+class Words:
+    """Words seen so far and their token ids, in arrays, which take far less room than an object for each word."""
+
+    def __init__(self, tokenizer, width: str):
+        self.tokenizer, self.width = tokenizer, width
+        self.words, self.ids, self.lengths = pa.array([], pa.large_string()), np.zeros(0, width), np.zeros(0, np.int64)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some different words stands among those known, after adding the new ones."""
+        words = words.cast(pa.large_string())
+        at = pc.index_in(words, value_set=self.words)
+        new, at = at.is_null().to_numpy(zero_copy_only=False), at.fill_null(0).to_numpy().astype(np.int64)
+        added = words.filter(pa.array(new))
+        if len(self.words) + len(added) > REMEMBERED:
+            # Frequent words are in every chunk, so what this one needs is worth keeping.
+            kept = at[~new]
+            self.ids = self.ids[spans(self.starts()[kept], self.lengths[kept])]
+            self.words, self.lengths = self.words.take(pa.array(kept)), self.lengths[kept]
+            at[~new] = np.arange(len(kept))
+        at[new] = len(self.words) + np.arange(len(added))
+        ids, lengths = word_tokens(self.tokenizer, added.to_pylist(), self.width)
+        self.words = pa.concat_arrays([self.words, added])
+        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        return at
+
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
     """The tokenizer, a pattern of the tokens that it finds in the text itself, and the words seen so far."""
@@ -65,25 +119,7 @@ def _tokenizer(path: str):
 
     tokenizer = Tokenizer.from_file(path)
     added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values() if t.content]
-    return tokenizer, "|".join(added), {}
-
-
-def word_tokens(tokenizer, words: list[str], width: str) -> dict[str, bytes]:
-    """The token ids of each word as bytes; many words are encoded in one call, with a mark between them."""
-    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
-    alone = [w for w in words if MARK in w or len(mark) != 1]
-    found = {w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, width).tobytes() for w in alone}
-    rest = [w for w in words if w not in found]
-    groups = [rest[i:i + TOGETHER] for i in range(0, len(rest), TOGETHER)]
-    encoded = tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)
-    size = np.dtype(width).itemsize
-    for group, tokens in zip(groups, encoded):
-        ids = np.array(tokens.ids, width)
-        marks = np.flatnonzero(ids == mark[0]) * size
-        starts, ends = [0, *(marks + size).tolist()], [*marks.tolist(), len(ids) * size]
-        data = ids.tobytes()
-        found.update(zip(group, (data[s:e] for s, e in zip(starts, ends, strict=True)), strict=True))
-    return found
+    return tokenizer, "|".join(added), Words(tokenizer, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
 
 def _encode(path: str, end: int):
@@ -95,7 +131,7 @@ def _encode(path: str, end: int):
     """
     def run(batches):
         tokenizer, special, known = _tokenizer(os.path.expandvars(path))
-        width = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        width = known.width
         last = np.array([end], width).tobytes()
         for batch in batches:
             for piece in chunks(batch, limit=BYTES):
@@ -107,21 +143,11 @@ def _encode(path: str, end: int):
                     texts = pc.if_else(has, pa.scalar("", texts.type), texts)
                 parts = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), SIGNS, r"\1 \2"))
                 places = parts.flatten().dictionary_encode()
-                words = places.dictionary.to_pylist()
-                new = [w for w in words if w not in known]
-                if len(known) + len(new) > REMEMBERED:
-                    # Frequent words are in every chunk, so what this one needs is worth keeping.
-                    kept = {w: known[w] for w in words if w in known}
-                    known.clear()
-                    known.update(kept)
-                known.update(word_tokens(tokenizer, new, width))
-                # The tokens of the chunk's words one after the other, then read out once for each place of a word.
-                tokens = [known[w] for w in words]
-                lengths = np.array([len(t) for t in tokens], np.int64) // int(width[-1])
-                at = places.indices.to_numpy()
-                n, first = lengths[at], (np.cumsum(lengths) - lengths)[at]
+                at = known.places(places.dictionary)[places.indices.to_numpy()]
+                # The tokens of all places of words, one after the other.
+                n = known.lengths[at]
+                flat = known.ids[spans(known.starts()[at], n)]
                 ends = np.concatenate([[0], np.cumsum(n)])
-                flat = np.frombuffer(b"".join(tokens), width)[np.repeat(first - ends[:-1], n) + np.arange(ends[-1])]
                 bounds = ends[parts.offsets.to_numpy()]
                 ids = [flat[s:e].tobytes() + last for s, e in zip(bounds[:-1], bounds[1:])]
                 for i, t in whole.items():

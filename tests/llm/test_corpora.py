@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,19 @@ def test_tokens_round_trip(docs):
     assert sorted(map(tuple, token_files.token_digests(token_files.write_tokens(docs, token_files.TOKENIZER, 1)).collect())) == want
 
 
+def test_words_keep_their_tokens_when_others_are_forgotten(monkeypatch):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.expandvars(token_files.TOKENIZER))
+    monkeypatch.setattr(token_files, "REMEMBERED", 5)
+    known = token_files.Words(tokenizer, "<u2")
+    # Made-up words; one holds the mark that stands between words.
+    for words in (["data", "unbelievably", "x\x01y"], [], ["lake", "unbelievably", "12.5"], ["12.5", "data", "é", "unbelievably"]):
+        at = known.places(pa.array(words, pa.string()))
+        got = [known.ids[s:s + n].tolist() for s, n in zip(known.starts()[at], known.lengths[at])]
+        assert got == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        assert len(known.words) <= 5
+
+
 def test_special_tokens_are_encoded_as_the_library_does(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.expandvars(token_files.TOKENIZER))
