@@ -84,16 +84,28 @@ def _vectors(batches):
                           pa.binary())], ["lang", "vector"])
 
 
-def fit(x: np.ndarray, first: np.ndarray, penalty: float = 1e-4, rounds: int = 150) -> tuple[np.ndarray, float]:
+def unit_vectors(data: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 from vectors of bytes, each followed by a 1 for the offset.
+
+    They take four times the memory of their bytes, so only one machine's are made at a time, some rows after others.
+    """
+    x = np.ones((len(data), data.shape[1] + 1), np.float32)
+    for start in range(0, len(data), ROWS):
+        part = data[start:start + ROWS].astype(np.float32)
+        x[start:start + ROWS, :-1] = part / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1e-9)
+    return x
+
+
+def fit(data: np.ndarray, first: np.ndarray, penalty: float = 1e-4, rounds: int = 150) -> tuple[np.ndarray, float]:
     """A linear machine with squared hinge loss, by accelerated gradient descent; both classes weigh the same."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    x = unit_vectors(data)
     y = np.where(first, 1, -1).astype(np.float32)
     each = np.where(first, 0.5 / max(1, first.sum()), 0.5 / max(1, (~first).sum())).astype(np.float32)
     w = ahead = np.zeros(x.shape[1], np.float32)
     step = 1 / (4 + penalty)
     for k in range(rounds):
         slack = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - step * (penalty * ahead - 2 * x.T @ (each * y * slack))
+        new = ahead - step * (penalty * ahead - 2 * (x.T @ (each * y * slack)))
         ahead, w = new + k / (k + 3) * (new - w), new
     return w[:-1], float(w[-1])
 
@@ -112,9 +124,9 @@ def train(labelled: DataFrame, sample: int = 4000) -> Model:
     rows = [] if not sizes else (
         known.where(F.pmod(row_key(), F.lit(1_000_003)) / 1_000_003 < F.element_at(chance, F.col("lang")))
         .select("lang", "text").mapInArrow(_vectors, "lang string, vector binary").collect())
-    x = np.array([np.frombuffer(bytes(r["vector"]), np.uint8) for r in rows], np.float32).reshape(len(rows), FEATURES)
-    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+    data = np.frombuffer(b"".join(r["vector"] for r in rows), np.uint8).reshape(len(rows), FEATURES)
     lang = np.array([r["lang"] for r in rows], object)
+    del rows
     family = np.array([FAMILY_OF.get(v, v) for v in lang], object)
     members = {f: sorted(set(lang[family == f])) for f in sorted(set(family))}
 
@@ -122,7 +134,7 @@ def train(labelled: DataFrame, sample: int = 4000) -> Model:
         out = []
         for a, b in combinations(names, 2):
             both = (label == a) | (label == b)
-            out.append(Machine(a, b, *fit(x[both], label[both] == a)))
+            out.append(Machine(a, b, *fit(data[both], label[both] == a)))
         return out
     return Model(members, machines(list(members), family), {f: machines(v, lang) for f, v in members.items()})
 

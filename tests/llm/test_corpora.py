@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -215,6 +216,19 @@ def test_languages_held_out(spark, data_dir):
     assert rows.where(F.col("lang") == F.col("lang_pred")).count() >= 0.95 * rows.count()
 
 
+def test_language_machine_holds_its_vectors_once():
+    data = np.random.default_rng(1).integers(0, 9, (4000, 1000), np.uint8)
+    first = np.arange(4000) % 2 == 0
+    data[first, 0] = 200
+    tracemalloc.start()
+    weights, offset = language.fit(data, first)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Four bytes for each byte of the input, and some more.
+    assert peak < 6 * data.nbytes
+    assert ((language.unit_vectors(data)[:, :-1] @ weights + offset > 0) == first).all()
+
+
 def test_documents_without_any_known_language_are_kept(spark):
     rows = [(1, "some words", None), (2, None, None), (3, "12 !", None), (4, "more words", None)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
