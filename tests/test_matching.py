@@ -128,3 +128,20 @@ def test_containment_join_is_exact(spark):
     exp = {(kid, cid) for kid, k in keys.collect() for cid, n in cands.collect() if k and k in n}
     # The empty key has no substrings and is left unmatched; discovered object keys are never empty.
     assert got == exp
+
+
+def test_fuzzy_mapping_reads_each_table_column_once(spark):
+    matches = spark.createDataFrame([("o", "b", "k.csv", "K", "db/t", "wh/t", True)],
+                                    "qualified_name string, bucket string, key string, lookup_name string, "
+                                    "source_qn string, warehouse_qn string, matched boolean")
+    sniffed = spark.createDataFrame([("o", 1, "order_id"), ("o", 2, "zip")], "qualified_name string, ordinal int, name string")
+    cols = spark.createDataFrame([(f"{t}/{n}", t, n, i + 1, "int", True, None, None) for t, names in
+                                  (("db/t", ["ORDER_ID", "zipcode"]), ("wh/t", ["other", None])) for i, n in enumerate(names)],
+                                 SCHEMAS["db_columns"])
+    fuzzy = matching.fuzzy_map_columns(matches, sniffed, cols)
+    plan = fuzzy._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
+    assert collections.Counter((r["side"], r["file_column"], r["db_column"], r["match_type"]) for r in fuzzy.collect()) == \
+        collections.Counter([("source", "order_id", "ORDER_ID", "exact"), ("source", "zip", "zipcode", "similar"),
+                             ("warehouse", "order_id", None, "file_only"), ("warehouse", "zip", None, "file_only"),
+                             ("warehouse", None, "other", "db_only"), ("warehouse", None, None, "db_only")])
